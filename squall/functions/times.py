@@ -1,8 +1,8 @@
 """Zone-free time parsing and truncation.
 
-All timestamps here are TIMESTAMP_NTZ. Parsing goes through explicit patterns
-and ``try_make_timestamp_ntz``, so the result never depends on the session
-time zone and malformed or impossible text yields null instead of an error.
+All timestamps here are TIMESTAMP_NTZ, built as a DATE plus a day-time
+interval, so the result never depends on the session time zone; malformed
+or impossible text yields null instead of an error.
 """
 
 from __future__ import annotations
@@ -20,42 +20,38 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i).try_cast("int")
+def _int(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
-def _ntz_from_pattern(text: Column, pattern: str, seconds: Column | None = None) -> Column:
-    ok = text.rlike(pattern)
-    sec = seconds if seconds is not None else _group(text, pattern, 6)
-    ts = F.try_make_timestamp_ntz(
-        _group(text, pattern, 1),
-        _group(text, pattern, 2),
-        _group(text, pattern, 3),
-        _group(text, pattern, 4),
-        _group(text, pattern, 5),
-        sec,
-    )
-    return F.when(ok, ts)
+def _at(day: Column, hours: Column, minutes: Column, seconds: Column) -> Column:
+    """A DATE plus a time of day as TIMESTAMP_NTZ (no zone is involved)."""
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, minutes, seconds)
 
 
 def parse_report_time(c: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` text to TIMESTAMP_NTZ; null if it does not parse."""
-    return _ntz_from_pattern(_c(c), _ISO_SECONDS)
+    text = _c(c)
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    h, m, sec = _int(text, 12, 2), _int(text, 15, 2), _int(text, 18, 2)
+    ok = text.rlike(_ISO_SECONDS) & day.isNotNull() & (h <= 23) & (m <= 59) & (sec <= 59)
+    return F.when(ok, _at(day, h, m, sec.cast("decimal(8,6)")))
 
 
 def parse_iso_time(c: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` with optional fractional seconds; null if it does not parse."""
     text = _c(c)
-    seconds = F.regexp_extract(text, _ISO_FRACTION, 6).try_cast("decimal(16,6)")
-    return _ntz_from_pattern(text, _ISO_FRACTION, seconds)
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    h, m = _int(text, 12, 2), _int(text, 15, 2)
+    sec = F.substring(text, 18, 9).try_cast("decimal(8,6)")
+    ok = text.rlike(_ISO_FRACTION) & day.isNotNull() & (h <= 23) & (m <= 59) & (sec < 60)
+    return F.when(ok, _at(day, h, m, sec))
 
 
 def floor_hour(ts: Column | str) -> Column:
     """Truncate a TIMESTAMP_NTZ to the hour, independent of the session zone."""
     t = _c(ts)
-    return F.make_timestamp_ntz(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
-    )
+    return _at(F.to_date(t), F.hour(t), F.lit(0), F.lit(0).cast("decimal(8,6)"))
 
 
 def parse_flight_date(c: Column | str) -> Column:
@@ -65,33 +61,17 @@ def parse_flight_date(c: Column | str) -> Column:
     impossible dates and any other text give null.
     """
     text = _c(c)
-    iso = F.try_make_timestamp_ntz(
-        _group(text, _ISO_DATE, 1),
-        _group(text, _ISO_DATE, 2),
-        _group(text, _ISO_DATE, 3),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
-    us = F.try_make_timestamp_ntz(
-        _group(text, _US_DATE_TIME, 3),
-        _group(text, _US_DATE_TIME, 1),
-        _group(text, _US_DATE_TIME, 2),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
+    iso = F.try_to_date(text, "yyyy-MM-dd")
+    us = F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy")
     return F.coalesce(
         F.when(text.rlike(_ISO_DATE), iso), F.when(text.rlike(_US_DATE_TIME), us)
-    ).cast("date")
+    )
 
 
 def hhmm_valid(hhmm: Column | str) -> Column:
     """True when an HHMM time is 2400 or has hour 0-23 and minute 0-59; null is not valid."""
     t = _c(hhmm)
-    hour = F.floor(t / 100)
-    minute = t - hour * 100
-    ok = (t == 2400) | (t.between(0, 2359) & (minute <= 59))
+    ok = (t == 2400) | (t.between(0, 2359) & (t % 100 <= 59))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -103,10 +83,10 @@ def scheduled_departure(date: Column, hhmm: Column | str) -> Column:
     t = _c(hhmm)
     hour = F.when(t == 2400, F.lit(23)).otherwise(F.floor(t / 100)).cast("int")
     minute = F.when(t == 2400, F.lit(59)).otherwise(t % 100).cast("int")
-    ts = F.try_make_timestamp_ntz(
-        F.year(date), F.month(date), F.dayofmonth(date), hour, minute, F.lit(0)
+    return F.when(
+        date.isNotNull() & hhmm_valid(t),
+        _at(date, hour, minute, F.lit(0).cast("decimal(8,6)")),
     )
-    return F.when(date.isNotNull() & hhmm_valid(t), ts)
 
 
 def day_of_week(ts: Column | str) -> Column:

@@ -22,9 +22,19 @@ def _outcomes(t: Tables) -> DataFrame:
     return flights.hourly_outcomes(_departures(t))
 
 
+def staged_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly outcomes written once to the workspace and read back.
+
+    Fitting the index and applying it both read this hourly table, so the
+    flight records are scanned and aggregated once per job, not once per pass.
+    """
+    ws = Workspace(spark, data_dir)
+    return ws.write(_outcomes(Tables(spark, data_dir)), "stage", "hourly_outcomes")
+
+
 def disruption_table(spark: SparkSession, data_dir: str, fill_mean: bool = False):
     """(index DataFrame, fitted axis) over the study carrier's hourly outcomes."""
-    return disruption.index_table(_outcomes(Tables(spark, data_dir)), fill_mean=fill_mean)
+    return disruption.index_table(staged_outcomes(spark, data_dir), fill_mean=fill_mean)
 
 
 def airport_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +81,12 @@ def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = _outcomes(Tables(spark, data_dir))
+    outcomes = staged_outcomes(spark, data_dir)
     return disruption.standardized(outcomes, disruption.fit(outcomes))
 
 
 def disruption_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = _outcomes(Tables(spark, data_dir))
+    outcomes = staged_outcomes(spark, data_dir)
     return disruption.loadings(spark, disruption.fit(outcomes))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from squall import config
 from squall.functions.scores import minmax_score
 from squall.functions.times import floor_hour
-from squall.jobs.weather import hourly_from_tables, means_from_tables
+from squall.jobs.flights import staged_outcomes
+from squall.jobs.weather import hourly_from_tables, staged_means
 from squall.operators.encoding import categories as distinct_values
 from squall.operators.pca import complete
 from squall.plans import disruption, features, flights, weather
@@ -33,9 +34,7 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     """Hourly weather, the disruption index and their join, from the raw tables."""
     t = Tables(spark, data_dir)
     hourly = hourly_from_tables(t)
-    outcomes = flights.hourly_outcomes(
-        flights.departure_times(flights.carrier_flights(t.flights, t.airport_targets))
-    )
+    outcomes = staged_outcomes(spark, data_dir)
     index, axis = disruption.index_table(outcomes)
     joined = features.join_outcomes(features.weather_features(hourly), index)
     return Prepared(t, hourly, outcomes, index, axis, joined)
@@ -188,5 +187,5 @@ def wind_disruption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_condition_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
-    means = weather.strip_k(means_from_tables(p.tables))
+    means = weather.strip_k(staged_means(p.tables))
     return weather.condition_hours(means, p.index)

@@ -20,9 +20,16 @@ def means_from_tables(t: Tables) -> DataFrame:
     return weather.hourly_means(weather.decode(_lines(t)))
 
 
+def staged_means(t: Tables) -> DataFrame:
+    """Hourly means written once to the workspace and read back; the fill reads
+    them twice (per-airport pass and the carry between airports)."""
+    ws = Workspace(t.spark, t.data_dir)
+    return ws.write(means_from_tables(t), "stage", "hourly_weather_means")
+
+
 def hourly_from_tables(t: Tables) -> DataFrame:
     """The cleaned hourly table (global fill), computed from the raw tables."""
-    return weather.fill(means_from_tables(t), scope="global")
+    return weather.fill(staged_means(t), scope="global")
 
 
 def weather_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_fill_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.fill(means_from_tables(Tables(spark, data_dir)), scope="key")
+    return weather.fill(staged_means(Tables(spark, data_dir)), scope="key")
 
 
 def decoded_weather_strict_precip(spark: SparkSession, data_dir: str) -> DataFrame:
