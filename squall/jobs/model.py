@@ -133,7 +133,7 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp",
         "before",
         "after",
-        F.coalesce(F.col("before") == F.col("after"), F.col("before").isNull() & F.col("after").isNull()).alias("same"),
+        F.col("before").eqNullSafe(F.col("after")).alias("same"),
     )
 
 
@@ -163,3 +163,8 @@ def scenario_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = scenarios.wind_grid(spark, run.spec.categories)
     feats = scenarios.scenario_features(grid)
     return scenarios.score(feats, run.model, run.spec, ["airport_code", "wind_speed_ms"])
+
+
+def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of every what-if scenario (steady weather for twelve hours)."""
+    return scenarios.scenario_features(Tables(spark, data_dir).scenarios)

@@ -359,6 +359,28 @@ select {_HISTORY_TIME} as timestamp, coalesce(airport_code, 'Unknown') as airpor
 from score_history where ({_HISTORY_TIME}) is not null
 """
 
+_SCENARIO_BASE = """
+with s as (
+  select scenario_id, airport_code, cast(temp_c as double) as temp_c,
+    cast(temp_c as double) - 2 as dew_point_c,
+    cast(wind_speed_ms as double) as wind_speed_ms, cast(visibility_m as double) as visibility_m,
+    case when coalesce(is_fog, false) then 500.0 else 30000.0 end as ceiling_m,
+    cast(precip_depth_mm as double) as precip_depth_mm,
+    case when coalesce(is_fog, false) then 1.0 else 0.0 end as is_fog,
+    case when precip_depth_mm is null then null
+         when precip_depth_mm > 0 and not coalesce(is_snow, false) then 1.0 else 0.0 end as is_rain,
+    case when coalesce(is_snow, false) then 1.0 else 0.0 end as is_snow,
+    case when coalesce(is_thunder, false) then 1.0 else 0.0 end as is_thunder,
+    hour, month, day_of_week
+  from scenarios
+)
+"""
+
+SCENARIO_FEATURES_SQL = _SCENARIO_BASE + "select *, " + ", ".join(
+    [f"{c} as {c}_lag{n}" for c in ['wind_speed_ms', 'visibility_m', 'precip_depth_mm', 'is_thunder', 'is_snow'] for n in (1, 3)]
+    + [f"{c} as {c}_roll{n}" for c in ['wind_speed_ms', 'precip_depth_mm', 'is_snow', 'is_thunder'] for n in (6, 12)]
+) + " from s"
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
@@ -392,4 +414,5 @@ def reference_sql() -> dict[str, str]:
         "score_airports": SCORE_AIRPORTS_SQL,
         "score_preview": SCORE_PREVIEW_SQL,
         "export_predictions_csv": EXPORT_PREDICTIONS_CSV_SQL,
+        "scenario_features": SCENARIO_FEATURES_SQL,
     }

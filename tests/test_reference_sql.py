@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from squall.jobs import flights, reports, stations, weather
+from squall.jobs import flights, model, reports, stations, weather
 from squall.jobs.reference_sql import reference_sql
 
 from .compare import assert_same
@@ -39,6 +39,7 @@ JOBS = {
     "score_airports": reports.score_airports,
     "score_preview": reports.score_preview,
     "export_predictions_csv": reports.export_predictions_csv,
+    "scenario_features": model.scenario_features,
 }
 
 
