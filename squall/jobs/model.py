@@ -1,8 +1,9 @@
 """Model jobs: train, evaluate, explain, reload and score. Each takes (spark, data_dir).
 
 Training is the expensive step, so a trained model is stored with its
-feature specification and a content fingerprint of the training rows; a later
-job over the same rows loads it instead of training again.
+feature specification and a signature of its input files (names, sizes,
+modification times); a later job over unchanged inputs loads it instead of
+rebuilding the training table and training again.
 """
 
 from __future__ import annotations
@@ -17,8 +18,11 @@ from squall import config
 from squall.jobs.training import training_rows
 from squall.operators.metrics import regression_metrics
 from squall.plans import features, model, scenarios
-from squall.sources.tables import Tables
-from squall.workspace import Workspace
+from squall.sources.tables import Tables, table_path
+from squall.workspace import Workspace, files_signature
+
+# Input tables the training rows are built from.
+TRAINING_INPUTS = ("flights", "airport_targets", "weather_files", "weather_reports")
 
 
 @dataclass
@@ -50,9 +54,8 @@ def trained_model(
     params = params or model.TreeParams()
     ws = Workspace(spark, data_dir)
     folder = f"model_{order}"
-    table, cats = training_rows(spark, data_dir)
-    feats = features.feature_list(cats)
-    fp = model.fingerprint(table, extra=f"{order}|{asdict(params)}|{cats}")
+    inputs = [table_path(data_dir, name) for name in TRAINING_INPUTS]
+    fp = f"{files_signature(spark, inputs)}|{order}|{asdict(params)}"
     text = ws.read_text(folder, "spec")
     if text is not None:
         spec = model.ModelSpec.from_json(text)
@@ -60,6 +63,9 @@ def trained_model(
             trees = GBTRegressionModel.load(ws.path(folder, "trees"))
             return ModelRun(trees, spec, folder, ws)
 
+    table, cats = training_rows(spark, data_dir)
+    feats = features.feature_list(cats)
+
     split_rows = ws.write(
         model.with_indicators(features.split(table, order), cats), folder, "split_rows"
     )

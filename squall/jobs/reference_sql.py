@@ -384,6 +384,10 @@ SCENARIO_FEATURES_SQL = _SCENARIO_BASE + "select *, " + ", ".join(
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
+    return {**_base_reference_sql(), **index_reference_sql()}
+
+
+def _base_reference_sql() -> dict[str, str]:
     return {
         "carrier_flights": CARRIER_FLIGHTS_SQL,
         "flight_departure_times": FLIGHT_DEPARTURE_TIMES_SQL,
@@ -416,3 +420,271 @@ def reference_sql() -> dict[str, str]:
         "export_predictions_csv": EXPORT_PREDICTIONS_CSV_SQL,
         "scenario_features": SCENARIO_FEATURES_SQL,
     }
+
+
+# --- The disruption index and what is built on it -------------------------------------
+# The first principal axis is found by power iteration in a recursive CTE over the
+# 3x3 covariance of the z-scores; 1000 steps converge whenever the top two
+# eigenvalues are apart.
+
+_POWER_STEPS = 1000
+
+
+def _index_query(body: str, fill_mean: bool = False) -> str:
+    z1 = "coalesce(z1, 0)" if fill_mean else "z1"
+    return f"""
+with recursive h as ({HOURLY_FLIGHT_OUTCOMES_SQL}),
+c as (select * from h where avg_arr_delay is not null and percent_cancelled is not null
+      and percent_diverted is not null),
+s as (select count(*) as n, avg(avg_arr_delay) m1, stddev_pop(avg_arr_delay) s1,
+             avg(percent_cancelled) m2, stddev_pop(percent_cancelled) s2,
+             avg(percent_diverted) m3, stddev_pop(percent_diverted) s3 from c),
+zc as (select case when s1 = 0 then 0 else (avg_arr_delay - m1) / s1 end as z1,
+              case when s2 = 0 then 0 else (percent_cancelled - m2) / s2 end as z2,
+              case when s3 = 0 then 0 else (percent_diverted - m3) / s3 end as z3
+       from c, s),
+cov as (select covar_pop(z1, z1) a11, covar_pop(z1, z2) a12, covar_pop(z1, z3) a13,
+               covar_pop(z2, z2) a22, covar_pop(z2, z3) a23, covar_pop(z3, z3) a33 from zc),
+it(i, v1, v2, v3) as (
+  select 0, 1.0::double, 1.0::double, 1.0::double
+  union all
+  select i + 1,
+    (a11 * v1 + a12 * v2 + a13 * v3) / sqrt(pow(a11 * v1 + a12 * v2 + a13 * v3, 2)
+      + pow(a12 * v1 + a22 * v2 + a23 * v3, 2) + pow(a13 * v1 + a23 * v2 + a33 * v3, 2)),
+    (a12 * v1 + a22 * v2 + a23 * v3) / sqrt(pow(a11 * v1 + a12 * v2 + a13 * v3, 2)
+      + pow(a12 * v1 + a22 * v2 + a23 * v3, 2) + pow(a13 * v1 + a23 * v2 + a33 * v3, 2)),
+    (a13 * v1 + a23 * v2 + a33 * v3) / sqrt(pow(a11 * v1 + a12 * v2 + a13 * v3, 2)
+      + pow(a12 * v1 + a22 * v2 + a23 * v3, 2) + pow(a13 * v1 + a23 * v2 + a33 * v3, 2))
+  from it, cov where i < {_POWER_STEPS}
+),
+w as (select case when v1 < 0 then -1 else 1 end * v1 as w1,
+              case when v1 < 0 then -1 else 1 end * v2 as w2,
+              case when v1 < 0 then -1 else 1 end * v3 as w3
+      from it where i = {_POWER_STEPS}),
+zall as (
+  select h.*,
+    case when s1 = 0 then (case when avg_arr_delay is not null then 0 end)
+         else (avg_arr_delay - m1) / s1 end as z1,
+    case when s2 = 0 then 0 else (percent_cancelled - m2) / s2 end as z2,
+    case when s3 = 0 then 0 else (percent_diverted - m3) / s3 end as z3
+  from h, s
+),
+idx as (
+  select airport_code, timestamp, avg_arr_delay, percent_cancelled, percent_diverted,
+         {z1} * w1 + z2 * w2 + z3 * w3 as Disruption_Index
+  from zall, w
+)
+{body}
+"""
+
+
+DISRUPTION_INDEX_SQL = _index_query("select * from idx")
+
+DISRUPTION_INDEX_FILL_MEAN_SQL = _index_query("select * from idx", fill_mean=True)
+
+DISRUPTION_LOADINGS_SQL = _index_query(
+    """,
+ev as (
+  select w1, w2, w3, a11 + a22 + a33 as tr,
+    a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) as det,
+    w1 * (a11 * w1 + a12 * w2 + a13 * w3) + w2 * (a12 * w1 + a22 * w2 + a23 * w3)
+      + w3 * (a13 * w1 + a23 * w2 + a33 * w3) as l1
+  from w, cov
+),
+ev2 as (
+  select *, ((tr - l1) + sqrt(greatest((tr - l1) * (tr - l1) - 4 * det / l1, 0))) / 2 as l2 from ev
+)
+select m.metric, m.loading, l1 as eigenvalue1, l2 as eigenvalue2, l1 / tr as explained, s.n as n_rows
+from ev2, s, (select 'avg_arr_delay' as metric, w1 as loading, 1 as o from w
+              union all select 'percent_cancelled', w2, 2 from w
+              union all select 'percent_diverted', w3, 3 from w) m
+"""
+)
+
+AIRPORT_DISRUPTION_RANKING_SQL = _index_query(
+    """,
+a as (select airport_code, avg(Disruption_Index) as mean_index,
+             count(Disruption_Index) as hours from idx group by 1)
+select *, cast(row_number() over (order by mean_index desc nulls last, airport_code) as integer) as rank
+from a
+"""
+)
+
+DAILY_DISRUPTION_SUMMARY_SQL = _index_query(
+    """,
+d as (select *, cast(timestamp as date) as day,
+             max(Disruption_Index) over (partition by airport_code, cast(timestamp as date)) as mx
+      from idx where Disruption_Index is not null)
+select airport_code, day, count(*) as hours, avg(Disruption_Index) as mean_index,
+       max(Disruption_Index) as max_index,
+       min(timestamp) filter (where Disruption_Index = mx) as worst_hour
+from d group by 1, 2
+"""
+)
+
+WORST_DISRUPTION_HOURS_SQL = _index_query(
+    """,
+r as (select *, cast(row_number() over (partition by airport_code
+             order by Disruption_Index desc, timestamp asc) as integer) as rank
+      from idx where Disruption_Index is not null)
+select airport_code, rank, timestamp, Disruption_Index, avg_arr_delay, percent_cancelled
+from r where rank <= 10
+"""
+)
+
+_FEATURES = f"""
+hw as ({HOURLY_WEATHER_SQL}),
+k as (select regexp_replace(airport_code, '^K', '') as code, * exclude (airport_code) from hw),
+feat as (
+  select code as airport_code, timestamp, """ + ", ".join(
+    ["temp_c", "dew_point_c", "wind_speed_ms", "visibility_m", "ceiling_m", "precip_depth_mm",
+     "is_fog", "is_rain", "is_snow", "is_thunder"]
+) + """,
+    hour(timestamp) as hour, month(timestamp) as month, isodow(timestamp) - 1 as day_of_week, """ + ", ".join(
+    f"lag({c}, {n}) over (partition by code order by timestamp) as {c}_lag{n}"
+    for c in _LAG_COLUMNS
+    for n in (1, 3)
+) + ", " + ", ".join(
+    f"avg({c}) over (partition by code order by timestamp rows between {n - 1} preceding "
+    f"and current row) as {c}_roll{n}"
+    for c in _ROLL_COLUMNS
+    for n in (6, 12)
+) + """
+  from k
+),
+j as (select f.*, i.avg_arr_delay, i.percent_cancelled, i.percent_diverted, i.Disruption_Index
+      from feat f join idx i on f.airport_code = i.airport_code and f.timestamp = i.timestamp)
+"""
+
+_TRAINING_COLUMNS = (
+    ["airport_code", "timestamp", "temp_c", "dew_point_c", "wind_speed_ms", "visibility_m",
+     "ceiling_m", "precip_depth_mm", "is_fog", "is_rain", "is_snow", "is_thunder",
+     "hour", "month", "day_of_week"]
+    + [f"{c}_lag{n}" for c in _LAG_COLUMNS for n in (1, 3)]
+    + [f"{c}_roll{n}" for c in _ROLL_COLUMNS for n in (6, 12)]
+    + ["avg_arr_delay", "percent_cancelled", "percent_diverted", "Disruption_Index"]
+)
+
+_TRAINING = _FEATURES + """,
+tt as (select """ + ", ".join(_TRAINING_COLUMNS) + """ from j
+       where """ + " and ".join(f"{c} is not null" for c in _TRAINING_COLUMNS) + """)
+"""
+
+WEATHER_OUTCOME_JOIN_SQL = _index_query(
+    "," + _FEATURES + """
+select airport_code, timestamp, wind_speed_ms, visibility_m, precip_depth_mm, avg_arr_delay,
+       percent_cancelled, percent_diverted, Disruption_Index from j
+"""
+)
+
+TRAINING_TABLE_SQL = _index_query("," + _TRAINING + "select * from tt")
+
+
+def _split_sql(order: str) -> str:
+    return _index_query(
+        "," + _TRAINING + f""",
+sp as (select airport_code, timestamp, Disruption_Index,
+              row_number() over (order by {order}) as row_number, count(*) over () as n from tt)
+"""
+    )
+
+
+ORDERED_SPLIT_SQL = _split_sql("airport_code, timestamp") + """
+select airport_code, timestamp, row_number, row_number <= (n * 4) // 5 as is_train from sp
+"""
+
+TIME_ORDERED_SPLIT_SQL = _split_sql("timestamp, airport_code") + """
+select airport_code, timestamp, row_number, row_number <= (n * 4) // 5 as is_train from sp
+"""
+
+MINMAX_SCORES_SQL = _split_sql("airport_code, timestamp") + """,
+lab as (select *, row_number <= (n * 4) // 5 as is_train from sp),
+r as (select min(Disruption_Index) lo, max(Disruption_Index) hi from lab where is_train)
+select airport_code, timestamp, Disruption_Index as value,
+       (Disruption_Index - lo) / (case when hi = lo then 1 else hi - lo end) * 100 as score
+from lab, r where not is_train
+"""
+
+TRAINING_ROW_DROPS_SQL = _index_query(
+    "," + _FEATURES + """
+select airport_code, count(*) as joined,
+  count(*) filter (where """ + " and ".join(f"{c} is not null" for c in _TRAINING_COLUMNS) + """) as kept,
+  count(*) - count(*) filter (where """ + " and ".join(f"{c} is not null" for c in _TRAINING_COLUMNS) + """) as dropped,
+  count(*) filter (where Disruption_Index is null) as null_label,
+  count(*) filter (where """ + " or ".join(f"{c}_lag3 is null" for c in _LAG_COLUMNS) + """) as null_lag
+from j group by 1
+"""
+)
+
+HOURLY_COMPLETENESS_SQL = _index_query(
+    "," + _TRAINING + """,
+t as (select distinct regexp_replace(icao, '^K', '') as airport_code from airport_targets),
+wh as (select code as airport_code, count(*) n from k group by 1),
+fh as (select airport_code, count(*) n, count(*) filter (where avg_arr_delay is null) nn
+       from idx group by 1),
+jh as (select airport_code, count(*) n from j group by 1),
+th as (select airport_code, count(*) n from tt group by 1)
+select t.airport_code, coalesce(wh.n, 0) as weather_hours, coalesce(fh.n, 0) as flight_hours,
+       coalesce(fh.nn, 0) as null_delay_hours, coalesce(jh.n, 0) as joined_hours,
+       coalesce(th.n, 0) as training_rows
+from t left join wh using (airport_code) left join fh using (airport_code)
+       left join jh using (airport_code) left join th using (airport_code)
+"""
+)
+
+WIND_DISRUPTION_PROFILE_SQL = _index_query(
+    "," + _FEATURES + """
+select cast(floor(wind_speed_ms / 5) * 5 as double) as band, count(*) as hours,
+       avg(Disruption_Index) as mean_index, avg(percent_cancelled) as mean_cancelled
+from j where wind_speed_ms is not null group by 1
+"""
+)
+
+AIRPORT_ONE_HOT_SQL = _index_query(
+    "," + _TRAINING + """,
+cats as (select distinct airport_code as cat from j)
+select tt.airport_code, tt.timestamp, 'airport_' || cat as feature,
+       case when tt.airport_code = cat then 1.0 else 0.0 end as value
+from tt, cats
+"""
+)
+
+WEATHER_CONDITION_HOURS_SQL = _index_query(
+    """,
+""" + _MEANS.strip()[len("with "):] + """,
+mk as (select regexp_replace(airport_code, '^K', '') as code, * exclude (airport_code) from means),
+mj as (select mk.*, idx.Disruption_Index from mk left join idx
+       on mk.code = idx.airport_code and mk.timestamp = idx.timestamp),
+u as (
+  select code, 'fog' as condition, coalesce(is_fog > 0, false) as present, Disruption_Index from mj
+  union all select code, 'rain', coalesce(is_rain > 0, false), Disruption_Index from mj
+  union all select code, 'snow', coalesce(is_snow > 0, false), Disruption_Index from mj
+  union all select code, 'thunder', coalesce(is_thunder > 0, false), Disruption_Index from mj
+)
+select code as airport_code, condition, count(*) filter (where present) as hours,
+       avg(Disruption_Index) filter (where present) as mean_index
+from u group by 1, 2
+"""
+)
+
+
+def index_reference_sql() -> dict[str, str]:
+    """Reference SQL of the index and the jobs built on it."""
+    return {
+        "disruption_index": DISRUPTION_INDEX_SQL,
+        "disruption_index_fill_mean": DISRUPTION_INDEX_FILL_MEAN_SQL,
+        "disruption_loadings": DISRUPTION_LOADINGS_SQL,
+        "airport_disruption_ranking": AIRPORT_DISRUPTION_RANKING_SQL,
+        "daily_disruption_summary": DAILY_DISRUPTION_SUMMARY_SQL,
+        "worst_disruption_hours": WORST_DISRUPTION_HOURS_SQL,
+        "weather_outcome_join": WEATHER_OUTCOME_JOIN_SQL,
+        "training_table": TRAINING_TABLE_SQL,
+        "ordered_split": ORDERED_SPLIT_SQL,
+        "time_ordered_split": TIME_ORDERED_SPLIT_SQL,
+        "minmax_scores": MINMAX_SCORES_SQL,
+        "training_row_drops": TRAINING_ROW_DROPS_SQL,
+        "hourly_completeness": HOURLY_COMPLETENESS_SQL,
+        "wind_disruption_profile": WIND_DISRUPTION_PROFILE_SQL,
+        "airport_one_hot": AIRPORT_ONE_HOT_SQL,
+        "weather_condition_hours": WEATHER_CONDITION_HOURS_SQL,
+    }

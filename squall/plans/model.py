@@ -120,12 +120,3 @@ def importance(model: GBTRegressionModel, features: Sequence[str]) -> list[tuple
     """Each feature's share of total split gain over all trees (sums to 1)."""
     vec = model.featureImportances.toArray()
     return [(f, float(vec[i]) if i < len(vec) else 0.0) for i, f in enumerate(features)]
-
-
-def fingerprint(df: DataFrame, extra: str = "") -> str:
-    """Content hash of a table: row count and an order-free sum of row hashes."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return f"{row['n']}:{row['h']}:{extra}"

@@ -53,11 +53,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote in the same run (never an input path)."""
-    p, fs = _hadoop_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def files_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths``: names, sizes and modification times.
+
+    Costs one listing per path, never a read of the data, so it can tell
+    whether stored results still match their inputs at any data size.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        if not fs.exists(p):
+            digest.update(f"{path}:missing;".encode())
+            continue
+        entries = []
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+            digest.update(b";")
+    return digest.hexdigest()
 
 
 class Workspace:

@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -56,11 +56,32 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    # Floats are ordered by a rounded value so tiny differences keep rows aligned.
+    return tuple(
+        (x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row
+    )
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def assert_same(spark_df, data_dir: str, sql: str) -> None:
@@ -71,4 +92,4 @@ def assert_same(spark_df, data_dir: str, sql: str) -> None:
     b = rows_of(right, list(left.columns))
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)

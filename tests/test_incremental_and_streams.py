@@ -13,7 +13,7 @@ from squall.plans import flights, weather
 from squall.sources.tables import SCHEMAS, Tables
 from squall.streaming.hourly import file_stream, latest, means_from_sums, run_to_end
 
-from .compare import rows_of
+from .compare import rows_of, same_rows
 
 KEYS = ["airport_code", "timestamp"]
 
@@ -21,7 +21,7 @@ KEYS = ["airport_code", "timestamp"]
 def _same(a, b, cols):
     ra = rows_of(a.toPandas(), cols)
     rb = rows_of(b.toPandas(), cols)
-    assert ra == rb
+    assert same_rows(ra, rb)
 
 
 def test_incremental_ingest_in_batches_equals_batch(spark, sf001, scratch):
