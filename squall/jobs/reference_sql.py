@@ -384,7 +384,7 @@ SCENARIO_FEATURES_SQL = _SCENARIO_BASE + "select *, " + ", ".join(
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
-    return {**_base_reference_sql(), **index_reference_sql()}
+    return {**_base_reference_sql(), **index_reference_sql(), **more_reference_sql()}
 
 
 def _base_reference_sql() -> dict[str, str]:
@@ -688,3 +688,241 @@ def index_reference_sql() -> dict[str, str]:
         "airport_one_hot": AIRPORT_ONE_HOT_SQL,
         "weather_condition_hours": WEATHER_CONDITION_HOURS_SQL,
     }
+
+
+# --- More jobs: audits, clock-hour windows, train-only fit, time-zone alignment --------
+
+
+def _axis_ctes(p: str, rows: str) -> str:
+    """CTEs ``{p}s`` (means, deviations), ``{p}cov`` and ``{p}w`` (oriented axis) fitted
+    over the complete rows of CTE ``rows`` (columns avg_arr_delay, percent_cancelled,
+    percent_diverted)."""
+    return f"""
+{p}c as (select * from {rows} where avg_arr_delay is not null and percent_cancelled is not null
+         and percent_diverted is not null),
+{p}s as (select count(*) as n, avg(avg_arr_delay) m1, stddev_pop(avg_arr_delay) s1,
+                avg(percent_cancelled) m2, stddev_pop(percent_cancelled) s2,
+                avg(percent_diverted) m3, stddev_pop(percent_diverted) s3 from {p}c),
+{p}zc as (select case when s1 = 0 then 0 else (avg_arr_delay - m1) / s1 end as z1,
+                 case when s2 = 0 then 0 else (percent_cancelled - m2) / s2 end as z2,
+                 case when s3 = 0 then 0 else (percent_diverted - m3) / s3 end as z3
+          from {p}c, {p}s),
+{p}cov as (select covar_pop(z1, z1) a11, covar_pop(z1, z2) a12, covar_pop(z1, z3) a13,
+                  covar_pop(z2, z2) a22, covar_pop(z2, z3) a23, covar_pop(z3, z3) a33 from {p}zc),
+{p}it(i, v1, v2, v3) as (
+  select 0, 1.0::double, 1.0::double, 1.0::double
+  union all
+  select i + 1,
+    (a11 * v1 + a12 * v2 + a13 * v3) / sqrt(pow(a11 * v1 + a12 * v2 + a13 * v3, 2)
+      + pow(a12 * v1 + a22 * v2 + a23 * v3, 2) + pow(a13 * v1 + a23 * v2 + a33 * v3, 2)),
+    (a12 * v1 + a22 * v2 + a23 * v3) / sqrt(pow(a11 * v1 + a12 * v2 + a13 * v3, 2)
+      + pow(a12 * v1 + a22 * v2 + a23 * v3, 2) + pow(a13 * v1 + a23 * v2 + a33 * v3, 2)),
+    (a13 * v1 + a23 * v2 + a33 * v3) / sqrt(pow(a11 * v1 + a12 * v2 + a13 * v3, 2)
+      + pow(a12 * v1 + a22 * v2 + a23 * v3, 2) + pow(a13 * v1 + a23 * v2 + a33 * v3, 2))
+  from {p}it, {p}cov where i < {_POWER_STEPS}
+),
+{p}w as (select case when v1 < 0 then -1 else 1 end * v1 as w1,
+                case when v1 < 0 then -1 else 1 end * v2 as w2,
+                case when v1 < 0 then -1 else 1 end * v3 as w3
+         from {p}it where i = {_POWER_STEPS})
+"""
+
+
+def _apply_axis(p: str, rows: str) -> str:
+    """Disruption_Index of every row of CTE ``rows`` with the axis of prefix ``p``."""
+    return f"""
+(select r.*, (case when s1 = 0 then (case when avg_arr_delay is not null then 0 end)
+                   else (avg_arr_delay - m1) / s1 end) * w1
+           + (case when s2 = 0 then 0 else (percent_cancelled - m2) / s2 end) * w2
+           + (case when s3 = 0 then 0 else (percent_diverted - m3) / s3 end) * w3
+           as Disruption_Index
+ from {rows} r, {p}s, {p}w)
+"""
+
+
+FLIGHT_RECORD_QUARANTINE_SQL = _DEPARTURES + """
+select FL_DATE, ORIGIN, CRS_DEP_TIME,
+  case when fd is null then 'bad_date' when CRS_DEP_TIME is null then 'null_time'
+       else 'bad_time' end as reason
+from t where departure is null
+"""
+
+_FLIGHT_DATE = """cast(coalesce(
+    case when regexp_full_match(FL_DATE, '\\d{4}-\\d{2}-\\d{2}')
+         then try_strptime(FL_DATE, '%Y-%m-%d') end,
+    case when regexp_full_match(FL_DATE, '\\d{1,2}/\\d{1,2}/\\d{4} \\d{1,2}:\\d{2}:\\d{2} [AaPp][Mm]')
+         then try_strptime(split_part(FL_DATE, ' ', 1), '%m/%d/%Y') end) as date)"""
+
+DUPLICATE_FLIGHT_AUDIT_SQL = f"""
+with g as (select *, count(*) as n from flights group by all),
+p as (
+  select file_name, n, {_FLIGHT_DATE} as fd,
+    make_date(cast(regexp_extract(file_name, 'T_ONTIME_REPORTING_(\\d{{4}})_(\\d{{1,2}})\\.zip$', 1) as int),
+              cast(regexp_extract(file_name, 'T_ONTIME_REPORTING_(\\d{{4}})_(\\d{{1,2}})\\.zip$', 2) as int), 1)
+      as am
+  from g
+)
+select file_name, cast(sum(n) as bigint) as rows, cast(sum(n) - count(*) as bigint) as repeated,
+  cast(coalesce(sum(n) filter (where date_trunc('month', fd) < am), 0) as bigint) as late,
+  cast(coalesce(sum(n) filter (where fd is null), 0) as bigint) as bad_date
+from p group by 1
+"""
+
+WEATHER_INTERACTION_FEATURES_SQL = f"""
+with h as ({HOURLY_WEATHER_SQL})
+select regexp_replace(airport_code, '^K', '') as airport_code, timestamp,
+       wind_speed_ms * is_snow as wind_x_snow, temp_c * is_rain as temp_x_rain,
+       visibility_m * is_fog as vis_x_fog
+from h
+"""
+
+WEATHER_COVERAGE_GAPS_SQL = f"""
+with h as ({HOURLY_WEATHER_SQL}),
+p as (select airport_code, timestamp,
+             lag(timestamp) over (partition by airport_code order by timestamp) as prev from h)
+select airport_code, prev + interval 1 hour as gap_start, timestamp - interval 1 hour as gap_end,
+       cast(epoch(timestamp - prev) / 3600 - 1 as bigint) as missing_hours
+from p where prev is not null and timestamp - prev > interval 1 hour
+"""
+
+WEATHER_TIME_WINDOW_FEATURES_SQL = f"""
+with h as ({HOURLY_WEATHER_SQL}),
+k as (select regexp_replace(airport_code, '^K', '') as code, timestamp, wind_speed_ms,
+             precip_depth_mm from h)
+select k.code as airport_code, k.timestamp,
+  l1.wind_speed_ms as wind_speed_ms_lag1h, l3.wind_speed_ms as wind_speed_ms_lag3h,
+  avg(k.wind_speed_ms) over (partition by k.code order by k.timestamp
+      range between interval '5 hours 59 minutes 59 seconds' preceding and current row) as wind_speed_ms_roll6h,
+  avg(k.wind_speed_ms) over (partition by k.code order by k.timestamp
+      range between interval '11 hours 59 minutes 59 seconds' preceding and current row) as wind_speed_ms_roll12h,
+  l1.precip_depth_mm as precip_depth_mm_lag1h, l3.precip_depth_mm as precip_depth_mm_lag3h,
+  avg(k.precip_depth_mm) over (partition by k.code order by k.timestamp
+      range between interval '5 hours 59 minutes 59 seconds' preceding and current row) as precip_depth_mm_roll6h,
+  avg(k.precip_depth_mm) over (partition by k.code order by k.timestamp
+      range between interval '11 hours 59 minutes 59 seconds' preceding and current row) as precip_depth_mm_roll12h
+from k
+left join k l1 on l1.code = k.code and l1.timestamp = k.timestamp - interval 1 hour
+left join k l3 on l3.code = k.code and l3.timestamp = k.timestamp - interval 3 hour
+"""
+
+DECODED_WEATHER_STRICT_PRECIP_SQL = _DECODED + f""",
+sp as (
+  select airport_code, date_trunc('hour', try_strptime(DATE, '%Y-%m-%dT%H:%M:%S')) as timestamp,
+    {_num('AA1', 1)} as f
+  from lines
+  where regexp_full_match(DATE, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}')
+)
+select airport_code, timestamp,
+  avg(case when f = 9999 then null when f / 10 <= 1000 then f / 10 else 0 end) as precip_depth_mm,
+  count(*) filter (where f = 9999) as precip_marker_lines
+from sp where timestamp is not null group by 1, 2
+"""
+
+WEATHER_REPORT_AIRPORTS_SQL = _DECODED + """
+select file_name, airport_code, DATE, TMP, DEW, WND, VIS, CIG, AA1, AW1 from lines
+"""
+
+
+def _sentinel_select(field: str, sub: int, marker: str | None) -> str:
+    x = _num(field, sub)
+    if field in ("TMP", "DEW"):
+        x = f"abs({x})"
+    sentinel = f"count(*) filter (where {x} = {marker})" if marker else "0"
+    return f"""
+select file_name, '{field}' as field, count(*) as lines,
+       count(*) filter (where {field} is null) as null_cells,
+       cast({sentinel} as bigint) as sentinel,
+       count(*) filter (where {field} is not null and {_num(field, sub)} is null) as unparsed
+from lines group by 1"""
+
+
+WEATHER_SENTINEL_AUDIT_SQL = _DECODED + "\n union all ".join(
+    _sentinel_select(f, sub, m)
+    for f, sub, m in (
+        ("TMP", 0, "9999"), ("DEW", 0, "9999"), ("WND", 3, "9999"), ("VIS", 0, "999999"),
+        ("CIG", 0, "99999"), ("AA1", 1, "9999"), ("AW1", 0, None),
+    )
+)
+
+DUPLICATE_REPORT_AUDIT_SQL = _FILE_STATUS + """,
+rl as (
+  select r.*, split_part(r.file_name, '_', 1) as airport_code,
+         date_trunc('hour', try_strptime(r.DATE, '%Y-%m-%dT%H:%M:%S')) as ts
+  from weather_reports r join st on r.file_name = st.file_name
+  where st.status = 'accepted'
+    and regexp_full_match(r.DATE, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+)
+select airport_code, ts as timestamp, count(*) as lines,
+  count(distinct (file_name, STATION, DATE, SOURCE, REPORT_TYPE, CALL_SIGN, QUALITY_CONTROL,
+                  TMP, WND, VIS, DEW, CIG, AA1, AW1, REM)) as distinct_lines,
+  list_sort(list_distinct(list(REPORT_TYPE))) as report_types
+from rl where ts is not null group by 1, 2 having count(*) >= 2
+"""
+
+AIRPORT_STATION_COVERAGE_SQL = _FIRST_AVAILABLE + """,
+""" + _FILE_STATUS.strip()[len("with "):].replace("\nst as (", "\nfst as (") + """,
+t as (select distinct icao from airport_targets),
+ns as (select icao, count(distinct station_id) n from cat group by 1),
+ay as (select icao, count(distinct year) n from ranked where rn = 1 group by 1),
+fp as (select split_part(file_name, '_', 1) as icao, count(*) n,
+              count(*) filter (where status = 'accepted') na
+       from fst where contains(file_name, '_') group by 1)
+select t.icao, coalesce(ns.n, 0) as stations, coalesce(ay.n, 0) as available_years,
+       coalesce(fp.n, 0) as files_present, coalesce(fp.na, 0) as accepted_files
+from t left join ns using (icao) left join ay using (icao) left join fp using (icao)
+"""
+
+DISRUPTION_INDEX_TRAIN_FIT_SQL = _index_query(
+    "," + _TRAINING + """,
+sp as (select airport_code, timestamp, row_number() over (order by airport_code, timestamp) as rn,
+              count(*) over () as n from tt),
+tk as (select airport_code, timestamp from sp where rn <= (n * 4) // 5),
+marked as (select h.*, (tk.airport_code is not null and h.avg_arr_delay is not null
+                        and h.percent_cancelled is not null and h.percent_diverted is not null) as is_fit
+           from h left join tk on h.airport_code = tk.airport_code and h.timestamp = tk.timestamp),
+fitrows as (select * from marked where is_fit),
+""" + _axis_ctes("f", "fitrows").strip() + """
+select airport_code, timestamp, is_fit, Disruption_Index from """ + _apply_axis("f", "marked") + " x"
+)
+
+TIMEZONE_ALIGNED_JOIN_SQL = "with recursive " + _DEPARTURES.strip()[len("with "):] + """,
+z as (select t.*, a.time_zone,
+             timezone('UTC', timezone(a.time_zone, t.departure)) as d
+      from t join airport_targets a on t.ORIGIN = regexp_replace(a.icao, '^K', '')
+      where t.departure is not null),
+u as (select *, case when timezone(time_zone, timezone('UTC', d - interval 1 hour)) = departure
+                     then d - interval 1 hour else d end as utc from z),
+h as (select ORIGIN as airport_code, date_trunc('hour', utc) as timestamp,
+             avg(ARR_DELAY) as avg_arr_delay, avg(CANCELLED) as percent_cancelled,
+             avg(DIVERTED) as percent_diverted from u group by 1, 2),
+""" + _axis_ctes("p", "h").strip() + """,
+idx as """ + _apply_axis("p", "h") + """,
+""" + _MEANS.strip()[len("with "):] + """,
+hw as (select airport_code, timestamp, """ + ", ".join(
+    f"last_value({m} ignore nulls) over (order by airport_code, timestamp "
+    f"rows between unbounded preceding and current row) as {m}"
+    for m in _MEASURES
+) + """ from means),
+k as (select regexp_replace(airport_code, '^K', '') as code, timestamp, wind_speed_ms,
+             precip_depth_mm from hw)
+select k.code as airport_code, k.timestamp, k.wind_speed_ms, k.precip_depth_mm,
+       idx.avg_arr_delay, idx.Disruption_Index
+from k join idx on k.code = idx.airport_code and k.timestamp = idx.timestamp
+"""
+
+
+def more_reference_sql() -> dict[str, str]:
+    return {
+        "flight_record_quarantine": FLIGHT_RECORD_QUARANTINE_SQL,
+        "duplicate_flight_audit": DUPLICATE_FLIGHT_AUDIT_SQL,
+        "weather_interaction_features": WEATHER_INTERACTION_FEATURES_SQL,
+        "weather_coverage_gaps": WEATHER_COVERAGE_GAPS_SQL,
+        "weather_time_window_features": WEATHER_TIME_WINDOW_FEATURES_SQL,
+        "decoded_weather_strict_precip": DECODED_WEATHER_STRICT_PRECIP_SQL,
+        "weather_report_airports": WEATHER_REPORT_AIRPORTS_SQL,
+        "weather_sentinel_audit": WEATHER_SENTINEL_AUDIT_SQL,
+        "duplicate_report_audit": DUPLICATE_REPORT_AUDIT_SQL,
+        "airport_station_coverage": AIRPORT_STATION_COVERAGE_SQL,
+        "disruption_index_train_fit": DISRUPTION_INDEX_TRAIN_FIT_SQL,
+        "timezone_aligned_join": TIMEZONE_ALIGNED_JOIN_SQL,
+    }
