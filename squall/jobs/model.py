@@ -174,3 +174,15 @@ def scenario_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features of every what-if scenario (steady weather for twelve hours)."""
     return scenarios.scenario_features(Tables(spark, data_dir).scenarios)
+
+
+def model_residuals_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport among the held-out rows: count, mean residual (label minus prediction),
+    RMSE and R2 of the trained model, to show where weather explains least."""
+    preds = trained_model(spark, data_dir).predictions()
+    resid = preds.withColumn("__r", F.col("label") - F.col("Raw_Prediction"))
+    bias = resid.groupBy("airport_code").agg(F.avg("__r").alias("mean_residual"))
+    metrics = regression_metrics(preds, "label", "Raw_Prediction", by=["airport_code"])
+    return metrics.join(bias, "airport_code").select(
+        "airport_code", "n_test", "mean_residual", "rmse", "r2"
+    )

@@ -911,8 +911,17 @@ from k join idx on k.code = idx.airport_code and k.timestamp = idx.timestamp
 """
 
 
+WEATHER_HOUR_COVERAGE_BY_MONTH_SQL = _MEANS + """
+select airport_code, cast(date_trunc('month', timestamp) as date) as month,
+       count(*) as observed_hours,
+       count(*) / (day(last_day(cast(date_trunc('month', timestamp) as date))) * 24) as share
+from means group by 1, 2
+"""
+
+
 def more_reference_sql() -> dict[str, str]:
     return {
+        "weather_hour_coverage_by_month": WEATHER_HOUR_COVERAGE_BY_MONTH_SQL,
         "flight_record_quarantine": FLIGHT_RECORD_QUARANTINE_SQL,
         "duplicate_flight_audit": DUPLICATE_FLIGHT_AUDIT_SQL,
         "weather_interaction_features": WEATHER_INTERACTION_FEATURES_SQL,

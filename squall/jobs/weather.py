@@ -125,3 +125,9 @@ def weather_time_window_features(spark: SparkSession, data_dir: str) -> DataFram
         for k in ("lag1h", "lag3h", "roll6h", "roll12h")
     ]
     return out.select("airport_code", "timestamp", *cols)
+
+
+def weather_hour_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's hours that have a weather row, per airport: thin reporting
+    shows up here before it thins the training table."""
+    return weather.monthly_coverage(staged_means(Tables(spark, data_dir)))

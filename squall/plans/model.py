@@ -78,7 +78,13 @@ def train(
     train_rows: DataFrame, features: Sequence[str], label: str, params: TreeParams
 ) -> GBTRegressionModel:
     """Fit the trees. MLlib's squared-error gradient is twice the residual, so its
-    step size is half the learning rate of a residual-fitting booster."""
+    step size is half the learning rate of a residual-fitting booster.
+
+    The running predictions are checkpointed every ``checkpoint_interval`` trees
+    (to the session's checkpoint folder), so a lost executor never replays the
+    whole boosting lineage. Node-id caching is off: at depth 6 it costs more
+    than it saves.
+    """
     gbt = GBTRegressor(
         featuresCol=FEATURES_COL,
         labelCol=label,
@@ -92,7 +98,7 @@ def train(
         featureSubsetStrategy="all",
         lossType="squared",
         checkpointInterval=params.checkpoint_interval,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
     )
     return gbt.fit(assemble(train_rows, features))
 

@@ -253,3 +253,14 @@ def condition_hours(means_iata: DataFrame, index: DataFrame) -> DataFrame:
         ]
     )
     return per_airport.select("airport_code", F.inline(rows))
+
+
+def monthly_coverage(means: DataFrame) -> DataFrame:
+    """Per airport and month: observed hours and their share of the month's hours."""
+    month = F.trunc(F.to_date("timestamp"), "month")
+    hours_in_month = F.dayofmonth(F.last_day("month")) * 24
+    return (
+        means.groupBy("airport_code", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("observed_hours"))
+        .withColumn("share", F.col("observed_hours") / hours_in_month)
+    )

@@ -78,3 +78,10 @@ def test_zone_conversion_takes_the_earlier_offset(spark):
     assert str(r.gap) == "2023-03-12 07:30:00"
     assert str(r.repeated) == "2023-11-05 05:30:00"
     assert str(r.summer) == "2023-07-01 16:00:00"
+
+
+def test_residuals_by_airport_cover_the_test_rows(spark, small_run):
+    preds = small_run.predictions()
+    metrics = regression_metrics(preds, "label", "Raw_Prediction", by=["airport_code"])
+    total = sum(r.n_test for r in metrics.collect())
+    assert total == preds.count()

@@ -68,6 +68,7 @@ JOBS = {
     "airport_station_coverage": stations.airport_station_coverage,
     "disruption_index_train_fit": training.disruption_index_train_fit,
     "timezone_aligned_join": training.timezone_aligned_join,
+    "weather_hour_coverage_by_month": weather.weather_hour_coverage_by_month,
 }
 
 
