@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from squall.plans import reports
+from squall.sources.files import write_csv
 from squall.sources.tables import Tables
 from squall.workspace import Workspace
 
@@ -39,5 +40,5 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     target = ws.path("exports", "predictions_csv")
     rows = reports.export_rows(_history(spark, data_dir))
-    rows.write.mode("overwrite").option("header", True).csv(target)
+    write_csv(rows, target)
     return spark.read.option("header", True).schema(reports.EXPORT_SCHEMA).csv(target)

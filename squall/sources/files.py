@@ -230,8 +230,18 @@ def scan_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV table, replacing any earlier one."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a headed CSV table, replacing any earlier one.
+
+    Values are written exactly: the writer's default trimming of leading and
+    trailing spaces is turned off, and empty text stays distinct from null.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def land_weather_files(spark: SparkSession, folder: str, data_dir: str, glob: str = "*.csv") -> None:

@@ -132,3 +132,26 @@ def test_only_needed_columns_are_read(spark, scratch):
     row = raw.flights_table(parsed).first()
     assert row.TAIL_NUM is None and row.CRS_DEP_TIME == 5 and row.ORIGIN == "DEN"
     assert parsed.where(F.col("error").isNotNull()).count() == 0
+
+
+def test_headed_csv_round_trip(spark, sf001, scratch):
+    path = os.path.join(scratch, "stations_csv")
+    original = Tables(spark, sf001).station_history
+    raw.write_csv(original, path)
+    back = raw.scan_csv(spark, path, "station_history")
+    cols = original.columns
+    blank_is_null = [F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+                     for c, t in original.dtypes]
+    assert same_rows(
+        rows_of(back.select(*blank_is_null).toPandas(), cols),
+        rows_of(original.select(*blank_is_null).toPandas(), cols),
+    )
+
+
+def test_missing_catalogue_stops_with_a_message(spark, scratch):
+    import pytest
+
+    from squall.jobs import stations
+
+    with pytest.raises(FileNotFoundError, match="station_history"):
+        stations.station_catalog(spark, scratch)
