@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squall.plans import disruption, flights
 from squall.plans.targets import airport_code_map as _code_map
-from squall.sources.tables import Tables
+from squall.sources.tables import Tables, table_path
 from squall.workspace import Workspace
 
 
@@ -26,10 +26,12 @@ def staged_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly outcomes written once to the workspace and read back.
 
     Fitting the index and applying it both read this hourly table, so the
-    flight records are scanned and aggregated once per job, not once per pass.
+    flight records are scanned and aggregated once per version of the input
+    files, not once per pass or per job.
     """
     ws = Workspace(spark, data_dir)
-    return ws.write(_outcomes(Tables(spark, data_dir)), "stage", "hourly_outcomes")
+    inputs = [table_path(data_dir, n) for n in ("flights", "airport_targets")]
+    return ws.stage(lambda: _outcomes(Tables(spark, data_dir)), "hourly_outcomes", inputs)
 
 
 def disruption_table(spark: SparkSession, data_dir: str, fill_mean: bool = False):

@@ -15,15 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import config
-from squall.jobs.training import training_rows
+from squall.jobs.training import TRAINING_INPUTS, training_rows
 from squall.operators.metrics import regression_metrics
 from squall.plans import features, model, scenarios
 from squall.sources.tables import Tables, table_path
 from squall.workspace import Workspace, files_signature
 
-# Input tables the training rows are built from.
-TRAINING_INPUTS = ("flights", "airport_targets", "weather_files", "weather_reports")
-
 
 @dataclass
 class ModelRun:

@@ -16,9 +16,12 @@ from squall.operators.encoding import categories as distinct_values
 from squall.operators.pca import complete
 from squall.plans import disruption, features, flights, weather
 from squall.plans.targets import airport_code_map
-from squall.sources.tables import Tables
+from squall.sources.tables import Tables, table_path
 from squall.workspace import Workspace
 
+# Input tables the joined weather and outcome rows are built from.
+TRAINING_INPUTS = ("flights", "airport_targets", "weather_files", "weather_reports")
+
 
 @dataclass
 class Prepared:
@@ -47,11 +50,21 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     fitting and scoring start from stored rows instead of re-running the
     windows and joins.
     """
-    p = prepare(spark, data_dir)
     ws = Workspace(spark, data_dir)
-    cats = distinct_values(p.joined, "airport_code")
-    stored = ws.write(features.training_table(p.joined), "training_table")
-    return stored, cats
+    inputs = [table_path(data_dir, n) for n in TRAINING_INPUTS]
+    prepared: list[Prepared] = []
+
+    def joined() -> DataFrame:
+        if not prepared:
+            prepared.append(prepare(spark, data_dir))
+        return prepared[0].joined
+
+    # Categories are the airports of the joined table, before incomplete rows drop.
+    cats = ws.stage(
+        lambda: joined().select("airport_code").distinct(), "join_airports", inputs
+    )
+    stored = ws.stage(lambda: features.training_table(joined()), "training_table", inputs)
+    return stored, distinct_values(cats, "airport_code")
 
 
 JOIN_COLUMNS = (

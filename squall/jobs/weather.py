@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from squall import config
 from squall.operators.timeseries import gaps
 from squall.plans import features, weather
-from squall.sources.tables import Tables, schema_fields
+from squall.sources.tables import Tables, schema_fields, table_path
 from squall.workspace import Workspace
 
 
@@ -24,7 +24,8 @@ def staged_means(t: Tables) -> DataFrame:
     """Hourly means written once to the workspace and read back; the fill reads
     them twice (per-airport pass and the carry between airports)."""
     ws = Workspace(t.spark, t.data_dir)
-    return ws.write(means_from_tables(t), "stage", "hourly_weather_means")
+    inputs = [table_path(t.data_dir, n) for n in ("weather_files", "weather_reports")]
+    return ws.stage(lambda: means_from_tables(t), "hourly_weather_means", inputs)
 
 
 def hourly_from_tables(t: Tables) -> DataFrame:

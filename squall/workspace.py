@@ -105,6 +105,20 @@ class Workspace:
     def read(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
 
+    def stage(self, build, name: str, inputs: list[str]) -> DataFrame:
+        """A derived table stored once per version of its input files.
+
+        ``build`` returns the DataFrame to store; it is called only when no
+        complete copy exists for the current signature of ``inputs`` (file
+        names, sizes and modification times), so repeated jobs over unchanged
+        inputs read the stored rows instead of recomputing them.
+        """
+        key = files_signature(self.spark, list(inputs))[:16]
+        parts = ("stage", name, key)
+        if self.done(*parts):
+            return self.read(*parts)
+        return self.write(build(), *parts)
+
     def write_text(self, text: str, *parts: str) -> None:
         """Store a small text value (fitted state as JSON) as a one-row table."""
         df = self.spark.createDataFrame([(text,)], "value string")
