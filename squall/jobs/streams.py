@@ -14,7 +14,7 @@ from squall import config
 from squall.plans import flights, weather
 from squall.sources.tables import SCHEMAS, Tables, table_path
 from squall.streaming.hourly import file_stream, latest, means_from_sums, run_to_end, sums_and_counts
-from squall.workspace import Workspace, _hadoop_path
+from squall.workspace import Workspace, hadoop_path
 
 KEYS = ("airport_code", "timestamp")
 
@@ -22,7 +22,7 @@ KEYS = ("airport_code", "timestamp")
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table as a file stream, whether it is one Parquet file or a folder of them."""
     path = table_path(data_dir, name)
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return file_stream(spark, path, SCHEMAS[name])
     return file_stream(spark, data_dir.rstrip("/"), SCHEMAS[name], name_glob=f"{name}.parquet")

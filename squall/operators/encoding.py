@@ -28,9 +28,13 @@ def one_hot_columns(column: str, values: Sequence[str], prefix: str) -> dict[str
 
 
 def align_features(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Select ``keep`` then ``names`` in order; a name the input lacks becomes 0.0."""
+    """Select ``keep`` then ``names`` in order; a name the input lacks becomes 0.0.
+
+    Extra input columns are dropped; a kept column that is also a feature
+    appears once, as the feature.
+    """
     present = set(df.columns)
-    cols = [F.col(k) for k in keep]
+    cols = [F.col(k) for k in keep if k not in set(names)]
     for n in names:
         cols.append(F.col(n).cast("double").alias(n) if n in present else F.lit(0.0).alias(n))
     return df.select(*cols)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from squall import config
 from squall.functions.scores import bounded_score, severity_band
+from squall.operators.encoding import align_features
 from squall.plans.model import ModelSpec, predict, with_indicators
 
 SCENARIO_FEATURE_COLUMNS = (
@@ -74,10 +75,7 @@ def score(features: DataFrame, model, spec: ModelSpec, keep: Sequence[str]) -> D
     or null code sets none. Model features the row lacks are 0.
     """
     with_airports = with_indicators(features, spec.categories)
-    present = set(with_airports.columns)
-    aligned = with_airports.withColumns(
-        {f: F.lit(0.0) for f in spec.features if f not in present}
-    )
+    aligned = align_features(with_airports, spec.features, keep=keep)
     scored = predict(model, aligned, spec.features, "raw")
     gauge = bounded_score("raw")
     return scored.select(*keep, "raw", gauge.alias("score"), severity_band(gauge).alias("band"))

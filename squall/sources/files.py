@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from squall import config
 from squall.sources.tables import conform, schema_fields, table_path
-from squall.workspace import _hadoop_path
+from squall.workspace import hadoop_path
 
 # Rows per Arrow batch handed back to Spark from one file.
 CHUNK_ROWS = 50_000
@@ -57,7 +57,7 @@ def empty_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str,
     """
     from datetime import datetime, timezone
 
-    p, fs = _hadoop_path(spark, folder)
+    p, fs = hadoop_path(spark, folder)
     if not fs.exists(p):
         return []
     out = []

@@ -33,7 +33,7 @@ def workspace_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -41,13 +41,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
@@ -61,7 +61,7 @@ def files_signature(spark: SparkSession, paths: list[str]) -> str:
     """
     digest = hashlib.sha1()
     for path in paths:
-        p, fs = _hadoop_path(spark, path)
+        p, fs = hadoop_path(spark, path)
         if not fs.exists(p):
             digest.update(f"{path}:missing;".encode())
             continue

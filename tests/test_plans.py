@@ -31,3 +31,11 @@ def test_series_windows_are_partitioned_by_airport(spark, sf001):
     plan = _plan(weather.weather_lag_features(spark, sf001))
     assert "Window" in plan
     assert "hashpartitioning(airport_code" in plan
+
+
+def test_hourly_rollup_aggregates_before_the_shuffle(spark, sf001):
+    # A hub airport can hold a third of all flights; partial aggregation means
+    # each task ships one combined row per airport-hour, not every flight.
+    plan = _plan(flights.hourly_flight_outcomes(spark, sf001))
+    assert "partial_avg" in plan
+    assert plan.index("partial_avg") > plan.index("Exchange")
