@@ -114,6 +114,7 @@ FLIGHT_SCHEMA = (
 
 
 def test_departures_and_hourly_outcomes(spark):
+    # Made-up target airport for the made-up flights above.
     targets = spark.createDataFrame([("KDEN", "America/Denver")], "icao string, time_zone string")
     carrier = flights.carrier_flights(spark.createDataFrame(FLIGHTS, FLIGHT_SCHEMA), targets)
     assert carrier.count() == 8
@@ -131,6 +132,7 @@ def test_departures_and_hourly_outcomes(spark):
 
 
 def test_station_id_and_codes(spark):
+    # Made-up station ids and airport codes.
     df = spark.createDataFrame(
         [("724460", "3947", "KATL"), ("999999", "123456", "KKAB"), ("1", None, "ABC")],
         "u string, w string, i string",
@@ -194,6 +196,7 @@ def test_scores_and_bands(spark):
 
 
 def test_scenario_features_and_unknown_airport(spark):
+    # Made-up what-if inputs: one full scenario and one with missing values.
     df = spark.createDataFrame(
         [(1, "DEN", 1, 14, 2, 15.0, 5.0, 1000.0, 2.0, True, False, True),
          (2, None, 1, 14, 2, None, 5.0, 1000.0, None, None, None, None)],
