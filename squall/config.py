@@ -34,6 +34,13 @@ LAG_OFFSETS = (1, 3)
 ROLL_COLUMNS = ("wind_speed_ms", "precip_depth_mm", "is_snow", "is_thunder")
 ROLL_SIZES = (6, 12)
 
+# Optional interaction features: name -> (measure, flag) whose product it is.
+INTERACTIONS = {
+    "wind_x_snow": ("wind_speed_ms", "is_snow"),
+    "temp_x_rain": ("temp_c", "is_rain"),
+    "vis_x_fog": ("visibility_m", "is_fog"),
+}
+
 # Hourly flight outcome metrics condensed into the disruption index.
 OUTCOMES = ("avg_arr_delay", "percent_cancelled", "percent_diverted")
 LABEL = "Disruption_Index"

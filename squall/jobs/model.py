@@ -41,18 +41,20 @@ def trained_model(
     data_dir: str,
     order: str = "position",
     params: model.TreeParams | None = None,
+    interactions: bool = False,
 ) -> ModelRun:
     """The model of the disruption index for the given split order, trained if needed.
 
     Saved: the trees, the spec (features in order, airport categories, train
     label range, fingerprint), the split rows, the test predictions and metrics.
     The spec is written last, so a stopped run never leaves a usable half-model.
+    ``interactions`` adds the three weather interaction features to the inputs.
     """
     params = params or model.TreeParams()
     ws = Workspace(spark, data_dir)
-    folder = f"model_{order}"
+    folder = f"model_{order}" + ("_interactions" if interactions else "")
     inputs = [table_path(data_dir, name) for name in TRAINING_INPUTS]
-    fp = f"{files_signature(spark, inputs)}|{order}|{asdict(params)}"
+    fp = f"{files_signature(spark, inputs)}|{order}|{asdict(params)}|{interactions}"
     text = ws.read_text(folder, "spec")
     if text is not None:
         spec = model.ModelSpec.from_json(text)
@@ -61,7 +63,9 @@ def trained_model(
             return ModelRun(trees, spec, folder, ws)
 
     table, cats = training_rows(spark, data_dir)
-    feats = features.feature_list(cats)
+    if interactions:
+        table = table.withColumns(features.interaction_columns())
+    feats = features.feature_list(cats, interactions)
 
     split_rows = ws.write(
         model.with_indicators(features.split(table, order), cats), folder, "split_rows"

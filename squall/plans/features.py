@@ -96,9 +96,16 @@ def one_hot_long(training: DataFrame, categories: Sequence[str]) -> DataFrame:
     return training.select(*KEYS, F.inline(pairs))
 
 
-def feature_list(categories: Sequence[str]) -> list[str]:
-    """Model inputs in order: 31 numeric features then one indicator per airport."""
-    return config.numeric_feature_names() + [
+def interaction_columns() -> dict:
+    """wind x snow, temperature x rain, visibility x fog; null when either factor is."""
+    return {n: F.col(a) * F.col(b) for n, (a, b) in config.INTERACTIONS.items()}
+
+
+def feature_list(categories: Sequence[str], interactions: bool = False) -> list[str]:
+    """Model inputs in order: 31 numeric features, the three interactions when
+    switched on, then one indicator per airport."""
+    extra = list(config.INTERACTIONS) if interactions else []
+    return config.numeric_feature_names() + extra + [
         indicator_name(AIRPORT_PREFIX, c) for c in sorted(categories)
     ]
 

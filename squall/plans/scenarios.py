@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from squall import config
 from squall.functions.scores import bounded_score, severity_band
 from squall.operators.encoding import align_features
+from squall.plans.features import interaction_columns
 from squall.plans.model import ModelSpec, predict, with_indicators
 
 SCENARIO_FEATURE_COLUMNS = (
@@ -74,7 +75,8 @@ def score(features: DataFrame, model, spec: ModelSpec, keep: Sequence[str]) -> D
     Airport indicators follow the model's categories: an unknown, lower-case
     or null code sets none. Model features the row lacks are 0.
     """
-    with_airports = with_indicators(features, spec.categories)
+    # Interactions are always formed; alignment drops them for a model trained without.
+    with_airports = with_indicators(features.withColumns(interaction_columns()), spec.categories)
     aligned = align_features(with_airports, spec.features, keep=keep)
     scored = predict(model, aligned, spec.features, "raw")
     gauge = bounded_score("raw")

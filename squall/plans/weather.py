@@ -217,12 +217,9 @@ def strip_k(df: DataFrame) -> DataFrame:
 
 def interaction_features(hourly: DataFrame) -> DataFrame:
     """wind x snow, temperature x rain and visibility x fog; null when either factor is."""
+    products = {n: F.col(a) * F.col(b) for n, (a, b) in config.INTERACTIONS.items()}
     return strip_k(hourly).select(
-        "airport_code",
-        "timestamp",
-        (F.col("wind_speed_ms") * F.col("is_snow")).alias("wind_x_snow"),
-        (F.col("temp_c") * F.col("is_rain")).alias("temp_x_rain"),
-        (F.col("visibility_m") * F.col("is_fog")).alias("vis_x_fog"),
+        "airport_code", "timestamp", *[c.alias(n) for n, c in products.items()]
     )
 
 

@@ -85,3 +85,15 @@ def test_residuals_by_airport_cover_the_test_rows(spark, small_run):
     metrics = regression_metrics(preds, "label", "Raw_Prediction", by=["airport_code"])
     total = sum(r.n_test for r in metrics.collect())
     assert total == preds.count()
+
+
+def test_interaction_switch_reaches_training_and_scoring(spark, sf001):
+    run = trained_model(
+        spark, sf001, params=model.TreeParams(trees=3, checkpoint_interval=-1), interactions=True
+    )
+    assert run.spec.features[31:34] == ["wind_x_snow", "temp_x_rain", "vis_x_fog"]
+    grid = scenarios.wind_grid(spark, run.spec.categories[:1])
+    rows = scenarios.score(
+        scenarios.scenario_features(grid), run.model, run.spec, ["airport_code", "wind_speed_ms"]
+    ).collect()
+    assert len(rows) == 8 and all(r.raw is not None for r in rows)
