@@ -32,7 +32,31 @@ class TreeParams:
     depth: int = config.GBT_DEPTH
     seed: int = config.GBT_SEED
     max_bins: int = 32
-    checkpoint_interval: int = 10
+    checkpoint_interval: int = 25
+
+
+# Training rows per input partition: each boosting level is one Spark job over
+# every partition, so many small partitions cost more in scheduling than they save.
+ROWS_PER_PARTITION = 100_000
+
+
+def training_partitions(n_rows: int, parallelism: int) -> int:
+    """Partitions for ``n_rows`` training rows: one per ROWS_PER_PARTITION, at least 1,
+    at most four per available core."""
+    wanted = -(-max(n_rows, 1) // ROWS_PER_PARTITION)
+    return max(1, min(wanted, 4 * max(parallelism, 1)))
+
+
+def sized_for_training(rows: DataFrame) -> DataFrame:
+    """``rows`` spread over as many partitions as their count calls for."""
+    spark = rows.sparkSession
+    parts = training_partitions(rows.count(), spark.sparkContext.defaultParallelism)
+    current = rows.rdd.getNumPartitions()
+    if parts < current:
+        return rows.coalesce(parts)
+    if parts > current:
+        return rows.repartition(parts)
+    return rows
 
 
 @dataclass
@@ -83,7 +107,8 @@ def train(
     The running predictions are checkpointed every ``checkpoint_interval`` trees
     (to the session's checkpoint folder), so a lost executor never replays the
     whole boosting lineage. Node-id caching is off: at depth 6 it costs more
-    than it saves.
+    than it saves. The input is first spread over a number of partitions set
+    by its row count, whatever the session's shuffle settings.
     """
     gbt = GBTRegressor(
         featuresCol=FEATURES_COL,
@@ -100,7 +125,7 @@ def train(
         checkpointInterval=params.checkpoint_interval,
         cacheNodeIds=False,
     )
-    return gbt.fit(assemble(train_rows, features))
+    return gbt.fit(assemble(sized_for_training(train_rows), features))
 
 
 def predict(model: GBTRegressionModel, df: DataFrame, features: Sequence[str], out: str) -> DataFrame:

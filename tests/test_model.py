@@ -39,3 +39,15 @@ def test_predictions_null_when_input_missing(spark):
     with_null = spark.createDataFrame([(None,), (3.0,)], "x double")
     got = [r.p for r in model.predict(trees, with_null, ["x"], "p").collect()]
     assert got[0] is None and got[1] is not None
+
+
+def test_training_partitions_follow_row_count():
+    assert model.training_partitions(0, 8) == 1
+    assert model.training_partitions(10_000, 8) == 1
+    assert model.training_partitions(250_000, 8) == 3
+    assert model.training_partitions(10**9, 8) == 32
+
+
+def test_training_input_is_resized(spark):
+    rows = spark.range(0, 1000).select(F.col("id").cast("double").alias("x")).repartition(50)
+    assert model.sized_for_training(rows).rdd.getNumPartitions() == 1
