@@ -22,6 +22,25 @@ from squall.sources.tables import Tables, table_path
 from squall.workspace import Workspace, files_signature
 
 
+# Models loaded in this process, keyed by (application, trees folder, fingerprint):
+# loading 500 trees takes seconds, and several jobs score with the same model.
+_LOADED: dict[tuple[str, str, str], GBTRegressionModel] = {}
+_LOADED_MAX = 4
+
+
+def _remember(spark: SparkSession, path: str, fingerprint: str, trees: GBTRegressionModel) -> None:
+    if len(_LOADED) >= _LOADED_MAX:
+        _LOADED.pop(next(iter(_LOADED)))
+    _LOADED[(spark.sparkContext.applicationId, path, fingerprint)] = trees
+
+
+def _load_trees(spark: SparkSession, path: str, fingerprint: str) -> GBTRegressionModel:
+    key = (spark.sparkContext.applicationId, path, fingerprint)
+    if key not in _LOADED:
+        _remember(spark, path, fingerprint, GBTRegressionModel.load(path))
+    return _LOADED[key]
+
+
 @dataclass
 class ModelRun:
     model: GBTRegressionModel
@@ -59,7 +78,7 @@ def trained_model(
     if text is not None:
         spec = model.ModelSpec.from_json(text)
         if spec.fingerprint == fp and ws.done(folder, "predictions"):
-            trees = GBTRegressionModel.load(ws.path(folder, "trees"))
+            trees = _load_trees(spark, ws.path(folder, "trees"), fp)
             return ModelRun(trees, spec, folder, ws)
 
     table, cats = training_rows(spark, data_dir)
@@ -74,6 +93,7 @@ def trained_model(
     lo, hi = model.label_range(train_rows, config.LABEL)
     trees = model.train(train_rows, feats, config.LABEL, params)
     trees.write().overwrite().save(ws.path(folder, "trees"))
+    _remember(spark, ws.path(folder, "trees"), fp, trees)
     spec = model.ModelSpec(feats, cats, lo, hi, fp, asdict(params))
 
     test = split_rows.where(~F.col("is_train"))
@@ -124,6 +144,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the model loaded from storage against those written at training."""
     run = trained_model(spark, data_dir)
+    # Loaded from storage on purpose, not taken from the in-process cache.
     reloaded = GBTRegressionModel.load(run.workspace.path(run.folder, "trees"))
     spec = model.ModelSpec.from_json(run.workspace.read_text(run.folder, "spec"))
     test = run.split_rows().where(~F.col("is_train"))
