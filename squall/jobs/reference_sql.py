@@ -919,8 +919,24 @@ from means group by 1, 2
 """
 
 
+_NUMERIC_FEATURES = _TRAINING_COLUMNS[2:-4]
+
+FEATURE_NAMES_SQL = _index_query(
+    "," + _FEATURES + """,
+cats as (select distinct airport_code from j),
+num as (select unnest([""" + ", ".join(f"'{c}'" for c in _NUMERIC_FEATURES) + """]) as feature,
+               unnest(range(1, """ + str(len(_NUMERIC_FEATURES) + 1) + """)) as position)
+select cast(position as integer) as position, feature, 'numeric' as kind from num
+union all
+select cast(""" + str(len(_NUMERIC_FEATURES)) + """ + row_number() over (order by airport_code) as integer),
+       'airport_' || airport_code, 'airport' from cats
+"""
+)
+
+
 def more_reference_sql() -> dict[str, str]:
     return {
+        "feature_names": FEATURE_NAMES_SQL,
         "weather_hour_coverage_by_month": WEATHER_HOUR_COVERAGE_BY_MONTH_SQL,
         "flight_record_quarantine": FLIGHT_RECORD_QUARANTINE_SQL,
         "duplicate_flight_audit": DUPLICATE_FLIGHT_AUDIT_SQL,
