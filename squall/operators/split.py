@@ -49,9 +49,3 @@ def positional_split(
     return numbered.withColumns(
         {row_number_col: rn, flag_col: rn <= cut}
     ).drop(b, "__rn", "__offset", "__total")
-
-
-def train_count(n: int, fraction: float = 0.8) -> int:
-    """Number of train rows among n: floor(f * n)."""
-    ratio = Fraction(fraction).limit_denominator(10**6)
-    return (n * ratio.numerator) // ratio.denominator

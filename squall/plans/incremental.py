@@ -73,9 +73,6 @@ class VersionedState:
         return self.spark.read.parquet(path)
 
 
-LEDGER_SCHEMA = "file_name string, fetched_at timestamp, status string"
-
-
 def new_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Files not yet loaded, or re-fetched since they were (a later fetched_at)."""
     if ledger is None:

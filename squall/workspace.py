@@ -110,10 +110,14 @@ class Workspace:
 
         ``build`` returns the DataFrame to store; it is called only when no
         complete copy exists for the current signature of ``inputs`` (file
-        names, sizes and modification times), so repeated jobs over unchanged
-        inputs read the stored rows instead of recomputing them.
+        names, sizes and modification times) and library version, so repeated
+        jobs over unchanged inputs read the stored rows instead of recomputing them.
         """
-        key = files_signature(self.spark, list(inputs))[:16]
+        from squall import __version__
+
+        key = hashlib.sha1(
+            f"{__version__}|{files_signature(self.spark, list(inputs))}".encode()
+        ).hexdigest()[:16]
         parts = ("stage", name, key)
         if self.done(*parts):
             return self.read(*parts)
