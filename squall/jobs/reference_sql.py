@@ -934,8 +934,31 @@ select cast(""" + str(len(_NUMERIC_FEATURES)) + """ + row_number() over (order b
 )
 
 
+FILL_CARRY_AUDIT_SQL = _MEANS + """,
+g as (select airport_code, timestamp, """ + ", ".join(
+    f"last_value({m} ignore nulls) over (order by airport_code, timestamp "
+    f"rows between unbounded preceding and current row) as {m}"
+    for m in _MEASURES
+) + """ from means),
+p as (select airport_code, timestamp, """ + ", ".join(
+    f"last_value({m} ignore nulls) over (partition by airport_code order by timestamp "
+    f"rows between unbounded preceding and current row) as {m}"
+    for m in _MEASURES
+) + """ from means),
+c as (select g.airport_code, """ + ", ".join(
+    f"count(*) filter (where p.{m} is null and g.{m} is not null) as {m}" for m in _MEASURES
+) + """
+      from g join p on g.airport_code = p.airport_code and g.timestamp = p.timestamp
+      group by 1)
+""" + " union all ".join(
+    f"select airport_code, '{m}' as measure, {m} as carried_hours from c" for m in _MEASURES
+) + """
+"""
+
+
 def more_reference_sql() -> dict[str, str]:
     return {
+        "fill_carry_audit": FILL_CARRY_AUDIT_SQL,
         "feature_names": FEATURE_NAMES_SQL,
         "weather_hour_coverage_by_month": WEATHER_HOUR_COVERAGE_BY_MONTH_SQL,
         "flight_record_quarantine": FLIGHT_RECORD_QUARANTINE_SQL,

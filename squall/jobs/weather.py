@@ -132,3 +132,9 @@ def weather_hour_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFr
     """Share of each month's hours that have a weather row, per airport: thin reporting
     shows up here before it thins the training table."""
     return weather.monthly_coverage(staged_means(Tables(spark, data_dir)))
+
+
+def fill_carry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours of each airport and measure the cleaned hourly table fills with
+    values carried over from the previous airport in (airport, hour) order."""
+    return weather.fill_carry(staged_means(Tables(spark, data_dir)))

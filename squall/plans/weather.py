@@ -261,3 +261,22 @@ def monthly_coverage(means: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("observed_hours"))
         .withColumn("share", F.col("observed_hours") / hours_in_month)
     )
+
+
+def fill_carry(means: DataFrame) -> DataFrame:
+    """Per airport and measure: hours whose value the cross-airport fill took from an
+    earlier airport (null under the per-airport fill, filled under the global one)."""
+    keys = ["airport_code", "timestamp"]
+    per_key = fill(means, scope="key").select(
+        *keys, *[F.col(m).alias(f"{m}__key") for m in config.MEASURES]
+    )
+    both = fill(means, scope="global").join(per_key, keys)
+    aggs = [
+        F.count_if(F.col(f"{m}__key").isNull() & F.col(m).isNotNull()).alias(m)
+        for m in config.MEASURES
+    ]
+    per_airport = both.groupBy("airport_code").agg(*aggs)
+    rows = F.array(
+        *[F.struct(F.lit(m).alias("measure"), F.col(m).alias("carried_hours")) for m in config.MEASURES]
+    )
+    return per_airport.select("airport_code", F.inline(rows))

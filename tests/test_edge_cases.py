@@ -234,3 +234,28 @@ def test_feature_order():
     assert names[13:15] == ["wind_speed_ms_lag1", "wind_speed_ms_lag3"]
     assert names[23:25] == ["wind_speed_ms_roll6", "wind_speed_ms_roll12"]
     assert names[31:] == ["airport_ATL", "airport_DEN"]
+
+
+def test_fill_carry_counts_hours_taken_from_the_previous_airport(spark):
+    from datetime import datetime
+
+    # Made-up hourly means: airport KBBB starts with missing values.
+    base = {m: None for m in config.MEASURES}
+    rows = []
+    for code, hour, temp in (("KAAA", 0, 1.0), ("KAAA", 1, None), ("KBBB", 0, None), ("KBBB", 1, None),
+                             ("KBBB", 2, 5.0)):
+        r = dict(base, airport_code=code, timestamp=datetime(2022, 1, 1, hour), temp_c=temp)
+        rows.append(r)
+    schema = "airport_code string, timestamp timestamp_ntz, " + ", ".join(
+        f"{m} double" for m in config.MEASURES
+    )
+    means = spark.createDataFrame(
+        [tuple(r[c] for c in ["airport_code", "timestamp", *config.MEASURES]) for r in rows], schema
+    )
+    got = {
+        (r.airport_code, r.measure): r.carried_hours
+        for r in weather.fill_carry(means).collect()
+    }
+    assert got[("KBBB", "temp_c")] == 2
+    assert got[("KAAA", "temp_c")] == 0
+    assert got[("KBBB", "wind_speed_ms")] == 0

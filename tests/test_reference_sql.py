@@ -70,6 +70,7 @@ JOBS = {
     "timezone_aligned_join": training.timezone_aligned_join,
     "weather_hour_coverage_by_month": weather.weather_hour_coverage_by_month,
     "feature_names": training.feature_names,
+    "fill_carry_audit": weather.fill_carry_audit,
 }
 
 
