@@ -956,8 +956,18 @@ c as (select g.airport_code, """ + ", ".join(
 """
 
 
+STATION_CONTINUITY_AUDIT_SQL = _FIRST_AVAILABLE + """,
+fa as (select icao, year, station_id from ranked where rn = 1)
+select icao, year, station_id,
+       lag(station_id) over (partition by icao order by year) as previous_station_id,
+       coalesce(station_id <> lag(station_id) over (partition by icao order by year), false) as changed
+from fa
+"""
+
+
 def more_reference_sql() -> dict[str, str]:
     return {
+        "station_continuity_audit": STATION_CONTINUITY_AUDIT_SQL,
         "fill_carry_audit": FILL_CARRY_AUDIT_SQL,
         "feature_names": FEATURE_NAMES_SQL,
         "weather_hour_coverage_by_month": WEATHER_HOUR_COVERAGE_BY_MONTH_SQL,

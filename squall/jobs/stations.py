@@ -67,3 +67,8 @@ def airport_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     audit = weather.file_audit(t.weather_files, t.weather_reports)
     return stations.coverage(t.airport_targets, _catalog(t), _first(t), t.weather_files, audit)
+
+
+def station_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each target airport keeps the same station from one study year to the next."""
+    return stations.continuity(_first(Tables(spark, data_dir)))

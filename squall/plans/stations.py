@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall import config
@@ -145,3 +145,16 @@ def coverage(
     return out.select(
         "icao", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
     )
+
+
+def continuity(first: DataFrame) -> DataFrame:
+    """Per airport and year: the chosen station, the previous available year's station,
+    and whether it changed (a switch breaks the hourly series features run over)."""
+    w = Window.partitionBy("icao").orderBy("year")
+    previous = F.lag("station_id").over(w)
+    return first.select(
+        "icao", "year", "station_id", previous.alias("previous_station_id")
+    ).withColumn(
+        "changed",
+        F.coalesce(F.col("station_id") != F.col("previous_station_id"), F.lit(False)),
+    )

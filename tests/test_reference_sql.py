@@ -71,6 +71,7 @@ JOBS = {
     "weather_hour_coverage_by_month": weather.weather_hour_coverage_by_month,
     "feature_names": training.feature_names,
     "fill_carry_audit": weather.fill_carry_audit,
+    "station_continuity_audit": stations.station_continuity_audit,
 }
 
 
