@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from squall.llm.common import SPACES, slices
 
 #: Words in an anchor.
 ANCHOR = 8
-#: Bytes kept of a window's hash; windows are compared only under the same 64-bit anchor.
+#: Bytes kept of a window's hash, the lowest bit as a mark; windows are compared only under the same 64-bit anchor.
 KEPT = 6
 
 _RANDOM = np.random.default_rng(20240501)
@@ -90,7 +91,11 @@ def last_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def seeds(rows: DataFrame, length: int) -> DataFrame:
-    """Per anchor: the document, its first window and the packed hashes of the windows that name it."""
+    """Per anchor: the document, its first window and the packed hashes of the windows that name it.
+
+    Windows that recur within a slice of texts are found before anything is dealt, so a
+    passage in a third of all documents reaches its anchor's task once a slice.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -105,24 +110,45 @@ def seeds(rows: DataFrame, length: int) -> DataFrame:
             valid = np.flatnonzero(row[: len(whole)] == row[length - 1 :])
             if not len(valid):
                 continue
+            order = np.argsort(whole[valid], kind="stable")
+            opens = np.flatnonzero(np.diff(whole[valid][order], prepend=whole[valid][order[:1]] + np.uint64(1)))
+            counts_of = np.diff(opens, append=len(order))
+            again = np.zeros(len(valid), bool)
+            again[order] = np.repeat(counts_of > 1, counts_of)
+            if again.any():
+                told = valid[again]
+                cuts = np.flatnonzero((np.diff(told, prepend=-2) != 1) | np.diff(row[told], prepend=-1))
+                of, last = row[told[cuts]], np.append(cuts[1:], len(told)) - 1
+                yield seed_rows(batch, of, None, told[cuts] - first[of], told[last] + 1 - first[of], None)
+            # Of windows found in this slice more than once, one goes on, marked as told already.
+            once = np.sort(order[opens])
+            valid, again = valid[once], again[once]
             chosen = chosen[valid]
             cuts = np.flatnonzero(np.diff(chosen, prepend=-1) | (np.diff(valid, prepend=-2) != 1))
             of = row[valid[cuts]]
-            packed = np.ascontiguousarray(whole[valid].view(np.uint8).reshape(-1, 8)[:, :KEPT])
+            marked = whole[valid] & ~np.uint64(1) | again
+            packed = np.ascontiguousarray(marked.view(np.uint8).reshape(-1, 8)[:, :KEPT])
             offsets = np.append(cuts, len(valid)).astype(np.int32) * KEPT
-            yield pa.record_batch(
-                [
-                    pa.array(anchors[chosen[cuts]].view(np.int64)),
-                    batch.column("key").take(pa.array(of)),
-                    batch.column("check").take(pa.array(of)),
-                    pa.array(valid[cuts] - first[of]),
-                    pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]),
-                ],
-                ["anchor", "key", "check", "start", "windows"],
-            )
+            windows = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+            yield seed_rows(batch, of, anchors[chosen[cuts]].view(np.int64), valid[cuts] - first[of], None, windows)
 
     return rows.select("key", "check", "text").mapInArrow(
-        run, "anchor long, key long, check int, start long, windows binary"
+        run, "anchor long, key long, check int, start long, stop long, windows binary"
+    )
+
+
+def seed_rows(
+    batch: pa.RecordBatch, of: np.ndarray, anchor: np.ndarray | None, start: np.ndarray, stop: np.ndarray | None, windows: pa.Array | None
+) -> pa.RecordBatch:
+    """Seeds, or without ``anchor`` runs known to be repeated, which are dealt by document."""
+    key, check = (batch.column(c).take(pa.array(of)) for c in ("key", "check"))
+    return pa.record_batch(
+        [
+            key if anchor is None else pa.array(anchor), key, check, pa.array(start),
+            pa.array(start * 0 if stop is None else stop),
+            pa.nulls(len(of), pa.binary()) if windows is None else windows,
+        ],
+        ["anchor", "key", "check", "start", "stop", "windows"],
     )
 
 
@@ -135,6 +161,10 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ("anchor", "key", "check", "start", "hash", "told")
     carried = [np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int64, np.uint64, bool)]
     for batch in batches:
+        known = batch.filter(pc.is_null(batch.column("windows")))
+        if known.num_rows:
+            yield known.select(["key", "check", "start", "stop"])
+        batch = batch.filter(pc.is_valid(batch.column("windows")))
         if not batch.num_rows:
             continue
         anchor, key, check, start = (batch.column(i).to_numpy() for i in range(4))
@@ -142,14 +172,15 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared[1:] |= anchor[1:] == anchor[:-1]
         shared[0] |= bool(len(carried[0])) and carried[0][0] == anchor[0]
         rows = np.flatnonzero(shared)
-        packed = batch.column(4).take(pa.array(rows))
+        packed = batch.column("windows").take(pa.array(rows))
         sizes = np.array([len(x) for x in packed.to_pylist()]) // KEPT
         flat = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, KEPT)
         hashes = np.zeros((len(flat), 8), np.uint8)
         hashes[:, :KEPT] = flat
+        marked = hashes.view(np.uint64).ravel()
         each = np.repeat(rows, sizes)
         place = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        new = (anchor[each], key[each], check[each], place, hashes.view(np.uint64).ravel(), np.zeros(len(each), bool))
+        new = (anchor[each], key[each], check[each], place, marked & ~np.uint64(1), (marked & np.uint64(1)).astype(bool))
         table = dict(zip(names, (np.concatenate(pair) for pair in zip(carried, new))))
         order = np.lexsort((table["hash"], table["anchor"]))
         a, h = table["anchor"][order], table["hash"][order]
