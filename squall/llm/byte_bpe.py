@@ -264,6 +264,38 @@ def encode_texts(texts: list[str], splitter: Splitter, merger: Merger) -> list[b
     return [b"".join(packed[a:b]) for a, b in zip(of_text, of_text[1:])]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    splitter, merger = Splitter(), Merger(ranks)
+    lengths = np.zeros(max(ranks.values()) + 1, np.uint32)
+    for token, rank in ranks.items():
+        lengths[rank] = len(token)
+    for batch in slices(batches, "text"):
+        ids = encode_texts([t or "" for t in batch.column("text").to_pylist()], splitter, merger)
+        ends = [np.cumsum(lengths[np.frombuffer(x, "<u4")], dtype="<u4").tobytes() for x in ids]
+        yield pa.record_batch([batch.column("key"), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())], ["key", "token_ids", "token_ends"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    vocabulary = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        vocabulary[rank] = token
+    stored = np.frombuffer(b"".join(vocabulary), np.uint8)
+    begins = np.cumsum([0, *map(len, vocabulary[:-1])])
+    for batch in slices(batches, "token_ids"):
+        decoded = []
+        for ids, ends in zip(batch.column("token_ids").to_pylist(), batch.column("token_ends").to_pylist()):
+            of, to = np.frombuffer(ids or b"", "<u4"), np.frombuffer(ends or b"", "<u4").astype(np.int64)
+            sizes = np.diff(to, prepend=0)
+            shift = np.repeat(begins[of] - (to - sizes), sizes)
+            decoded.append(stored[shift + np.arange(len(shift))].tobytes())
+        yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
+
+
+def _mapped(rows: DataFrame, key: str, work, more: str = "") -> DataFrame:
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(work, f"key {kind}, token_ids binary, token_ends binary{more}").withColumnRenamed("key", key)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``token_ids`` and ``token_ends`` of every row; other columns are left out.
 
@@ -271,20 +303,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     its byte offset in the UTF-8 text. Null and empty texts have no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, merger = Splitter(), Merger(shared.value)
-        lengths = np.zeros(max(merger.ranks.values()) + 1, np.uint32)
-        for token, rank in merger.ranks.items():
-            lengths[rank] = len(token)
-        for batch in slices(batches, "text"):
-            ids = encode_texts([t or "" for t in batch.column("text").to_pylist()], splitter, merger)
-            ends = [np.cumsum(lengths[np.frombuffer(x, "<u4")], dtype="<u4").tobytes() for x in ids]
-            yield pa.record_batch([batch.column("key"), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())], ["key", "token_ids", "token_ends"])
-
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, token_ids binary, token_ends binary").withColumnRenamed("key", key)
+    return _mapped(rows, key, lambda batches: _encoded(batches, shared.value))
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:
@@ -294,22 +314,12 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> D
     together in one gather. Rows without tokens decode to no bytes.
     """
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
+    rows = tokens.select(F.col(key).alias("key"), "token_ids", "token_ends")
+    return _mapped(rows, key, lambda batches: _decoded(batches, shared.value), ", decoded binary")
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = [b""] * (max(shared.value.values()) + 1)
-        for token, rank in shared.value.items():
-            vocabulary[rank] = token
-        stored = np.frombuffer(b"".join(vocabulary), np.uint8)
-        begins = np.cumsum([0, *map(len, vocabulary[:-1])])
-        for batch in slices(batches, "token_ids", 1 << 20):
-            decoded = []
-            for ids, ends in zip(batch.column("token_ids").to_pylist(), batch.column("token_ends").to_pylist()):
-                of, to = np.frombuffer(ids or b"", "<u4"), np.frombuffer(ends or b"", "<u4").astype(np.int64)
-                sizes = np.diff(to, prepend=0)
-                shift = np.repeat(begins[of] - (to - sizes), sizes)
-                decoded.append(stored[shift + np.arange(len(shift))].tobytes())
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
-
-    rows = tokens.select(key, "token_ids", "token_ends")
-    kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{key}` {kind}, token_ids binary, token_ends binary, decoded binary")
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """What ``decode(encode(docs))`` returns, with both steps in one Python worker instead of two a task."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return _mapped(rows, key, lambda batches: _decoded(_encoded(batches, shared.value), shared.value), ", decoded binary")

@@ -61,8 +61,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its token ids and of what they decode to."""
-    ranks = _ranks()
-    tokens = byte_bpe.decode(byte_bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    tokens = byte_bpe.round_trip(table(spark, data_dir, "documents"), _ranks())
     return tokens.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
