@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
-_ISO_FRACTION = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+_ISO_FRACTION = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d+)?)$"
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 _US_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 
@@ -39,7 +39,10 @@ def parse_report_time(c: Column | str) -> Column:
 
 
 def parse_iso_time(c: Column | str) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` with optional fractional seconds; null if it does not parse."""
+    """``yyyy-MM-ddTHH:mm:ss`` with optional fractional seconds; null if it does not parse.
+
+    Digits beyond the microsecond are dropped.
+    """
     text = _c(c)
     day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     h, m = _int(text, 12, 2), _int(text, 15, 2)

@@ -30,10 +30,13 @@ def packed_text(c: Column | str, i: int) -> Column:
     return F.get(F.split(_c(c), ","), i)
 
 
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def finite_number(text: Column) -> Column:
-    """Text as a double; null unless it is a finite number (NaN and infinities too)."""
+    """Text as a double; null unless it is a finite number in plain decimal notation."""
     x = text.try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
+    return F.when(text.rlike(_DECIMAL) & (F.abs(x) < float("inf")), x)
 
 
 def packed_field(c: Column | str, i: int) -> Column:

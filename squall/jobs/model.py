@@ -69,11 +69,13 @@ def trained_model(
     The spec is written last, so a stopped run never leaves a usable half-model.
     ``interactions`` adds the three weather interaction features to the inputs.
     """
+    from squall import __version__
+
     params = params or model.TreeParams()
     ws = Workspace(spark, data_dir)
     folder = f"model_{order}" + ("_interactions" if interactions else "")
     inputs = [table_path(data_dir, name) for name in TRAINING_INPUTS]
-    fp = f"{files_signature(spark, inputs)}|{order}|{asdict(params)}|{interactions}"
+    fp = f"{__version__}|{files_signature(spark, inputs)}|{order}|{asdict(params)}|{interactions}"
     text = ws.read_text(folder, "spec")
     if text is not None:
         spec = model.ModelSpec.from_json(text)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import config
+from squall.functions.codes import icao_to_iata
 from squall.functions.scores import minmax_score
 from squall.functions.times import floor_hour
 from squall.jobs.flights import staged_outcomes
@@ -108,6 +109,28 @@ def hourly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.completeness(p.tables.airport_targets, p.hourly, p.outcomes, p.joined, training)
 
 
+def hourly_join_loss_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and month, hours that the join of weather and flights keeps and loses."""
+    p = prepare(spark, data_dir)
+    sides = {
+        "weather_hours": p.hourly.withColumn("airport_code", icao_to_iata("airport_code")),
+        "flight_hours": p.outcomes,
+        "matched_hours": p.joined,
+    }
+    hours = None
+    for side, rows in sides.items():
+        month = F.trunc(F.to_date("timestamp"), "month").alias("month")
+        own = rows.select("airport_code", month, *(F.lit(int(side == c)).cast("long").alias(c) for c in sides))
+        hours = own if hours is None else hours.unionByName(own)
+    counts = hours.groupBy("airport_code", "month").agg(*(F.sum(c).alias(c) for c in sides))
+    return counts.withColumns(
+        {
+            "flights_without_weather": F.col("flight_hours") - F.col("matched_hours"),
+            "weather_without_flights": F.col("weather_hours") - F.col("matched_hours"),
+        }
+    )
+
+
 def _split(spark: SparkSession, data_dir: str, order: str) -> DataFrame:
     table, _ = training_rows(spark, data_dir)
     return features.split(table, order)

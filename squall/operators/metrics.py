@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _r2(sse: Column, sst: Column) -> Column:
-    # R2 = 1 - SSE/SST; with SST = 0 it is 1 for a perfect fit, else 0.
+def _r2(sse: Column, sst: Column, constant: Column) -> Column:
+    # R2 = 1 - SSE/SST; with equal labels, whose SST may round to above 0, it is 1 for a perfect fit, else 0.
     return (
-        F.when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        F.when(constant, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - sse / sst)
     )
 
@@ -41,10 +41,11 @@ def regression_metrics(
         F.count(F.lit(1)).alias("n_test"),
         F.sum(err * err).alias("__sse"),
         F.sum(dev * dev).alias("__sst"),
+        (F.min("__y") == F.max("__y")).alias("__constant"),
     )
     return agg.select(
         *by,
         F.col("n_test"),
         F.sqrt(F.col("__sse") / F.col("n_test")).alias("rmse"),
-        _r2(F.col("__sse"), F.col("__sst")).alias("r2"),
+        _r2(F.col("__sse"), F.col("__sst"), F.col("__constant")).alias("r2"),
     )

@@ -43,11 +43,6 @@ def collapse_sums(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs)
 
 
-def add_sums(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge two partial-sum tables by key."""
-    return collapse_sums(a.unionByName(b), keys)
-
-
 class VersionedState:
     """Numbered versions of named tables; a version counts once its ledger is written."""
 
@@ -98,22 +93,26 @@ def update_ledger(ledger: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, folder: str, files: DataFrame, reports: DataFrame) -> DataFrame:
-    """Load files not loaded before into the running sums; return the sums table."""
+    """Load new and re-fetched files into the sums kept for each file; return the sums by hour.
+
+    The sums of a file fetched again replace its earlier ones.
+    """
     state = VersionedState(spark, folder)
     version = state.current()
     ledger = state.read(version, "ledger") if version is not None else None
     batch_files = new_files(files, ledger).cache()
     try:
         if batch_files.limit(1).count() == 0 and version is not None:
-            return state.read(version, "sums")
+            return collapse_sums(state.read(version, "sums"), KEYS)
         names = batch_files.select("file_name")
         lines = weather.accepted_lines(batch_files, reports.join(names, "file_name", "left_semi"))
-        added = partial_sums(lines, KEYS)
-        sums = added if version is None else add_sums(state.read(version, "sums"), added, KEYS)
+        sums = partial_sums(lines, ["file_name", *KEYS])
+        if version is not None:
+            sums = state.read(version, "sums").join(names, "file_name", "left_anti").unionByName(sums)
         nxt = 0 if version is None else version + 1
         stored = state.write(nxt, "sums", sums)
         state.write(nxt, "ledger", update_ledger(ledger, ledger_rows(batch_files)))
-        return stored
+        return collapse_sums(stored, KEYS)
     finally:
         batch_files.unpersist()
 

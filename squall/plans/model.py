@@ -40,17 +40,14 @@ class TreeParams:
 ROWS_PER_PARTITION = 100_000
 
 
-def training_partitions(n_rows: int, parallelism: int) -> int:
-    """Partitions for ``n_rows`` training rows: one per ROWS_PER_PARTITION, at least 1,
-    at most four per available core."""
-    wanted = -(-max(n_rows, 1) // ROWS_PER_PARTITION)
-    return max(1, min(wanted, 4 * max(parallelism, 1)))
+def training_partitions(n_rows: int) -> int:
+    """Partitions for ``n_rows`` training rows: one per ROWS_PER_PARTITION, at least 1."""
+    return -(-max(n_rows, 1) // ROWS_PER_PARTITION)
 
 
 def sized_for_training(rows: DataFrame) -> DataFrame:
     """``rows`` spread over as many partitions as their count calls for."""
-    spark = rows.sparkSession
-    parts = training_partitions(rows.count(), spark.sparkContext.defaultParallelism)
+    parts = training_partitions(rows.count())
     current = rows.rdd.getNumPartitions()
     if parts < current:
         return rows.coalesce(parts)

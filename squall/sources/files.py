@@ -91,7 +91,7 @@ def _weather_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 frame = _read_text_csv(bytes(content))
                 header, error = [str(c) for c in frame.columns], None
             except Exception as exc:  # unreadable file: reported, not fatal
-                frame, header, error = None, None, f"{type(exc).__name__}: {exc}"[:500]
+                frame, header, error = None, None, f"{type(exc).__name__}: {exc}"
             n = 0 if frame is None else len(frame)
             yield pd.DataFrame(
                 [[name, header, n, mtime, None, error] + [None] * len(WEATHER_CELLS)],
@@ -162,13 +162,13 @@ def _flight_rows(columns: Sequence[str]):
                         members = [m for m in archive.namelist() if m.lower().endswith(".csv")]
                         if not members:
                             raise ValueError("archive holds no CSV file")
-                        frame = _read_text_csv(archive.read(members[0]), wanted)
+                        frame = pd.concat([_read_text_csv(archive.read(m), wanted) for m in members], ignore_index=True)
                     missing = [c for c in config.FLIGHT_COLUMNS if c in wanted and c not in frame.columns]
                     if missing:
                         raise ValueError("missing columns: " + ",".join(missing))
                 except Exception as exc:  # unreadable archive: reported, not fatal
                     yield pd.DataFrame(
-                        [[name, f"{type(exc).__name__}: {exc}"[:500]] + [None] * len(FLIGHT_CELLS)],
+                        [[name, f"{type(exc).__name__}: {exc}"] + [None] * len(FLIGHT_CELLS)],
                         columns=out_cols,
                     )
                     continue
@@ -190,7 +190,7 @@ def parse_flight_archives(
     glob: str = "T_ONTIME_REPORTING_*.zip",
     columns: Sequence[str] = config.FLIGHT_COLUMNS,
 ) -> DataFrame:
-    """Rows of the single CSV inside each archive, only ``columns`` read; an archive that
+    """Rows of all CSVs inside each archive, only ``columns`` read; an archive that
     cannot be opened or lacks a needed column gives one row with ``error`` set."""
     parsed = _binary_files(spark, folder, glob).select("path", "content").mapInPandas(
         _flight_rows(columns), PARSED_FLIGHT_SCHEMA
@@ -233,13 +233,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV table, replacing any earlier one.
 
     Values are written exactly: the writer's default trimming of leading and
-    trailing spaces is turned off, and empty text stays distinct from null.
+    trailing spaces is turned off, times keep their microseconds, and empty text stays distinct from null.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )
 

@@ -16,11 +16,11 @@ SCHEMAS: dict[str, str] = {
         "USAF string, WBAN string, STATION_NAME string, CTRY string, STATE string, "
         "ICAO string, LAT double, LON double, ELEV_M double, BEGIN string, END string"
     ),
-    "airport_targets": "icao string, time_zone string, added_at timestamp",
-    "archive_listing": "path string, size_bytes bigint, last_modified timestamp",
+    "airport_targets": "icao string, time_zone string, added_at timestamp_ntz",
+    "archive_listing": "path string, size_bytes bigint, last_modified timestamp_ntz",
     "weather_files": (
         "file_name string, station_id string, year int, header array<string>, "
-        "n_lines int, fetched_at timestamp"
+        "n_lines int, fetched_at timestamp_ntz"
     ),
     "weather_reports": (
         "file_name string, STATION string, DATE string, SOURCE string, REPORT_TYPE string, "

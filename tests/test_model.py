@@ -42,10 +42,10 @@ def test_predictions_null_when_input_missing(spark):
 
 
 def test_training_partitions_follow_row_count():
-    assert model.training_partitions(0, 8) == 1
-    assert model.training_partitions(10_000, 8) == 1
-    assert model.training_partitions(250_000, 8) == 3
-    assert model.training_partitions(10**9, 8) == 32
+    assert model.training_partitions(0) == 1
+    assert model.training_partitions(10_000) == 1
+    assert model.training_partitions(250_000) == 3
+    assert model.training_partitions(10**9) == 10_000
 
 
 def test_training_input_is_resized(spark):
