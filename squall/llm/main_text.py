@@ -137,8 +137,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 def weight(words: str, kind: str, weights: dict[str, float]) -> float:
     if not words:
         return weights.get(f"<{kind}>", -0.5)
-    each = -2.0 if kind.startswith("aside") else weights.get(kind, 1.0)
-    return each * (words.count(" ") + 1)
+    if kind.startswith("aside"):
+        return -0.5  # however long, it must not cut off what follows it
+    return weights.get(kind, 1.0) * (words.count(" ") + 1)
 
 
 def extract(pages: DataFrame, weights: dict[str, float], key: str = "page_id", text: str = "html", also: tuple[str, ...] = ()) -> DataFrame:
