@@ -1,23 +1,25 @@
 """Model jobs: train, evaluate, explain, reload and score. Each takes (spark, data_dir).
 
-Training is the expensive step, so a trained model is stored with its
-feature specification and a signature of its input files (names, sizes,
-modification times); a later job over unchanged inputs loads it instead of
-rebuilding the training table and training again.
+Training is the expensive step, so every trained model is stored in a folder
+of its own, named by its settings, the library version and a signature of its
+input files (names, sizes, modification times). A later job over unchanged
+inputs loads it instead of training again, and a stopped training leaves
+earlier models as they were.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall import config
+from squall import __version__, config
 from squall.jobs.training import TRAINING_INPUTS, training_rows
 from squall.operators.metrics import regression_metrics
-from squall.plans import features, model, scenarios
+from squall.plans import features, model, reports, scenarios
 from squall.sources.tables import Tables, table_path
 from squall.workspace import Workspace, files_signature
 
@@ -55,6 +57,20 @@ class ModelRun:
         return self.workspace.read(self.folder, "split_rows")
 
 
+def model_version(
+    spark: SparkSession,
+    data_dir: str,
+    order: str = "position",
+    params: model.TreeParams | None = None,
+    interactions: bool = False,
+) -> tuple[str, str]:
+    """Folder and fingerprint of the model for these inputs and settings, trained or not."""
+    inputs = [table_path(data_dir, name) for name in TRAINING_INPUTS]
+    settings = f"{order}|{asdict(params or model.TreeParams())}|{interactions}"
+    fingerprint = f"{__version__}|{files_signature(spark, inputs)}|{settings}"
+    return f"model_{order}/{hashlib.sha1(fingerprint.encode()).hexdigest()[:16]}", fingerprint
+
+
 def trained_model(
     spark: SparkSession,
     data_dir: str,
@@ -69,19 +85,13 @@ def trained_model(
     The spec is written last, so a stopped run never leaves a usable half-model.
     ``interactions`` adds the three weather interaction features to the inputs.
     """
-    from squall import __version__
-
     params = params or model.TreeParams()
     ws = Workspace(spark, data_dir)
-    folder = f"model_{order}" + ("_interactions" if interactions else "")
-    inputs = [table_path(data_dir, name) for name in TRAINING_INPUTS]
-    fp = f"{__version__}|{files_signature(spark, inputs)}|{order}|{asdict(params)}|{interactions}"
+    folder, fp = model_version(spark, data_dir, order, params, interactions)
     text = ws.read_text(folder, "spec")
     if text is not None:
-        spec = model.ModelSpec.from_json(text)
-        if spec.fingerprint == fp and ws.done(folder, "predictions"):
-            trees = _load_trees(spark, ws.path(folder, "trees"), fp)
-            return ModelRun(trees, spec, folder, ws)
+        trees = _load_trees(spark, ws.path(folder, "trees"), fp)
+        return ModelRun(trees, model.ModelSpec.from_json(text), folder, ws)
 
     table, cats = training_rows(spark, data_dir)
     if interactions:
@@ -124,6 +134,11 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.workspace.read(run.folder, "metrics")
 
 
+def predicted_scores_by_airport_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted score per airport and hour of day, over the trained model's held-out rows."""
+    return reports.mean_by_airport_and_hour(trained_model(spark, data_dir).predictions())
+
+
 def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the model trained on the time-ordered split, per airport and overall."""
     run = trained_model(spark, data_dir, order="time")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from squall.plans import reports
-from squall.sources.files import write_csv
+from squall.sources.files import read_written_csv, write_csv
 from squall.sources.tables import Tables
 from squall.workspace import Workspace
 
@@ -41,4 +41,4 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = ws.path("exports", "predictions_csv")
     rows = reports.export_rows(_history(spark, data_dir))
     write_csv(rows, target)
-    return spark.read.option("header", True).schema(reports.EXPORT_SCHEMA).csv(target)
+    return read_written_csv(spark, target, reports.EXPORT_SCHEMA)

@@ -84,11 +84,15 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines earlier than a line before them in the same file.
 
-    A line's position is its place in the stored table, taken right at the
+    A line's position is its ``line_no`` where the table has one, as landed files do.
+    Without it, it is the line's place in the stored table, taken right at the
     scan: ids grow with the file offset within each input split.
     """
     t = Tables(spark, data_dir)
-    ordered = t.weather_reports.withColumn("position", F.monotonically_increasing_id())
+    stored = spark.read.parquet(table_path(data_dir, "weather_reports"))
+    numbered = "line_no" in stored.columns
+    position = F.col("line_no").cast("long") if numbered else F.monotonically_increasing_id()
+    ordered = stored.select("file_name", "DATE", position.alias("position"))
     ok = weather.accepted_files(t.weather_files).select("file_name")
     lines = ordered.join(ok, "file_name", "left_semi").withColumn(
         "airport_code", F.substring_index("file_name", "_", 1)

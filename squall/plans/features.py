@@ -36,21 +36,23 @@ def calendar(hourly: DataFrame) -> DataFrame:
 
 
 def lags(hourly: DataFrame) -> DataFrame:
-    return lag_features(
-        strip_k(hourly), "airport_code", "timestamp", config.LAG_COLUMNS, config.LAG_OFFSETS
+    return strip_k(
+        lag_features(hourly, "airport_code", "timestamp", config.LAG_COLUMNS, config.LAG_OFFSETS)
     )
 
 
 def rolling(hourly: DataFrame) -> DataFrame:
-    return rolling_means(
-        strip_k(hourly), "airport_code", "timestamp", config.ROLL_COLUMNS, config.ROLL_SIZES
+    return strip_k(
+        rolling_means(hourly, "airport_code", "timestamp", config.ROLL_COLUMNS, config.ROLL_SIZES)
     )
 
 
 def time_windows(hourly: DataFrame) -> DataFrame:
     """Lags and trailing means in clock hours, for wind speed and precipitation."""
-    return time_window_features(
-        strip_k(hourly), "airport_code", "timestamp", ("wind_speed_ms", "precip_depth_mm")
+    return strip_k(
+        time_window_features(
+            hourly, "airport_code", "timestamp", ("wind_speed_ms", "precip_depth_mm")
+        )
     )
 
 
@@ -59,11 +61,13 @@ def weather_features(hourly: DataFrame) -> DataFrame:
 
     Computed over every weather row before any join, so hours without flights
     still feed the lags and means. Lags and means share one window
-    partitioning, hence one exchange and one sort.
+    partitioning, hence one exchange and one sort. They run by the original
+    code, so that 'KABC' and 'ABC' never share a series.
     """
-    df = strip_k(hourly).withColumns(calendar_columns("timestamp"))
+    df = hourly.withColumns(calendar_columns("timestamp"))
     df = lag_features(df, "airport_code", "timestamp", config.LAG_COLUMNS, config.LAG_OFFSETS)
-    return rolling_means(df, "airport_code", "timestamp", config.ROLL_COLUMNS, config.ROLL_SIZES)
+    df = rolling_means(df, "airport_code", "timestamp", config.ROLL_COLUMNS, config.ROLL_SIZES)
+    return strip_k(df)
 
 
 def join_outcomes(features: DataFrame, index: DataFrame) -> DataFrame:

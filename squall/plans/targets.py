@@ -7,34 +7,17 @@ from pyspark.sql import functions as F
 
 from squall.functions.codes import icao_to_iata
 
-# Above this many targets the allow-list is joined instead of inlined.
-MAX_INLINE_TARGETS = 10000
-
 
 def airport_code_map(targets: DataFrame) -> DataFrame:
     """icao, iata (one leading 'K' removed) and time_zone of every target airport."""
     return targets.select("icao", icao_to_iata("icao").alias("iata"), "time_zone")
 
 
-def _codes(targets: DataFrame, column: Column) -> list[str] | None:
-    """Distinct codes when the list is small enough to inline, else None."""
-    rows = targets.select(column.alias("c")).where(F.col("c").isNotNull()).distinct().limit(
-        MAX_INLINE_TARGETS + 1
-    ).collect()
-    if len(rows) > MAX_INLINE_TARGETS:
-        return None
-    return sorted(r["c"] for r in rows)
-
-
 def keep_targets(df: DataFrame, column: str, targets: DataFrame, code: Column) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a target code exactly.
 
-    A small allow-list becomes an IN filter that reaches the Parquet scan;
-    a large one is a left-semi join.
+    A semi-join at every size of the list; Spark itself broadcasts the codes while they are few.
     """
-    codes = _codes(targets, code)
-    if codes is not None:
-        return df.where(F.col(column).isin(codes))
     allowed = targets.select(code.alias("__code")).distinct()
     return df.join(allowed, F.col(column) == F.col("__code"), "left_semi")
 

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import config
+from squall.functions.weather import finite_number
 from squall.sources.tables import conform, schema_fields, table_path
-from squall.workspace import hadoop_path
+from squall.workspace import Workspace, hadoop_path, path_exists
 
 # Rows per Arrow batch handed back to Spark from one file.
 CHUNK_ROWS = 50_000
@@ -40,13 +41,13 @@ def _name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def _binary_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .load(folder)
-        .select("path", "modificationTime", "content")
-    )
+def _binary_files(
+    spark: SparkSession, folder: str, glob: str, only: list[str] | None = None
+) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    if only is None:
+        return reader.load(folder)
+    return reader.load(only) if only else reader.load(folder).where(F.lit(False))
 
 
 def empty_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, object]]:
@@ -77,7 +78,7 @@ def _read_text_csv(content: bytes, usecols: Sequence[str] | None = None) -> pd.D
         io.BytesIO(content),
         dtype=str,
         keep_default_na=False,
-        na_values=[""],
+        na_values=["", "nan", "NaN"],
         usecols=(lambda c: c in wanted) if wanted is not None else None,
     )
 
@@ -113,10 +114,16 @@ def _weather_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield out[columns]
 
 
-def parse_weather_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def parse_weather_files(
+    spark: SparkSession, folder: str, glob: str = "*.csv", only: list[str] | None = None
+) -> DataFrame:
     """One 'file' row per weather CSV (line_no null; header null when unreadable) and one
-    row per data line with its cells matched by column name (absent columns are null)."""
-    parsed = _binary_files(spark, folder, glob).mapInPandas(_weather_rows, PARSED_WEATHER_SCHEMA)
+    row per data line with its cells matched by column name (absent columns are null).
+    ``only`` names the files to read; without it, all of the folder are."""
+    files = _binary_files(spark, folder, glob, only)
+    parsed = files.select("path", "modificationTime", "content").mapInPandas(
+        _weather_rows, PARSED_WEATHER_SCHEMA
+    )
     empty = empty_files(spark, folder, glob)
     if not empty:
         return parsed
@@ -143,7 +150,7 @@ def weather_reports_table(parsed: DataFrame) -> DataFrame:
     return conform(parsed.where(F.col("line_no").isNotNull()), "weather_reports")
 
 
-PARSED_FLIGHT_SCHEMA = "file_name string, error string, " + ", ".join(
+PARSED_FLIGHT_SCHEMA = "file_name string, fetched_at timestamp, error string, " + ", ".join(
     f"{c} string" for c, _ in schema_fields("flights") if c != "file_name"
 )
 FLIGHT_CELLS = [c for c, _ in schema_fields("flights") if c != "file_name"]
@@ -151,11 +158,11 @@ FLIGHT_CELLS = [c for c, _ in schema_fields("flights") if c != "file_name"]
 
 def _flight_rows(columns: Sequence[str]):
     wanted = list(columns)
-    out_cols = ["file_name", "error", *FLIGHT_CELLS]
+    out_cols = ["file_name", "fetched_at", "error", *FLIGHT_CELLS]
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
                 name = _name(path)
                 try:
                     with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
@@ -168,7 +175,7 @@ def _flight_rows(columns: Sequence[str]):
                         raise ValueError("missing columns: " + ",".join(missing))
                 except Exception as exc:  # unreadable archive: reported, not fatal
                     yield pd.DataFrame(
-                        [[name, f"{type(exc).__name__}: {exc}"] + [None] * len(FLIGHT_CELLS)],
+                        [[name, mtime, f"{type(exc).__name__}: {exc}"] + [None] * len(FLIGHT_CELLS)],
                         columns=out_cols,
                     )
                     continue
@@ -178,6 +185,7 @@ def _flight_rows(columns: Sequence[str]):
                         {c: (part[c] if c in part.columns else None) for c in FLIGHT_CELLS}
                     )
                     out.insert(0, "error", None)
+                    out.insert(0, "fetched_at", mtime)
                     out.insert(0, "file_name", name)
                     yield out[out_cols]
 
@@ -189,24 +197,29 @@ def parse_flight_archives(
     folder: str,
     glob: str = "T_ONTIME_REPORTING_*.zip",
     columns: Sequence[str] = config.FLIGHT_COLUMNS,
+    only: list[str] | None = None,
 ) -> DataFrame:
     """Rows of all CSVs inside each archive, only ``columns`` read; an archive that
-    cannot be opened or lacks a needed column gives one row with ``error`` set."""
-    parsed = _binary_files(spark, folder, glob).select("path", "content").mapInPandas(
+    cannot be opened or lacks a needed column gives one row with ``error`` set.
+    ``only`` names the archives to read; without it, all of the folder are."""
+    files = _binary_files(spark, folder, glob, only)
+    parsed = files.select("path", "modificationTime", "content").mapInPandas(
         _flight_rows(columns), PARSED_FLIGHT_SCHEMA
     )
     empty = empty_files(spark, folder, glob)
     if not empty:
         return parsed
-    rows = [(n, "empty file") + (None,) * len(FLIGHT_CELLS) for n, _ in empty]
+    rows = [(n, t, "empty file") + (None,) * len(FLIGHT_CELLS) for n, t in empty]
     return parsed.unionByName(spark.createDataFrame(rows, PARSED_FLIGHT_SCHEMA))
 
 
 def _typed(c: str, t: str):
-    """Text cell to the declared type; whole numbers written as '930.0' still read as int."""
+    """Text cell to the declared type, null where it holds none; '930.0' still reads as an int."""
     if t == "int":
-        x = F.col(c).try_cast("double")
-        return F.when(x == F.floor(x), x.cast("int")).alias(c)
+        x = finite_number(F.col(c))
+        return F.when(x == F.floor(x), x.try_cast("int")).alias(c)
+    if t == "double":
+        return finite_number(F.col(c)).alias(c)
     return F.col(c).try_cast(t).alias(c)
 
 
@@ -245,29 +258,74 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Stands for null while reading what write_csv wrote; a cell of a single NUL reads as null too.
+_NO_CELL = "\u0000"
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``write_csv`` stored: a cell without quotes or text is null, a quoted one without text is empty."""
+    return spark.read.option("header", True).option("nullValue", _NO_CELL).schema(schema).csv(path)
+
+
+def _not_landed(spark: SparkSession, folder: str, glob: str, log: str) -> list[str]:
+    """Paths of the files that ``log`` does not list with their present modification time.
+
+    Only names and times are read. Spark's own file index keeps the same names on the driver.
+    """
+    files = _binary_files(spark, folder, glob).select(
+        "path",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+    )
+    if path_exists(spark, log):
+        known = spark.read.schema("file_name string, fetched_at timestamp_ntz").parquet(log)
+        files = files.join(known, ["file_name", "fetched_at"], "left_anti")
+    return [r.path for r in files.select("path").collect()]
+
+
+def _replace_files(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` with one folder per source file, replacing those of the files in ``rows`` only."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(path)
+    )
+
+
 def land_weather_files(spark: SparkSession, folder: str, data_dir: str, glob: str = "*.csv") -> None:
-    """Parse raw weather CSVs once and store them as the weather_files and weather_reports
-    tables of ``data_dir``."""
-    parsed = parse_weather_files(spark, folder, glob).cache()
-    try:
-        weather_files_table(parsed).write.mode("overwrite").parquet(table_path(data_dir, "weather_files"))
-        weather_reports_table(parsed).write.mode("overwrite").parquet(
-            table_path(data_dir, "weather_reports")
-        )
-    finally:
-        parsed.unpersist()
+    """Add raw weather CSVs to the weather_files and weather_reports tables of ``data_dir``.
+
+    Files landed before are skipped unless their modification time has changed; then
+    their lines are replaced. Reports keep their line number as ``line_no``. The
+    file table is written last, so what a stopped run left undone is landed by the next.
+    """
+    files = table_path(data_dir, "weather_files")
+    new = _not_landed(spark, folder, glob, files)
+    parsed = Workspace(spark, data_dir).write(
+        parse_weather_files(spark, folder, glob, new), "landing", "weather"
+    )
+    lines = parsed.where(F.col("line_no").isNotNull())
+    cells = [F.col(c) for c, _ in schema_fields("weather_reports")]
+    _replace_files(lines.select(*cells, "line_no"), table_path(data_dir, "weather_reports"))
+    _replace_files(weather_files_table(parsed), files)
 
 
 def land_flight_archives(
     spark: SparkSession, folder: str, data_dir: str, glob: str = "T_ONTIME_REPORTING_*.zip"
 ) -> DataFrame:
-    """Unzip monthly archives once into the flights table of ``data_dir``; the rejected
-    archives and their errors are stored beside it and returned."""
-    parsed = parse_flight_archives(spark, folder, glob, columns=FLIGHT_CELLS).cache()
-    rejects = table_path(data_dir, "flight_archive_rejects")
-    try:
-        flights_table(parsed).write.mode("overwrite").parquet(table_path(data_dir, "flights"))
-        rejected_archives(parsed).write.mode("overwrite").parquet(rejects)
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(rejects)
+    """Add monthly archives to the flights table of ``data_dir``; returns the rejected ones.
+
+    Archives landed before are skipped unless their modification time has changed; then
+    their rows are replaced. A log beside the table lists every archive with its time
+    and, if it could not be read, the error; the rows it had before then stay. The
+    log is written last, so what a stopped run left undone is landed by the next.
+    """
+    log = table_path(data_dir, "flight_archive_log")
+    new = _not_landed(spark, folder, glob, log)
+    parsed = parse_flight_archives(spark, folder, glob, columns=FLIGHT_CELLS, only=new)
+    parsed = Workspace(spark, data_dir).write(parsed, "landing", "flights")
+    _replace_files(flights_table(parsed), table_path(data_dir, "flights"))
+    seen = parsed.groupBy("file_name", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"))
+    _replace_files(seen.agg(F.max("error").alias("error")), log)
+    return rejected_archives(spark.read.schema("file_name string, error string").parquet(log))
