@@ -95,8 +95,7 @@ def airport_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = prepare(spark, data_dir)
-    return features.feature_names_table(spark, distinct_values(p.joined, "airport_code"))
+    return features.feature_names_table(spark, training_rows(spark, data_dir)[1])
 
 
 def training_row_drops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,8 +137,9 @@ def merge(spark: SparkSession, folder: str, files: DataFrame, reports: DataFrame
             return state.read(version, "filled")
         names = batch_files.select("file_name")
         lines = weather.accepted_lines(batch_files, reports.join(names, "file_name", "left_semi"))
-        added = partial_sums(lines, ["file_name", *KEYS])
         nxt = 0 if version is None else version + 1
+        # Stored first, so that the lines are decoded once for all that follows.
+        added = state.write(nxt, "added", partial_sums(lines, ["file_name", *KEYS]))
         if version is None:
             partials = added
             touched = added.select(*KEYS).distinct()
@@ -154,16 +155,15 @@ def merge(spark: SparkSession, folder: str, files: DataFrame, reports: DataFrame
             config.MEASURES,
         )
         if version is None:
-            means = recomputed
+            means = state.write(nxt, "means", recomputed)
             filled = weather.fill(means, scope="key")
         else:
-            prev_means = state.read(version, "means")
-            means = prev_means.join(touched, KEYS, "left_anti").unionByName(recomputed)
+            unchanged = state.read(version, "means").join(touched, KEYS, "left_anti")
+            means = state.write(nxt, "means", unchanged.unionByName(recomputed))
             changed = touched.select("airport_code").distinct()
             refilled = weather.fill(means.join(changed, "airport_code", "left_semi"), scope="key")
             kept = state.read(version, "filled").join(changed, "airport_code", "left_anti")
             filled = kept.unionByName(refilled)
-        state.write(nxt, "means", means)
         stored = state.write(nxt, "filled", filled)
         state.write(nxt, "ledger", update_ledger(ledger, ledger_rows(batch_files)))
         return stored

@@ -16,10 +16,11 @@ def airport_code_map(targets: DataFrame) -> DataFrame:
 def keep_targets(df: DataFrame, column: str, targets: DataFrame, code: Column) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a target code exactly.
 
-    A semi-join at every size of the list; Spark itself broadcasts the codes while they are few.
+    The distinct codes become an IN filter, which reaches the Parquet scan. There
+    is at most one for each airport of the world, however many records there are.
     """
-    allowed = targets.select(code.alias("__code")).distinct()
-    return df.join(allowed, F.col(column) == F.col("__code"), "left_semi")
+    codes = targets.select(code.alias("code")).where("code IS NOT NULL").distinct().collect()
+    return df.where(F.col(column).isin(sorted(r.code for r in codes)))
 
 
 def keep_target_iata(df: DataFrame, column: str, targets: DataFrame) -> DataFrame:

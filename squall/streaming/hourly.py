@@ -48,14 +48,16 @@ def upsert_sink(table_dir: str, keys: Sequence[str]):
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest(spark, table_dir, before=batch_id)
-        if previous is None:
+        previous = latest(batch.sparkSession, table_dir, before=batch_id)
+        batch = batch.persist()  # read twice below: for its keys and for its rows
+        try:
             merged = batch
-        else:
-            kept = previous.join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+            if previous is not None:
+                kept = previous.join(batch.select(*keys), keys, "left_anti")
+                merged = kept.unionByName(batch)
+            merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+        finally:
+            batch.unpersist()
 
     return write
 
