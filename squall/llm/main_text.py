@@ -99,10 +99,12 @@ def learn(pages: DataFrame, text: str = "html") -> dict[str, float]:
 
     A weight is the log-odds of lying inside: for a kind of element, over its words; for a
     tag, over its occurrences, less what makes every tag a cost. Up to ``LABELLED_PAGES``
-    pages are read, chosen by hash. Kinds that no labelled page shows get default weights.
+    different pages are read, chosen by hash; copies count once. Only hashes are sorted, the
+    pages chosen stay spread over all tasks. Kinds that no labelled page shows get default weights.
     """
-    labelled = pages.where(F.col(text).rlike("(?i)<(article|main)[ >]")).select(F.col(text).alias("html"))
-    sample = labelled.orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES)
+    labelled = pages.where(F.col(text).rlike("(?i)<(article|main)[ >]")).select(F.col(text).alias("html"), F.xxhash64(text).alias("mark"))
+    last = labelled.select("mark").distinct().orderBy("mark").limit(LABELLED_PAGES).agg(F.max("mark")).first()[0]
+    sample = labelled.where(F.col("mark") <= F.lit(last)).groupBy("mark").agg(F.min("html").alias("html")).select("html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
