@@ -15,4 +15,4 @@ Layout:
     jobs       one function per job, taking (spark, data_dir)
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

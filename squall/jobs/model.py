@@ -10,6 +10,7 @@ earlier models as they were.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import __version__, config
-from squall.jobs.training import TRAINING_INPUTS, training_rows
+from squall.jobs.training import TRAINING_INPUTS, prepare, training_rows
 from squall.operators.metrics import regression_metrics
 from squall.plans import features, model, reports, scenarios
+from squall.plans.targets import keep_target_iata
+from squall.sources.files import write_csv
 from squall.sources.tables import Tables, table_path
 from squall.workspace import Workspace, files_signature
 
@@ -63,10 +66,11 @@ def model_version(
     order: str = "position",
     params: model.TreeParams | None = None,
     interactions: bool = False,
+    feature_set: str = "all",
 ) -> tuple[str, str]:
     """Folder and fingerprint of the model for these inputs and settings, trained or not."""
     inputs = [table_path(data_dir, name) for name in TRAINING_INPUTS]
-    settings = f"{order}|{asdict(params or model.TreeParams())}|{interactions}"
+    settings = f"{order}|{asdict(params or model.TreeParams())}|{interactions}|{feature_set}"
     fingerprint = f"{__version__}|{files_signature(spark, inputs)}|{settings}"
     return f"model_{order}/{hashlib.sha1(fingerprint.encode()).hexdigest()[:16]}", fingerprint
 
@@ -77,17 +81,19 @@ def trained_model(
     order: str = "position",
     params: model.TreeParams | None = None,
     interactions: bool = False,
+    feature_set: str = "all",
 ) -> ModelRun:
     """The model of the disruption index for the given split order, trained if needed.
 
     Saved: the trees, the spec (features in order, airport categories, train
     label range, fingerprint), the split rows, the test predictions and metrics.
     The spec is written last, so a stopped run never leaves a usable half-model.
-    ``interactions`` adds the three weather interaction features to the inputs.
+    ``interactions`` adds the three weather interaction features to the inputs;
+    ``feature_set`` restricts the inputs to one of ``features.FEATURE_SETS``.
     """
     params = params or model.TreeParams()
     ws = Workspace(spark, data_dir)
-    folder, fp = model_version(spark, data_dir, order, params, interactions)
+    folder, fp = model_version(spark, data_dir, order, params, interactions, feature_set)
     text = ws.read_text(folder, "spec")
     if text is not None:
         trees = _load_trees(spark, ws.path(folder, "trees"), fp)
@@ -96,20 +102,20 @@ def trained_model(
     table, cats = training_rows(spark, data_dir)
     if interactions:
         table = table.withColumns(features.interaction_columns())
-    feats = features.feature_list(cats, interactions)
+    feats = features.feature_subset(features.feature_list(cats, interactions), cats, feature_set)
+    if feature_set == "weather":
+        cats = []
 
-    split_rows = ws.write(
-        model.with_indicators(features.split(table, order), cats), folder, "split_rows"
-    )
+    split_rows = ws.write(features.split(table, order), folder, "split_rows")
     train_rows = split_rows.where("is_train")
     lo, hi = model.label_range(train_rows, config.LABEL)
-    trees = model.train(train_rows, feats, config.LABEL, params)
+    trees = model.train(train_rows, feats, config.LABEL, params, cats)
     trees.write().overwrite().save(ws.path(folder, "trees"))
     _remember(spark, ws.path(folder, "trees"), fp, trees)
     spec = model.ModelSpec(feats, cats, lo, hi, fp, asdict(params))
 
     test = split_rows.where(~F.col("is_train"))
-    scored = model.predict(trees, test, feats, "Raw_Prediction")
+    scored = model.predict(trees, test, feats, "Raw_Prediction", cats)
     preds = scored.select(
         "timestamp",
         "airport_code",
@@ -139,6 +145,46 @@ def predicted_scores_by_airport_hour(spark: SparkSession, data_dir: str) -> Data
     return reports.mean_by_airport_and_hour(trained_model(spark, data_dir).predictions())
 
 
+def prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model's predictions by airport and by hour of day; all of them are written as CSV."""
+    run = trained_model(spark, data_dir)
+    predictions = run.predictions()
+    write_csv(reports.export_rows(predictions), run.workspace.path("exports", "model_predictions_csv"))
+    return reports.dashboard_views(predictions)
+
+
+def score_unlabelled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disruption predicted from weather for target airports' hours whose outcome isn't known,
+    such as hours whose flight records aren't published yet."""
+    run = trained_model(spark, data_dir)
+    p = prepare(spark, data_dir)
+    labelled = p.index.where(F.col(config.LABEL).isNotNull()).select(*features.KEYS)
+    hours = keep_target_iata(features.weather_features(p.hourly), "airport_code", p.tables.airport_targets)
+    unlabelled = hours.join(labelled, list(features.KEYS), "left_anti")
+    complete = unlabelled.where(model.all_present(config.numeric_feature_names()))
+    return scenarios.score(complete, run.model, run.spec, list(features.KEYS))
+
+
+def weather_variance_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the variation in disruption weather explains beyond calendar and airport.
+
+    The same model is trained on all features, on calendar and airport alone, and on weather
+    alone; ``r2_loss`` is what each set explains less than all. The three trainings are many
+    short Spark jobs, so they run side by side.
+    """
+    training_rows(spark, data_dir)  # stored once, before the three read it
+
+    def measured(feature_set: str) -> tuple:
+        run = trained_model(spark, data_dir, feature_set=feature_set)
+        row = run.workspace.read(run.folder, "metrics").first()
+        return feature_set, len(run.spec.features), row["n_test"], row["rmse"], row["r2"]
+
+    with ThreadPoolExecutor(len(features.FEATURE_SETS)) as pool:
+        rows = list(pool.map(measured, features.FEATURE_SETS))
+    table = spark.createDataFrame(rows, "feature_set string, n_features int, n_test long, rmse double, r2 double")
+    return table.withColumn("r2_loss", F.lit(rows[0][-1]).cast("double") - F.col("r2"))
+
+
 def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the model trained on the time-ordered split, per airport and overall."""
     run = trained_model(spark, data_dir, order="time")
@@ -167,7 +213,7 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     test = run.split_rows().where(~F.col("is_train"))
     # Reorder the input columns to show the stored feature order is what counts.
     shuffled = test.select(*reversed(test.columns))
-    after = model.predict(reloaded, shuffled, spec.features, "after").select(
+    after = model.predict(reloaded, shuffled, spec.features, "after", spec.categories).select(
         "airport_code", "timestamp", "after"
     )
     before = run.predictions().select(
@@ -185,13 +231,14 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training-table airport-hour scored with the saved model."""
     run = trained_model(spark, data_dir)
-    scored = model.predict(run.model, run.split_rows(), run.spec.features, "Raw_Prediction")
+    spec = run.spec
+    scored = model.predict(run.model, run.split_rows(), spec.features, "Raw_Prediction", spec.categories)
     return scored.select(
         "airport_code",
         "timestamp",
         "is_train",
         "Raw_Prediction",
-        model.final_score("Raw_Prediction", run.spec).alias("Final_Score_0_100"),
+        model.final_score("Raw_Prediction", spec).alias("Final_Score_0_100"),
     )
 
 

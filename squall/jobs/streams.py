@@ -47,7 +47,7 @@ def flight_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     sums = flight_outcome_sums(_table_stream(spark, data_dir, "flights"), t.airport_targets)
     run_to_end(sums, f"{base}/table", f"{base}/checkpoint", KEYS)
-    table = latest(spark, f"{base}/table")
+    table = latest(spark, f"{base}/table", KEYS)
     means = means_from_sums(table, KEYS, ["ARR_DELAY", "CANCELLED", "DIVERTED"])
     return means.select(
         *KEYS,
@@ -71,4 +71,4 @@ def weather_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     sums = weather_measure_sums(_table_stream(spark, data_dir, "weather_reports"), t.weather_files)
     run_to_end(sums, f"{base}/table", f"{base}/checkpoint", KEYS)
-    return means_from_sums(latest(spark, f"{base}/table"), KEYS, config.MEASURES)
+    return means_from_sums(latest(spark, f"{base}/table", KEYS), KEYS, config.MEASURES)

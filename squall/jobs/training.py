@@ -178,13 +178,8 @@ def disruption_index_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def timezone_aligned_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departure hours converted from each airport's local zone to UTC before the join.
-
-    Local times in a daylight-saving gap or overlap take the offset in force
-    before the change.
-    """
-    t = Tables(spark, data_dir)
+def _utc_outcomes(t: Tables) -> DataFrame:
+    """Hourly outcomes by departure hour in UTC."""
     departures = flights.departure_times(flights.carrier_flights(t.flights, t.airport_targets))
     zones = airport_code_map(t.airport_targets).select(
         F.col("iata").alias("ORIGIN"), "time_zone"
@@ -192,7 +187,18 @@ def timezone_aligned_join(spark: SparkSession, data_dir: str) -> DataFrame:
     utc = departures.join(zones, "ORIGIN", "inner").withColumn(
         "departure", F.convert_timezone(F.col("time_zone"), F.lit("UTC"), F.col("departure"))
     ).withColumn("departure_hour", floor_hour("departure"))
-    outcomes = flights.hourly_outcomes(utc)
+    return flights.hourly_outcomes(utc)
+
+
+def timezone_aligned_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure hours converted from each airport's local zone to UTC before the join.
+
+    Local times in a daylight-saving gap or overlap take the offset in force
+    before the change.
+    """
+    t = Tables(spark, data_dir)
+    inputs = [table_path(data_dir, n) for n in ("flights", "airport_targets")]
+    outcomes = Workspace(spark, data_dir).stage(lambda: _utc_outcomes(t), "hourly_outcomes_utc", inputs)
     index, _ = disruption.index_table(outcomes)
     hourly = weather.strip_k(hourly_from_tables(t))
     return hourly.join(index, ["airport_code", "timestamp"], "inner").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from squall import config
 from squall.functions.codes import icao_to_iata
 from squall.functions.times import calendar_columns
-from squall.operators.encoding import indicator_name
+from squall.operators.encoding import indicator_name, one_hot_columns
 from squall.operators.split import positional_split
 from squall.operators.timeseries import lag_features, rolling_means, time_window_features
 from squall.plans.weather import strip_k
@@ -86,16 +86,9 @@ def training_table(joined: DataFrame) -> DataFrame:
 
 def one_hot_long(training: DataFrame, categories: Sequence[str]) -> DataFrame:
     """One row per training row and category: feature name and 0/1 value."""
+    indicators = one_hot_columns("airport_code", categories, AIRPORT_PREFIX)
     pairs = F.array(
-        *[
-            F.struct(
-                F.lit(indicator_name(AIRPORT_PREFIX, c)).alias("feature"),
-                F.when(F.col("airport_code") == F.lit(c), F.lit(1.0))
-                .otherwise(F.lit(0.0))
-                .alias("value"),
-            )
-            for c in categories
-        ]
+        *[F.struct(F.lit(n).alias("feature"), v.alias("value")) for n, v in indicators.items()]
     )
     return training.select(*KEYS, F.inline(pairs))
 
@@ -114,6 +107,18 @@ def feature_list(categories: Sequence[str], interactions: bool = False) -> list[
     ]
 
 
+# Feature sets a model can be trained on: all, or only one side of what may explain disruption.
+FEATURE_SETS = ("all", "context", "weather")
+
+
+def feature_subset(names: Sequence[str], categories: Sequence[str], feature_set: str) -> list[str]:
+    """Those of ``names`` in a set: 'context' is calendar and airport, 'weather' all the others."""
+    context = {*config.CALENDAR, *(indicator_name(AIRPORT_PREFIX, c) for c in categories)}
+    if feature_set == "all":
+        return list(names)
+    return [n for n in names if (n in context) == (feature_set == "context")]
+
+
 def feature_names_table(spark: SparkSession, categories: Sequence[str]) -> DataFrame:
     numeric = config.numeric_feature_names()
     rows = [

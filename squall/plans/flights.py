@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squall import config
@@ -13,19 +13,23 @@ from squall.functions.times import (
     parse_flight_date,
     scheduled_departure,
 )
+from squall.operators.rows import row_digest
 from squall.plans.targets import keep_target_iata
 
 
 def carrier_flights(
-    flights: DataFrame, targets: DataFrame, carrier: str = config.STUDY_CARRIER
+    flights: DataFrame,
+    targets: DataFrame,
+    carrier: str = config.STUDY_CARRIER,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The study carrier's flights departing from target airports, seven columns as given.
+    """The study carrier's flights departing from target airports, seven columns (and ``also``) as given.
 
     Both predicates reach the Parquet scan; repeated and late rows stay.
     """
     kept = flights.where(F.col("OP_UNIQUE_CARRIER") == F.lit(carrier))
     kept = keep_target_iata(kept, "ORIGIN", targets)
-    return kept.select(*config.FLIGHT_COLUMNS)
+    return kept.select(*config.FLIGHT_COLUMNS, *also)
 
 
 def with_departure(flights: DataFrame) -> DataFrame:
@@ -115,19 +119,27 @@ def carrier_share(
 def duplicate_audit(flights: DataFrame) -> DataFrame:
     """Per archive: rows, exact repeats, rows filed after their month, and unparseable dates.
 
-    Repeats are counted by grouping on every column, so identical rows meet in
-    one task as one counted group; the per-archive totals come from those groups.
+    Repeats are counted by grouping on a digest of every column, so no full row is
+    shuffled and identical rows meet as one counted group.
     """
-    groups = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("__n"))
     date = parse_flight_date("FL_DATE")
-    late = F.trunc(date, "month") < archive_month("file_name")
+    late = F.coalesce(F.trunc(date, "month") < archive_month("file_name"), F.lit(False))
+    rows = flights.select(
+        "file_name",
+        row_digest(flights.columns).alias("__row"),
+        late.alias("__late"),
+        date.isNull().alias("__bad"),
+    )
+    groups = rows.groupBy("file_name", "__row", "__late", "__bad").agg(F.count(F.lit(1)).alias("__n"))
+
+    def total(flag: str) -> Column:
+        return F.sum(F.when(F.col(flag), F.col("__n")).otherwise(0))
+
     return groups.groupBy("file_name").agg(
         F.sum("__n").alias("rows"),
         (F.sum("__n") - F.count(F.lit(1))).alias("repeated"),
-        F.coalesce(F.sum(F.when(late, F.col("__n"))), F.lit(0)).cast("long").alias("late"),
-        F.coalesce(F.sum(F.when(date.isNull(), F.col("__n"))), F.lit(0))
-        .cast("long")
-        .alias("bad_date"),
+        total("__late").alias("late"),
+        total("__bad").alias("bad_date"),
     )
 
 

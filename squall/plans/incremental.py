@@ -1,16 +1,14 @@
 """Incremental maintenance of the hourly weather table as files arrive or are re-fetched.
 
-State is kept as mergeable partial sums, so adding a batch of files never
-re-reads the lines of files already loaded:
+State is kept as mergeable partial sums per (file, airport, hour). A load decodes
+only files that are new or were fetched again, and writes only what they bring, as a
+batch of its own; a ledger says which batch holds a file's current sums.
 
-* ingest: per airport-hour sums and counts of every measure; a new batch
-  adds its partial sums.
-* merge: per (file, airport, hour) partial sums; a re-fetched file replaces
-  its own partials, and only the airport-hours it touches are recomputed.
+* ingest: the sums of all files by hour.
+* merge: the filled table, of which a batch rewrites only the airports whose files changed.
 
-Each commit is a new numbered version folder; the ledger of loaded files is
-written last and marks the version complete, so a job stopped mid-way
-restarts from the last complete version and loads the same files again.
+The table that makes a batch count is written last, so a job stopped mid-way
+loads the same files again.
 """
 
 from __future__ import annotations
@@ -19,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import config
+from squall.functions.codes import airport_from_file_name
 from squall.plans import weather
-from squall.streaming.hourly import means_from_sums, version_path
-from squall.workspace import list_dirs, path_exists
+from squall.sources import batches
+from squall.streaming.hourly import means_from_sums
 
 KEYS = ["airport_code", "timestamp"]
 
@@ -43,31 +42,6 @@ def collapse_sums(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs)
 
 
-class VersionedState:
-    """Numbered versions of named tables; a version counts once its ledger is written."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def current(self) -> int | None:
-        done = [
-            int(name[2:])
-            for name in list_dirs(self.spark, self.folder)
-            if name.startswith("v=")
-            and path_exists(self.spark, f"{self.folder}/{name}/ledger/_SUCCESS")
-        ]
-        return max(done) if done else None
-
-    def read(self, version: int, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{version_path(self.folder, version)}/{name}")
-
-    def write(self, version: int, name: str, df: DataFrame) -> DataFrame:
-        path = f"{version_path(self.folder, version)}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-
 def new_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Files not yet loaded, or re-fetched since they were (a later fetched_at)."""
     if ledger is None:
@@ -86,37 +60,42 @@ def ledger_rows(batch_files: DataFrame) -> DataFrame:
     ).select("file_name", "fetched_at", "status")
 
 
-def update_ledger(ledger: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if ledger is None:
-        return batch
-    return ledger.join(batch.select("file_name"), "file_name", "left_anti").unionByName(batch)
-
-
-def ingest(spark: SparkSession, folder: str, files: DataFrame, reports: DataFrame) -> DataFrame:
-    """Load new and re-fetched files into the sums kept for each file; return the sums by hour.
-
-    The sums of a file fetched again replace its earlier ones.
-    """
-    state = VersionedState(spark, folder)
-    version = state.current()
-    ledger = state.read(version, "ledger") if version is not None else None
+def load(
+    spark: SparkSession, folder: str, files: DataFrame, reports: DataFrame, done: list[int]
+) -> int | None:
+    """Store sums and ledger of the files that the batches ``done`` lack; the new batch's number, if any."""
+    ledger = None
+    if done:
+        ledger = batches.newest(batches.read(spark, f"{folder}/ledger", done), ["file_name"])
     batch_files = new_files(files, ledger).cache()
     try:
-        if batch_files.limit(1).count() == 0 and version is not None:
-            return collapse_sums(state.read(version, "sums"), KEYS)
-        names = batch_files.select("file_name")
-        lines = weather.accepted_lines(batch_files, reports.join(names, "file_name", "left_semi"))
-        sums = partial_sums(lines, ["file_name", *KEYS])
-        if version is not None:
-            sums = state.read(version, "sums").join(names, "file_name", "left_anti").unionByName(sums)
-        nxt = 0 if version is None else version + 1
-        stored = state.write(nxt, "sums", sums)
-        state.write(nxt, "ledger", update_ledger(ledger, ledger_rows(batch_files)))
-        return collapse_sums(stored, KEYS)
+        if done and batch_files.isEmpty():
+            return None
+        number = done[-1] + 1 if done else 0
+        own = reports.join(batch_files.select("file_name"), "file_name", "left_semi")
+        sums = partial_sums(weather.accepted_lines(batch_files, own), ["file_name", *KEYS])
+        batches.write(sums, f"{folder}/sums", number)
+        batches.write(ledger_rows(batch_files), f"{folder}/ledger", number)
+        return number
     finally:
         batch_files.unpersist()
 
 
+def current_sums(spark: SparkSession, folder: str, done: list[int]) -> DataFrame:
+    """Each file's sums from the last batch that loaded it, which may have found no lines."""
+    last = batches.read(spark, f"{folder}/ledger", done).groupBy("file_name").agg(F.max("batch").alias("batch"))
+    return batches.read(spark, f"{folder}/sums", done).join(last, ["file_name", "batch"], "left_semi")
+
+
+def ingest(spark: SparkSession, folder: str, files: DataFrame, reports: DataFrame) -> DataFrame:
+    """Load new and re-fetched files into the sums kept for each file; return the sums by hour."""
+    done = batches.complete(spark, f"{folder}/ledger")
+    number = load(spark, folder, files, reports, done)
+    if number is not None:
+        done.append(number)
+    return collapse_sums(current_sums(spark, folder, done), KEYS)
+
+
 def hourly_from_sums(sums: DataFrame, scope: str) -> DataFrame:
     return weather.fill(means_from_sums(sums, KEYS, config.MEASURES), scope=scope)
 
@@ -124,48 +103,16 @@ def hourly_from_sums(sums: DataFrame, scope: str) -> DataFrame:
 def merge(spark: SparkSession, folder: str, files: DataFrame, reports: DataFrame) -> DataFrame:
     """Upsert new and re-fetched files; return the filled hourly table (per-airport fill).
 
-    A re-fetched file's earlier partials are replaced by its new ones. Only
-    airport-hours touched by the batch are recomputed, and only airports with
-    a changed hour are refilled; every other row is kept as stored.
+    Only the airports whose files changed are computed and written again.
     """
-    state = VersionedState(spark, folder)
-    version = state.current()
-    ledger = state.read(version, "ledger") if version is not None else None
-    batch_files = new_files(files, ledger).cache()
-    try:
-        if version is not None and batch_files.limit(1).count() == 0:
-            return state.read(version, "filled")
-        names = batch_files.select("file_name")
-        lines = weather.accepted_lines(batch_files, reports.join(names, "file_name", "left_semi"))
-        nxt = 0 if version is None else version + 1
-        # Stored first, so that the lines are decoded once for all that follows.
-        added = state.write(nxt, "added", partial_sums(lines, ["file_name", *KEYS]))
-        if version is None:
-            partials = added
-            touched = added.select(*KEYS).distinct()
-        else:
-            old = state.read(version, "partials")
-            replaced = old.join(names, "file_name", "left_semi")
-            touched = replaced.select(*KEYS).unionByName(added.select(*KEYS)).distinct()
-            partials = old.join(names, "file_name", "left_anti").unionByName(added)
-        partials = state.write(nxt, "partials", partials)
-        recomputed = means_from_sums(
-            collapse_sums(partials.join(touched, KEYS, "left_semi"), KEYS),
-            KEYS,
-            config.MEASURES,
-        )
-        if version is None:
-            means = state.write(nxt, "means", recomputed)
-            filled = weather.fill(means, scope="key")
-        else:
-            unchanged = state.read(version, "means").join(touched, KEYS, "left_anti")
-            means = state.write(nxt, "means", unchanged.unionByName(recomputed))
-            changed = touched.select("airport_code").distinct()
-            refilled = weather.fill(means.join(changed, "airport_code", "left_semi"), scope="key")
-            kept = state.read(version, "filled").join(changed, "airport_code", "left_anti")
-            filled = kept.unionByName(refilled)
-        stored = state.write(nxt, "filled", filled)
-        state.write(nxt, "ledger", update_ledger(ledger, ledger_rows(batch_files)))
-        return stored
-    finally:
-        batch_files.unpersist()
+    done = batches.complete(spark, f"{folder}/filled")
+    number = load(spark, folder, files, reports, done)
+    airport = airport_from_file_name("file_name").alias("airport_code")
+    if number is not None:
+        done.append(number)
+        changed = batches.read(spark, f"{folder}/ledger", [number]).select(airport).distinct()
+        sums = current_sums(spark, folder, done).join(changed, "airport_code", "left_semi")
+        batches.write(hourly_from_sums(collapse_sums(sums, KEYS), "key"), f"{folder}/filled", number)
+    last = batches.read(spark, f"{folder}/ledger", done).groupBy(airport).agg(F.max("batch").alias("batch"))
+    filled = batches.read(spark, f"{folder}/filled", done)
+    return filled.join(last, ["airport_code", "batch"], "left_semi").drop("batch")

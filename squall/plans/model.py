@@ -11,14 +11,14 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squall import config
 from squall.functions.scores import minmax_score
-from squall.operators.encoding import one_hot_columns
+from squall.operators.encoding import indicator_name
 
 FEATURES_COL = "__features"
 
@@ -75,17 +75,32 @@ class ModelSpec:
         return ModelSpec(**json.loads(text))
 
 
-def with_indicators(df: DataFrame, categories: Sequence[str], column: str = "airport_code") -> DataFrame:
-    return df.withColumns(one_hot_columns(column, categories, "airport"))
+def without_indicators(features: Sequence[str], airports: Sequence[str]) -> list[str]:
+    """The features that are columns of their own, in order."""
+    indicators = {indicator_name("airport", a) for a in airports}
+    return [f for f in features if f not in indicators]
 
 
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Vector of ``features`` in the given order; nulls are kept as NaN and masked later."""
-    assembler = VectorAssembler(
-        inputCols=list(features), outputCol=FEATURES_COL, handleInvalid="keep"
-    )
-    cast = df.withColumns({f: F.col(f).cast("double") for f in features})
-    return assembler.transform(cast)
+def assemble(df: DataFrame, features: Sequence[str], airports: Sequence[str] = ()) -> DataFrame:
+    """Vector of ``features`` in the given order; nulls are kept as NaN and masked later.
+
+    The indicators of ``airports``, which come last, are one sparse vector formed from
+    ``airport_code``, not a column each. A code outside ``airports``, or null, sets none.
+    """
+    numeric = without_indicators(features, airports)
+    inputs = list(numeric)
+    df = df.withColumns({f: F.col(f).cast("double") for f in numeric})
+    if airports:
+        index = StringIndexerModel.from_labels(
+            sorted(airports), inputCol="airport_code", outputCol="__airport", handleInvalid="keep"
+        )
+        indexed = index.transform(df)
+        # The last category stands for all unknown codes; dropping it leaves them without an indicator.
+        encoder = OneHotEncoder(inputCols=["__airport"], outputCols=["__airports"], dropLast=True)
+        df = encoder.fit(indexed).transform(indexed).drop("__airport")
+        inputs.append("__airports")
+    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES_COL, handleInvalid="keep")
+    return assembler.transform(df).drop("__airports")
 
 
 def all_present(features: Sequence[str]) -> Column:
@@ -96,7 +111,11 @@ def all_present(features: Sequence[str]) -> Column:
 
 
 def train(
-    train_rows: DataFrame, features: Sequence[str], label: str, params: TreeParams
+    train_rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    params: TreeParams,
+    airports: Sequence[str] = (),
 ) -> GBTRegressionModel:
     """Fit the trees. MLlib's squared-error gradient is twice the residual, so its
     step size is half the learning rate of a residual-fitting booster.
@@ -122,14 +141,16 @@ def train(
         checkpointInterval=params.checkpoint_interval,
         cacheNodeIds=False,
     )
-    return gbt.fit(assemble(sized_for_training(train_rows), features))
+    return gbt.fit(assemble(sized_for_training(train_rows), features, airports))
 
 
-def predict(model: GBTRegressionModel, df: DataFrame, features: Sequence[str], out: str) -> DataFrame:
+def predict(
+    model: GBTRegressionModel, df: DataFrame, features: Sequence[str], out: str, airports: Sequence[str] = ()
+) -> DataFrame:
     """Add prediction ``out``; null where any model input is null."""
-    scored = model.transform(assemble(df, features))
+    scored = model.transform(assemble(df, features, airports))
     return scored.withColumn(
-        out, F.when(all_present(features), F.col("__prediction"))
+        out, F.when(all_present(without_indicators(features, airports)), F.col("__prediction"))
     ).drop(FEATURES_COL, "__prediction")
 
 

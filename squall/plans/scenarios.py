@@ -11,7 +11,7 @@ from squall import config
 from squall.functions.scores import bounded_score, severity_band
 from squall.operators.encoding import align_features
 from squall.plans.features import interaction_columns
-from squall.plans.model import ModelSpec, predict, with_indicators
+from squall.plans.model import ModelSpec, predict, without_indicators
 
 SCENARIO_FEATURE_COLUMNS = (
     ["scenario_id", "airport_code"]
@@ -76,9 +76,9 @@ def score(features: DataFrame, model, spec: ModelSpec, keep: Sequence[str]) -> D
     or null code sets none. Model features the row lacks are 0.
     """
     # Interactions are always formed; alignment drops them for a model trained without.
-    with_airports = with_indicators(features.withColumns(interaction_columns()), spec.categories)
-    aligned = align_features(with_airports, spec.features, keep=keep)
-    scored = predict(model, aligned, spec.features, "raw")
+    numeric = without_indicators(spec.features, spec.categories)
+    aligned = align_features(features.withColumns(interaction_columns()), numeric, keep=keep)
+    scored = predict(model, aligned, spec.features, "raw", spec.categories)
     gauge = bounded_score("raw")
     return scored.select(*keep, "raw", gauge.alias("score"), severity_band(gauge).alias("band"))
 

@@ -14,6 +14,7 @@ from squall.functions.weather import (
     is_unparsed,
     packed_field,
 )
+from squall.operators.rows import row_digest
 from squall.operators.timeseries import forward_fill, hourly_mean
 
 PACKED_COLUMNS = ("TMP", "DEW", "WND", "VIS", "CIG", "AA1", "AW1")
@@ -185,7 +186,7 @@ def duplicate_reports(lines: DataFrame, raw_columns: list[str]) -> DataFrame:
         hours.groupBy("airport_code", "timestamp")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct(F.struct(*[F.col(c) for c in raw_columns])).alias("distinct_lines"),
+            F.count_distinct(row_digest(raw_columns)).alias("distinct_lines"),
             F.array_sort(F.collect_set("REPORT_TYPE")).alias("report_types"),
         )
         .where(F.col("lines") >= 2)

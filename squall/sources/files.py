@@ -283,7 +283,7 @@ def _not_landed(spark: SparkSession, folder: str, glob: str, log: str) -> list[s
     return [r.path for r in files.select("path").collect()]
 
 
-def _replace_files(rows: DataFrame, path: str) -> None:
+def replace_files(rows: DataFrame, path: str) -> None:
     """Store ``rows`` with one folder per source file, replacing those of the files in ``rows`` only."""
     (
         rows.write.mode("overwrite")
@@ -307,8 +307,8 @@ def land_weather_files(spark: SparkSession, folder: str, data_dir: str, glob: st
     )
     lines = parsed.where(F.col("line_no").isNotNull())
     cells = [F.col(c) for c, _ in schema_fields("weather_reports")]
-    _replace_files(lines.select(*cells, "line_no"), table_path(data_dir, "weather_reports"))
-    _replace_files(weather_files_table(parsed), files)
+    replace_files(lines.select(*cells, "line_no"), table_path(data_dir, "weather_reports"))
+    replace_files(weather_files_table(parsed), files)
 
 
 def land_flight_archives(
@@ -325,7 +325,7 @@ def land_flight_archives(
     new = _not_landed(spark, folder, glob, log)
     parsed = parse_flight_archives(spark, folder, glob, columns=FLIGHT_CELLS, only=new)
     parsed = Workspace(spark, data_dir).write(parsed, "landing", "flights")
-    _replace_files(flights_table(parsed), table_path(data_dir, "flights"))
+    replace_files(flights_table(parsed), table_path(data_dir, "flights"))
     seen = parsed.groupBy("file_name", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"))
-    _replace_files(seen.agg(F.max("error").alias("error")), log)
+    replace_files(seen.agg(F.max("error").alias("error")), log)
     return rejected_archives(spark.read.schema("file_name string, error string").parquet(log))

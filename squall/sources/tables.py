@@ -27,6 +27,7 @@ SCHEMAS: dict[str, str] = {
         "CALL_SIGN string, QUALITY_CONTROL string, TMP string, WND string, VIS string, "
         "DEW string, CIG string, AA1 string, AW1 string, REM string"
     ),
+    "weather_fetches": "fetch_id bigint, file_name string, fetched_at timestamp_ntz, lines array<string>",
     "flights": (
         "file_name string, FL_DATE string, OP_UNIQUE_CARRIER string, TAIL_NUM string, "
         "OP_CARRIER_FL_NUM int, ORIGIN string, DEST string, CRS_DEP_TIME int, DEP_TIME int, "

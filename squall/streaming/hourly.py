@@ -3,61 +3,46 @@
 Input rows arrive as a file stream in any order, late rows included. A
 stateful streaming aggregation keeps running sums and counts per
 (airport, hour); each micro-batch emits the keys it changed (update mode),
-and a versioned upsert sink writes the merged table as a new version named
-by the batch id. A restarted query replays from its checkpoint: a batch that
-runs again reads the version before it and rewrites its own, so rows are
-neither lost nor counted twice, and no airport-hour is ever duplicated.
+and these rows alone are written, under the batch's number. Readers take the
+newest row of each key. A restarted query replays from its checkpoint: a batch
+that runs again rewrites its own rows, so none are lost or counted twice, and no
+airport-hour is ever duplicated.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.workspace import list_dirs, path_exists
+from squall.sources import batches
 
-_VERSION = re.compile(r"^v=(\d+)$")
+# Every so many batches one holds the whole table, so that readers never go further back.
+WHOLE_EVERY = 100
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, table_dir):
-        m = _VERSION.match(name)
-        if m and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/v={version:012d}"
-
-
-def latest(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (older than ``before`` when given), or None."""
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
+def latest(
+    spark: SparkSession, table_dir: str, keys: Sequence[str], before: int | None = None
+) -> DataFrame | None:
+    """The table after its newest batch (older than ``before`` when given), or None."""
+    numbers = [n for n in batches.complete(spark, table_dir) if before is None or n < before]
+    if not numbers:
         return None
-    return spark.read.parquet(version_path(table_dir, versions[-1]))
+    whole = max((n for n in numbers if n % WHOLE_EVERY == 0), default=0)
+    return batches.newest(batches.read(spark, table_dir, [n for n in numbers if n >= whole]), keys)
 
 
 def upsert_sink(table_dir: str, keys: Sequence[str]):
-    """foreachBatch function: replace the rows of changed keys, keep the others."""
-    keys = list(keys)
+    """foreachBatch function: store the rows of changed keys."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = latest(batch.sparkSession, table_dir, before=batch_id)
-        batch = batch.persist()  # read twice below: for its keys and for its rows
-        try:
-            merged = batch
-            if previous is not None:
-                kept = previous.join(batch.select(*keys), keys, "left_anti")
-                merged = kept.unionByName(batch)
-            merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-        finally:
-            batch.unpersist()
+        if batch_id and batch_id % WHOLE_EVERY == 0:
+            before = latest(batch.sparkSession, table_dir, keys, before=batch_id)
+            if before is not None:
+                numbered = before.withColumn("batch", F.lit(0)).unionByName(batch.withColumn("batch", F.lit(1)))
+                batch = batches.newest(numbered, keys)
+        batches.write(batch, table_dir, batch_id)
 
     return write
 

@@ -69,7 +69,7 @@ def test_flight_stream_in_shuffled_batches_with_restart(spark, sf001, scratch):
 
     run()
     run()  # a restart with nothing new must change nothing
-    table = means_from_sums(latest(spark, f"{base}/table"), KEYS, ["ARR_DELAY", "CANCELLED", "DIVERTED"])
+    table = means_from_sums(latest(spark, f"{base}/table", KEYS), KEYS, ["ARR_DELAY", "CANCELLED", "DIVERTED"])
     got = table.select(
         *KEYS,
         F.col("ARR_DELAY").alias("avg_arr_delay"),

@@ -9,10 +9,13 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from squall import config
 from squall.jobs import model as jobs
 from squall.jobs import runner
-from squall.plans import model, reports
-from squall.sources.tables import SCHEMAS
+from squall.jobs.weather import hourly_from_tables
+from squall.plans import features, model, reports
+from squall.plans.targets import keep_target_iata
+from squall.sources.tables import SCHEMAS, Tables
 
 
 @pytest.fixture()
@@ -42,12 +45,35 @@ def test_jobs_agree_with_the_stored_predictions(spark, sf001, few_trees):
     assert reports.export_rows(predictions).count() == n
     assert reports.mean_by_hour(predictions).count() > 0
 
+    views = jobs.prediction_dashboard(spark, sf001).collect()
+    totals = {v: [(r.rows, r.rows * r.mean_score) for r in views if r.view == v] for v in ("airport", "hour")}
+    sums = {v: tuple(map(sum, zip(*rows))) for v, rows in totals.items()}
+    assert sums["airport"][0] == sums["hour"][0] == n and sums["airport"][1] == pytest.approx(sums["hour"][1])
+
     scenarios = jobs.score_scenarios(spark, sf001)
     assert scenarios.count() == spark.read.parquet(os.path.join(sf001, "scenarios.parquet")).count()
     grid = jobs.scenario_sensitivity_grid(spark, sf001)
     assert grid.groupBy("airport_code").count().select("count").distinct().count() == 1
 
 
+def test_known_and_unknown_hours_cover_the_weather_once(spark, sf001, few_trees):
+    keys = ["airport_code", "timestamp"]
+    unlabelled = jobs.score_unlabelled_hours(spark, sf001)
+    assert unlabelled.where("raw IS NULL OR band IS NULL").isEmpty()
+    hours = features.weather_features(hourly_from_tables(Tables(spark, sf001))).na.drop("any", subset=config.numeric_feature_names())
+    covered = unlabelled.select(*keys).unionAll(jobs.score_all_hours(spark, sf001).select(*keys))
+    at_targets = keep_target_iata(hours, "airport_code", Tables(spark, sf001).airport_targets).select(*keys)
+    assert unlabelled.count() > 0
+    assert covered.exceptAll(at_targets).isEmpty() and at_targets.exceptAll(covered).isEmpty()
+
+
+def test_feature_sets_split_the_features(spark, sf001, few_trees):
+    rows = {r.feature_set: r for r in jobs.weather_variance_share(spark, sf001).collect()}
+    assert rows["context"].n_features + rows["weather"].n_features == rows["all"].n_features
+    assert rows["all"].r2_loss == 0
+    assert all(r.r2_loss == pytest.approx(rows["all"].r2 - r.r2) for r in rows.values())
+
+
 def test_time_split_reports_every_airport_and_all(spark, sf001, few_trees):
     rows = {r.airport_code: r.n_test for r in jobs.time_split_evaluation(spark, sf001).collect()}
     assert rows.pop("ALL") == sum(rows.values())
