@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 #: Labelled documents of each language, and distinct words in all, that a model is fitted on.
 DOCS_PER_LANGUAGE = 400
 TRAINING_WORDS = 60_000
+#: Parts in which a label's documents are ranked, one after the other, until all are in one.
+PARTS = (1024, 32, 1)
 #: Distinct words whose labels a task remembers before it starts anew.
 REMEMBERED = 500_000
 
@@ -33,8 +35,12 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     rows = labelled.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(text).alias("text")).where(
         "label IS NOT NULL AND text IS NOT NULL"
     )
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    chosen = rows.select("key", "label").withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE)
+    chosen = rows.select("key", "label")
+    # Ranked in ever fewer parts of each label, so that no task ranks all documents of a language.
+    for parts in PARTS:
+        part = F.pmod(F.hash("key"), F.lit(parts))
+        place = F.row_number().over(Window.partitionBy("label", part).orderBy(F.xxhash64("key"), "key"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE)
     words = (
         rows.join(F.broadcast(chosen.select("key", "label").distinct()), ["key", "label"], "left_semi")
         .select("label", F.explode(F.split("text", "[ \\t-\\r]+")).alias("word"))
