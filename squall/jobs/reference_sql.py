@@ -965,8 +965,16 @@ from fa
 """
 
 
+FLIGHT_ARCHIVE_LANDING_SQL = f"""
+with f as (select file_name, OP_UNIQUE_CARRIER = 'WN' and ORIGIN in ({TARGET_IATA}) as kept from flights)
+select file_name, count(*) as rows_read, count(*) filter (where kept) as rows_landed
+from f group by 1
+"""
+
+
 def more_reference_sql() -> dict[str, str]:
     return {
+        "flight_archive_landing": FLIGHT_ARCHIVE_LANDING_SQL,
         "station_continuity_audit": STATION_CONTINUITY_AUDIT_SQL,
         "fill_carry_audit": FILL_CARRY_AUDIT_SQL,
         "feature_names": FEATURE_NAMES_SQL,

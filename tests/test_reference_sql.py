@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from squall.jobs import flights, model, reports, stations, training, weather
+from squall.jobs import flights, landing, model, reports, stations, training, weather
 from squall.jobs.reference_sql import reference_sql
 
 from .compare import assert_same
@@ -71,6 +71,7 @@ JOBS = {
     "weather_hour_coverage_by_month": weather.weather_hour_coverage_by_month,
     "feature_names": training.feature_names,
     "fill_carry_audit": weather.fill_carry_audit,
+    "flight_archive_landing": landing.flight_archive_landing,
     "station_continuity_audit": stations.station_continuity_audit,
 }
 
