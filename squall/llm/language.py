@@ -25,6 +25,11 @@ REMEMBERED = 500_000
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter as ``predict`` needs one; null for a null text."""
+    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+
+
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> Labeller | None:
     """Fits the network on a bounded sample of the labelled rows.
 
