@@ -144,9 +144,10 @@ def trained(
     model = Labeller(classes, *parts)
     if len(classes) < 2:
         return model
-    pieces = [w[:PIECE] for w in words]
-    known = np.searchsorted(classes, labels)
-    roots = np.sqrt(np.array(counts, float))
+    pieces = [w[i : i + PIECE] for w in words for i in range(0, len(w), PIECE)]
+    owner = np.repeat(np.arange(len(words)), [-(-len(w) // PIECE) for w in words])
+    known = np.searchsorted(classes, labels)[owner]
+    roots = np.sqrt(np.array(counts, float))[owner]
     means = [{k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()} for p in parts]
     for i in range(1, steps + 1):
         some = random.choice(len(pieces), batch, p=roots / roots.sum())

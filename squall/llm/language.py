@@ -14,10 +14,10 @@ from squall.llm.byte_gru import Labeller, trained
 from squall.llm.common import slices
 
 UNDETERMINED = "und"
-#: Labelled documents of each language, and distinct words in all, that a model is fitted on.
+#: Labelled documents of each language, and distinct words of these, that a model is fitted on.
 DOCS_PER_LANGUAGE = 400
-TRAINING_WORDS = 60_000
-#: Parts in which a label's documents are ranked, one after the other, until all are in one.
+WORDS_PER_LANGUAGE = 60_000
+#: Parts in which a label's rows are ranked, one after the other, until all are in one.
 PARTS = (1024, 32, 1)
 #: Distinct words whose labels a task remembers before it starts anew.
 REMEMBERED = 500_000
@@ -30,32 +30,38 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
 
 
+def _first(rows: DataFrame, most: int, name: str, *order: Column | str) -> DataFrame:
+    """The first ``most`` rows of each label.
+
+    Ranked in ever fewer parts of each label, by a hash of column ``name``, so that no task
+    ranks all rows of a language.
+    """
+    for parts in PARTS:
+        place = F.row_number().over(Window.partitionBy("label", F.pmod(F.hash(name), F.lit(parts))).orderBy(*order))
+        rows = rows.withColumn("place", place).where(F.col("place") <= most)
+    return rows.drop("place")
+
+
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> Labeller | None:
     """Fits the network on a bounded sample of the labelled rows.
 
     The sample holds up to ``DOCS_PER_LANGUAGE`` whole documents of each label, chosen by a
-    hash of their keys, and of these the ``TRAINING_WORDS`` most frequent words. Rows without
-    a text or label teach nothing; without any labelled row there is no model.
+    hash of their keys, and of these the label's ``WORDS_PER_LANGUAGE`` most frequent words, so
+    no language crowds out another. Rows without a text or label teach nothing; without any
+    labelled row there is no model.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(text).alias("text")).where(
         "label IS NOT NULL AND text IS NOT NULL"
     )
-    chosen = rows.select("key", "label")
-    # Ranked in ever fewer parts of each label, so that no task ranks all documents of a language.
-    for parts in PARTS:
-        part = F.pmod(F.hash("key"), F.lit(parts))
-        place = F.row_number().over(Window.partitionBy("label", part).orderBy(F.xxhash64("key"), "key"))
-        chosen = chosen.withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE)
-    words = (
-        rows.join(F.broadcast(chosen.select("key", "label").distinct()), ["key", "label"], "left_semi")
+    chosen = _first(rows.select("key", "label"), DOCS_PER_LANGUAGE, "key", F.xxhash64("key"), "key")
+    counts = (
+        rows.join(F.broadcast(chosen.distinct()), ["key", "label"], "left_semi")
         .select("label", F.explode(F.split("text", "[ \\t-\\r]+")).alias("word"))
         .where("word != ''")
         .groupBy("label", "word")
         .count()
-        .orderBy(F.desc("count"), "label", "word")
-        .limit(TRAINING_WORDS)
-        .collect()
     )
+    words = sorted(_first(counts, WORDS_PER_LANGUAGE, "word", F.desc("count"), F.xxhash64("word"), "word").collect())
     if not words:
         return None
     return trained([w["word"].encode() for w in words], [w["label"] for w in words], [w["count"] for w in words])

@@ -13,7 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from squall.llm import byte_bpe, chat, class_model, decontaminate, language, licences, main_text, neighbours, simhash, substrings
+from squall.llm import byte_bpe, byte_gru, chat, class_model, decontaminate, language, licences, main_text, neighbours, simhash, substrings
 
 DOC = "doc_id long, text string, fingerprint string, key int, windows int"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,6 +101,19 @@ def test_languages_are_told_apart(spark):
     assert language.predict(docs, language.train(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_a_language_with_few_words_is_learned_beside_one_with_many(spark):
+    # Made-up languages: one fills 400 documents with words seen twice, the other has one document.
+    many = [(i, " ".join(f"w{i}x{j}" for j in range(160)) + " ", "many") for i in range(400)]
+    docs = spark.createDataFrame([*((i, t * 2, lang) for i, t, lang in many), (-1, "ñandú éxito", "few")], "doc_id long, text string, lang string")
+    assert language.train(docs).classes == ["few", "many"]
+
+
+def test_all_pieces_of_a_long_word_are_learned():
+    words = [b"x" * byte_gru.PIECE + tail * 12 for tail in (b"ab", b"cd")]
+    sums = byte_gru.trained(words, ["one", "two"], [1, 1], steps=60).word_sums(words)
+    assert sums.argmax(1).tolist() == [0, 1] and np.abs(sums[:, 0] - sums[:, 1]).min() > 10
+
+
 def test_only_documents_with_a_whole_item_leak(spark, texts):
     item = "Which river runs past the seven old mills of Brackwater? The silver Tarn does."  # made up
     rows = [(0, f"{texts[9]} {item.upper()} {texts[10]}"), (1, item[:30] + " " + texts[11]), (2, texts[12]), (3, None), (4, "")]
