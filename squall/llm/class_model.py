@@ -1,7 +1,8 @@
 """Scoring texts with a class-based bigram model whose classes come from exchange clustering.
 
-Frequent words, and the rest of the vocabulary by word ending, are exchanged between classes
-as long as the likelihood of the class bigrams rises. A token then has the probability of its
+Frequent words, and the rest of the vocabulary by word ending, are first exchanged between
+classes as long as the likelihood of the class bigrams rises. In distributed rounds every other
+word then moves to the class that its own neighbours make most likely. A token then has the probability of its
 class after the class before it, times its own probability within its class.
 Counts cover every training text; words too many to hold in a task are counted and looked up
 by joins.
@@ -19,6 +20,8 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,10 @@ from squall.llm.common import byte_texts, slices, stored
 #: The end of a text, which no word can be.
 END = ""
 CLASSES = 40
-#: Words and word endings that are clustered, and bytes in an ending.
+#: Words and word endings that clustering starts from, and bytes in an ending.
 CLUSTERED_WORDS, CLUSTERED_ENDINGS, ENDING = 600, 300, 3
+#: Rounds in which all other words are exchanged at most.
+ROUNDS = 2
 #: Most frequent words whose figures every task holds.
 HELD_WORDS = 100_000
 #: Added to every count, with one more word for all that training never saw.
@@ -51,7 +56,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Items:
-    """What is clustered: frequent words by themselves, other words by their ending, item 0 for the rest."""
+    """What clustering starts from: frequent words by themselves, other words by their ending, item 0 for the rest."""
 
     words: dict[bytes, int]
     endings: dict[bytes, int]
@@ -59,25 +64,54 @@ class Items:
     def __len__(self) -> int:
         return 1 + len(self.words) + len(self.endings)
 
-    def of(self, word: bytes) -> int:
-        found = self.words.get(word)
-        return self.endings.get(word[-ENDING:], 0) if found is None else found
+    def of(self, words: list[bytes]) -> np.ndarray:
+        found = ((self.words.get(w), w) for w in words)
+        return np.fromiter((self.endings.get(w[-ENDING:], 0) if i is None else i for i, w in found), np.int64, len(words))
 
 
-def item_bigrams(docs: DataFrame, items: Items) -> np.ndarray:
-    """How often one item follows another, over all texts."""
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+@dataclass
+class Classes:
+    """The class of every word: its item's, unless ``hashes`` (sorted) has the word with one of its own.
+
+    A word takes nine bytes here, so that tasks can hold the whole vocabulary.
+    """
+
+    items: Items
+    of_item: np.ndarray
+    hashes: np.ndarray
+    own: np.ndarray
+
+    def __len__(self) -> int:
+        return CLASSES
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        found = self.of_item[self.items.of(words)]
+        if len(self.hashes) and words:
+            hashes = _hashes(words)
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found = np.where(self.hashes[at] == hashes, self.own[at], found)
+        return found
+
+
+def bigrams_of(docs: DataFrame, items: Items | Classes) -> np.ndarray:
+    """How often one item or class follows another, over all texts."""
     size = len(items)
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = shared.value, shared.value.of(END.encode())
+        own, end = shared.value, int(shared.value.of([END.encode()])[0])
         known: dict[bytes, int] = {}
         total = np.zeros(size * size, np.int64)
         for batch in slices(batches, "text"):
             words = [w for text in byte_texts(batch.column("text")) for w in (*text.lower().split(), b"")]
             if len(known) > 5 * HELD_WORDS:
                 known.clear()
-            known.update((w, own.of(w)) for w in set(words) - known.keys())
+            new = list(set(words) - known.keys())
+            known.update(zip(new, own.of(new).tolist()))
             after = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
             total += np.bincount(np.concatenate(([end], after[:-1])) * size + after, minlength=size * size)
         pairs = np.flatnonzero(total)
@@ -94,6 +128,11 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
 
+def likelihood(pairs: np.ndarray) -> float:
+    """The log-likelihood of class bigrams, less what no exchange changes."""
+    return float(_xlogx(pairs).sum() - _xlogx(pairs.sum(0)).sum() - _xlogx(pairs.sum(1)).sum())
+
+
 def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 8) -> np.ndarray:
     """The class of each item, after moving items one by one to where the likelihood is highest."""
     size = len(bigrams)
@@ -131,13 +170,74 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 8) -> np
     return of
 
 
+def neighbours(docs: DataFrame, classes: Classes) -> DataFrame:
+    """``word`` (a hash), ``class`` and ``cells`` of all but the starting words: what stands beside them.
+
+    A cell is a count times ``2 * CLASSES``, plus the class after the word or ``CLASSES`` and
+    the class before it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in slices(batches, "text", 8 << 20):
+            words = [w for text in byte_texts(batch.column("text")) for w in (*text.lower().split(), b"")]
+            distinct = list(set(words))
+            places = dict(zip(distinct, range(len(distinct))))
+            at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+            of = own.of(distinct)[at]
+            # The last token is an end, which also stands before the first.
+            sides = np.concatenate((at * 2 * CLASSES + np.roll(of, -1), (at * 2 + 1) * CLASSES + np.roll(of, 1)))
+            moving = np.array([w not in own.items.words for w in distinct])
+            found, n = np.unique(sides[np.tile(moving[at], 2)], return_counts=True)
+            word, side = np.divmod(found, 2 * CLASSES)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            if len(starts):
+                offsets = np.append(starts, len(word)).astype(np.int32) * 8
+                cells = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(n * 2 * CLASSES + side)])
+                some = [distinct[i] for i in word[starts].tolist()]
+                yield pa.record_batch([pa.array(_hashes(some)), pa.array(own.of(some).astype(np.int32)), cells], ["word", "class", "cells"])
+
+    found = docs.select("text").mapInArrow(run, "word long, class int, cells binary")
+    return found.groupBy("word").agg(F.min("class").alias("class"), F.collect_list("cells").alias("cells"))
+
+
+def exchanged(docs: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
+    """The classes after each word but the starting ones moved to where its neighbours are likeliest.
+
+    ``pairs`` counts the bigrams of ``classes``. A word is weighed against them as they are, so all
+    words can move at once; from its own class it is taken out first.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log = lambda x: np.log(np.maximum(x, 0) + ADDED)
+        both = np.concatenate((pairs, pairs.T), 1)
+        sums = np.stack((pairs.sum(1), pairs.sum(0)), 1)
+        for batch in batches:
+            lists, rows = batch.column("cells"), batch.num_rows
+            flat = lists.flatten()
+            cells = np.frombuffer(b"".join(flat.to_pylist()), np.int64)
+            owner = np.repeat(np.repeat(np.arange(rows), pc.list_value_length(lists)), pc.binary_length(flat).to_numpy() // 8)
+            n, side = np.divmod(cells, 2 * CLASSES)
+            seen = np.bincount(owner * 2 * CLASSES + side, n, rows * 2 * CLASSES).reshape(rows, -1)
+            total = seen[:, :CLASSES].sum(1)
+            gain = seen @ log(both).T - np.outer(total, log(sums).sum(1))
+            old = batch.column("class").to_numpy()
+            gain[np.arange(rows), old] = (seen * log(both[old] - seen)).sum(1) - total * log(sums[old] - total[:, None]).sum(1)
+            yield pa.record_batch([batch.column("word"), pa.array(gain.argmax(1).astype(np.int8))], ["word", "class"])
+
+    found = neighbours(docs, classes).mapInArrow(run, "word long, class byte").toArrow()
+    hashes, own = (found.column(c).to_numpy() for c in ("word", "class"))
+    order = np.argsort(hashes)
+    return Classes(classes.items, classes.of_item, hashes[order], own[order])
+
+
 @dataclass
 class ClassModel:
     """A fitted model. ``counts`` is the stored table of all words; the rest fits in a task."""
 
     counts: DataFrame
-    items: Items
-    class_of: np.ndarray
+    classes: Classes
     tokens: int
     distinct: int
     transitions: np.ndarray
@@ -167,22 +267,30 @@ def train(docs: DataFrame, text: str = "text") -> ClassModel:
     items = Items(
         {w: i for i, w in enumerate(frequent, 1)}, {e: i for i, e in enumerate(endings, 1 + len(frequent))}
     )
-    bigrams = item_bigrams(rows, items)
+    bigrams = bigrams_of(rows, items)
     class_of = exchange(bigrams)
     member = np.eye(CLASSES)[class_of]
     pairs = member.T @ bigrams @ member
+    classes = Classes(items, class_of, np.zeros(0, np.int64), np.zeros(0, np.int8))
+    for _ in range(ROUNDS if distinct > len(frequent) else 0):
+        moved = exchanged(rows, classes, pairs)
+        after = bigrams_of(rows, moved)
+        if likelihood(after) <= likelihood(pairs):
+            break
+        classes, pairs = moved, after
     share = (pairs.sum(0) + ADDED) / (pairs.sum() + ADDED * CLASSES)
     transitions = np.log10((pairs + share) / (pairs.sum(1, keepdims=True) + 1))
 
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [int(class_of[items.of(w)]) for w in byte_texts(batch.column("word"))]
+            own = shared.value.of(byte_texts(batch.column("word")))
             yield pa.record_batch([pa.array(own, pa.int32()), batch.column("n")], ["class", "n"])
 
     totals = np.zeros((2, CLASSES))
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
     for r in counts.mapInArrow(by_class, "class int, n long").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         totals[:, r["class"]] = r["n"], r["words"]
-    return ClassModel(counts, items, class_of, tokens or 0, distinct, transitions, *totals)
+    return ClassModel(counts, classes, tokens or 0, distinct, transitions, *totals)
 
 
 def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,19 +303,18 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
     held = model.counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
     words = [w.encode() for w in held["word"]]
     n = held["n"].to_numpy(float)
-    classes = model.class_of[[model.items.of(w) for w in words]] if words else np.zeros(0, np.int64)
+    classes = model.classes.of(words)
     everything = model.tokens + ADDED * (model.distinct + 1)
     in_class = model.class_tokens + ADDED * (model.class_words + 1)
     base = np.log10((n + ADDED) / everything)
     own = np.log10((n + ADDED) / in_class[classes])
     shared = docs.sparkSession.sparkContext.broadcast(
-        (dict(zip(words, range(len(words)))), classes, base, own, model.items, model.class_of, model.transitions)
+        (dict(zip(words, range(len(words)))), classes, base, own, model.classes, model.transitions)
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, classes, base, own, items, class_of, transitions = shared.value
-        end = int(class_of[items.of(END.encode())])
-        endings = {e: int(class_of[i]) for e, i in items.endings.items()}
+        places, classes, base, own, all_classes, transitions = shared.value
+        end = int(all_classes.of([END.encode()])[0])
         # The last entries stand for a word that isn't held, whose figures a join adds.
         classes, base, own = (np.append(x, 0) for x in (classes, base, own))
         for batch in slices(batches, "text"):
@@ -217,7 +324,7 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
             at = np.fromiter(map(places.get, flat, repeat(-1)), np.int64, len(flat))
             rare = np.flatnonzero(at < 0)
             rare_words = [flat[i] for i in rare.tolist()]
-            rare_classes = np.array([endings.get(w[-ENDING:], int(class_of[0])) for w in rare_words], np.int64)
+            rare_classes = all_classes.of(rare_words)
             of = classes[at]
             of[rare] = rare_classes
             starts = np.cumsum(sizes) - sizes

@@ -89,6 +89,18 @@ def test_scores_equal_plain_counts_and_beat_them(docs, texts):
     assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark):
+    pick = random.Random(11)
+    # Made-up words: frequent ones fill the start of clustering, rare ones share an ending but not their neighbours.
+    frequent = [[f"{side}{i}" for i in range(320)] for side in "pq"]
+    rare = [[f"{side}{i}same" for i in range(200)] for side in "rs"]
+    texts = [" ".join(f"{pick.choice(f)} {w} {pick.choice(f)}" for _ in range(4)) for f, own in zip(frequent, rare) for w in own]
+    texts += [" ".join(pick.choices(f, k=40)) for f in frequent for _ in range(600)]
+    model = class_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    one, two = (set(model.classes.of([w.encode() for w in own]).tolist()) for own in rare)
+    assert not one & two
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(3)
     parts = {"aa": ["the", "ing", "wh", "sh"], "bb": ["eux", "ñ", "que", "é"]}  # made-up languages
