@@ -23,20 +23,22 @@ from squall.llm.common import slices
 #: Labelled pages that weights are learned from at most.
 LABELLED_PAGES = 2000
 
-# Elements whose content is never text for readers.
-SILENT = "script|style|template|noscript|svg|iframe|textarea|select|head"
+# Elements whose content is never text for readers. A head holds only these and empty ones, so it ends with or without a tag.
+SILENT = "script|style|template|noscript|svg|iframe|textarea|select|title"
 # Elements that stand inside a line of text and neither end a block nor change what a word belongs to.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-# Elements without content.
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements without content of their own.
+EMPTY = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 # Elements and words in class, id or role that mark what is not the article.
-ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
+ASIDE_TAGS = frozenset("nav footer aside button dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_TAGS = frozenset(("article", "main"))
+# Elements that are no aside whatever they are called, nor is what they stand in.
+WHOLE_TAGS = MAIN_TAGS | {"html", "body"}
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
@@ -46,10 +48,33 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
-def _kind(tag: str, attributes: str, within: str, in_main: bool) -> str:
+def _around_main(tokens: list[re.Match]) -> set[int]:
+    """The places of tags whose elements hold an article or page body; what lies in an article doesn't count."""
+    found: set[int] = set()
+    open_tags: list[tuple[str, int]] = []
+    for i, token in enumerate(tokens):
+        tag = (token[3] or "").lower()
+        if not tag or tag in EMPTY or tag in INLINE and not _NAMES.search(token[4]):
+            continue
+        if token[2]:
+            if any(tag == o[0] for o in open_tags):
+                while open_tags.pop()[0] != tag:
+                    pass
+            continue
+        if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
+            open_tags.pop()
+        if tag in WHOLE_TAGS and all(o[0] != "article" for o in open_tags):
+            found.update(place for _, place in open_tags)
+        open_tags.append((tag, i))
+    return found
+
+
+def _kind(tag: str, attributes: str, within: str, in_main: bool, around_main: bool = False) -> str:
     """What the words directly in an element count as; an aside stays one all the way down."""
     if within.startswith("aside"):
         return within
+    if around_main or tag in WHOLE_TAGS:
+        return f"around {tag}" if tag in ASIDE_TAGS else tag
     names = {n for m in _NAMES.findall(attributes) for n in re.split(r"[^a-z0-9]+", "".join(m).lower())}
     if tag in ASIDE_TAGS or names & ASIDE_NAMES or (tag == "header" and not in_main):
         return f"aside {tag}"
@@ -64,7 +89,9 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
     open_tags: list[tuple[str, str, bool]] = [("", "page", False)]
     pieces: list[str] = []
     at = 0
-    for token in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    around = _around_main(tokens)
+    for i, token in enumerate(tokens):
         pieces.append(html.unescape(page[at : token.start()]))
         at = token.end()
         closing, tag = token[2], (token[3] or "").lower()
@@ -72,7 +99,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
             pieces.append(" ")
         if not tag or tag in INLINE and not _NAMES.search(token[4]) or tag in EMPTY:
             continue
-        if tag in INLINE and not closing and _kind(tag, token[4], "", True) == tag:
+        if tag in INLINE and not closing and _kind(tag, token[4], "", True, i in around) == tag:
             continue
         if closing and all(tag != o[0] for o in open_tags):
             continue
@@ -87,7 +114,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
                 open_tags.pop()
             _, within, in_main = open_tags[-1]
             in_main = in_main or tag in MAIN_TAGS
-            open_tags.append((tag, _kind(tag, token[4], within, in_main), in_main))
+            open_tags.append((tag, _kind(tag, token[4], within, in_main, i in around), in_main))
         yield "", f"{closing}{tag}", open_tags[-1][2]
     pieces.append(html.unescape(page[at:]))
     if text := " ".join("".join(pieces).split()):

@@ -155,6 +155,20 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert found == {1: "A & B First part of it. Second part.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title></head><body class='no-sidebar'><p>All of it.</p></body></html>",
+        "<body><article class='post has-comments'><p>All of it.</p><div class='comments'><article>Nice!</article></div></article></body>",
+        "<body><div class='with-sidebar'><nav>Home</nav><main><p>All of it.</p></main></div></body>",
+        "<body><form action='/'><p>All of it.</p></form></body>",
+        "<html><head><title>T</title><meta charset='utf-8'><script>'<p>'</script><body><p>All of it.</p></body></html>",
+    ],
+)
+def test_names_of_whole_pages_hide_no_text(page):
+    assert main_text.main_text(page, {}) == "All of it."
+
+
 def test_licence_notices_are_named(spark):
     rows = [(1, "Some words.\nReleased under the MIT license"), (2, "the mit license is not released here under any name"), (3, None), (4, "")]
     found = licences.notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
