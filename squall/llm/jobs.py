@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import byte_bpe, class_model, decontaminate, language, licences, main_text, neighbours, simhash, substrings
+from squall.llm import byte_bpe, class_model, decontaminate, filter_audit, language, licences, main_text, neighbours, resampling, simhash, substrings
 from squall.llm.common import table
 
 
@@ -85,3 +85,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is passages found elsewhere, and a digest of what is left."""
     kept = substrings.without_repeats(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, to choose which to run and when."""
+    failed = filter_audit.failures(table(spark, data_dir, "documents"))
+    return filter_audit.interactions(failed, table(spark, data_dir, "labels"))
