@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import byte_bpe, class_model, decontaminate, filter_audit, language, licences, main_text, neighbours, resampling, simhash, substrings
+from squall.llm import byte_bpe, class_model, decontaminate, filter_audit, language, licences, main_text, neighbours, personal_data, resampling, simhash, substrings
 from squall.llm.common import table
 
 
@@ -96,3 +96,10 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from each language in every order, to choose which to run and when."""
     failed = filter_audit.failures(table(spark, data_dir, "documents"))
     return filter_audit.interactions(failed, table(spark, data_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds e-mail or IP addresses, card or phone numbers; the digest covers what patterns find."""
+    labelled = spark.createDataFrame(personal_data.made_up_examples(), "text string, spans array<struct<kind:string,start:int,stop:int>>")
+    found = personal_data.find(table(spark, data_dir, "documents"), personal_data.train(labelled))
+    return found.select("doc_id", *(f"n_{kind}" for kind in personal_data.KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
