@@ -48,8 +48,9 @@ def failures(docs: DataFrame, key: str = "doc_id", text: str = "text", part: str
     found = stored(
         rows.select("key", "part", *(c.alias(name) for name, c in text_failures(whole).items()), F.unhex(F.sha2(whole, 256)).alias("digest"))
     )
-    first = found.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("last > first")
-    return found.join(first, "digest", "left").select("key", "part", "A", "B", "C", "D", F.coalesce(F.expr("key > first"), F.lit(False)).alias("E"))
+    # Looked up by text and key, so that the copies of a text don't meet in one task.
+    first = found.groupBy("digest").agg(F.min("key").alias("key")).withColumn("first", F.lit(True))
+    return found.join(first, ["digest", "key"], "left").select("key", "part", "A", "B", "C", "D", F.expr("key IS NOT NULL AND first IS NULL").alias("E"))
 
 
 def _selected(counts: np.ndarray, selectors: np.ndarray) -> np.ndarray:
