@@ -171,7 +171,7 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 8) -> np
 
 
 def neighbours(docs: DataFrame, classes: Classes) -> DataFrame:
-    """``word`` (a hash), ``class`` and ``cells`` of all but the starting words: what stands beside them.
+    """``word`` (a hash), ``class`` and ``cells`` of all but the starting words: what stands beside them in a slice of texts.
 
     A cell is a count times ``2 * CLASSES``, plus the class after the word or ``CLASSES`` and
     the class before it.
@@ -180,7 +180,7 @@ def neighbours(docs: DataFrame, classes: Classes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 3 << 20):
             words = [w for text in byte_texts(batch.column("text")) for w in (*text.lower().split(), b"")]
             distinct = list(set(words))
             places = dict(zip(distinct, range(len(distinct))))
@@ -198,8 +198,7 @@ def neighbours(docs: DataFrame, classes: Classes) -> DataFrame:
                 some = [distinct[i] for i in word[starts].tolist()]
                 yield pa.record_batch([pa.array(_hashes(some)), pa.array(own.of(some).astype(np.int32)), cells], ["word", "class", "cells"])
 
-    found = docs.select("text").mapInArrow(run, "word long, class int, cells binary")
-    return found.groupBy("word").agg(F.min("class").alias("class"), F.collect_list("cells").alias("cells"))
+    return docs.select("text").mapInArrow(run, "word long, class int, cells binary")
 
 
 def exchanged(docs: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
@@ -209,24 +208,41 @@ def exchanged(docs: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
     words can move at once; from its own class it is taken out first.
     """
 
+    log = lambda x: np.log(np.maximum(x, 0) + ADDED)
+    both = log(np.concatenate((pairs, pairs.T), 1)).T
+    sums = np.stack((pairs.sum(1), pairs.sum(0)), 1)
+
+    def moved(words: np.ndarray, old: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        total = seen[:, :CLASSES].sum(1)
+        gain = seen @ both - np.outer(total, log(sums).sum(1))
+        beside = np.concatenate((pairs, pairs.T), 1)[old]
+        gain[np.arange(len(old)), old] = (seen * log(beside - seen)).sum(1) - total * log(sums[old] - total[:, None]).sum(1)
+        return pa.record_batch([pa.array(words), pa.array(gain.argmax(1).astype(np.int8))], ["word", "class"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log = lambda x: np.log(np.maximum(x, 0) + ADDED)
-        both = np.concatenate((pairs, pairs.T), 1)
-        sums = np.stack((pairs.sum(1), pairs.sum(0)), 1)
+        # A word's slices follow each other, also from batch to batch; only their sum is held.
+        last: tuple[np.ndarray, ...] | None = None
         for batch in batches:
-            lists, rows = batch.column("cells"), batch.num_rows
-            flat = lists.flatten()
-            cells = np.frombuffer(b"".join(flat.to_pylist()), np.int64)
-            owner = np.repeat(np.repeat(np.arange(rows), pc.list_value_length(lists)), pc.binary_length(flat).to_numpy() // 8)
-            n, side = np.divmod(cells, 2 * CLASSES)
-            seen = np.bincount(owner * 2 * CLASSES + side, n, rows * 2 * CLASSES).reshape(rows, -1)
-            total = seen[:, :CLASSES].sum(1)
-            gain = seen @ log(both).T - np.outer(total, log(sums).sum(1))
-            old = batch.column("class").to_numpy()
-            gain[np.arange(rows), old] = (seen * log(both[old] - seen)).sum(1) - total * log(sums[old] - total[:, None]).sum(1)
-            yield pa.record_batch([batch.column("word"), pa.array(gain.argmax(1).astype(np.int8))], ["word", "class"])
-
-    found = neighbours(docs, classes).mapInArrow(run, "word long, class byte").toArrow()
+            if not batch.num_rows:
+                continue
+            words, packed = batch.column("word").to_numpy(), batch.column("cells")
+            opens = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            owner = np.repeat(np.repeat(np.arange(len(opens)), np.diff(opens, append=len(words))), pc.binary_length(packed).to_numpy() // 8)
+            n, side = np.divmod(np.frombuffer(b"".join(packed.to_pylist()), np.int64), 2 * CLASSES)
+            seen = np.bincount(owner * 2 * CLASSES + side, n, len(opens) * 2 * CLASSES).reshape(len(opens), -1)
+            own = words[opens], batch.column("class").to_numpy()[opens], seen
+            if last is not None and last[0][0] == words[0]:
+                seen[0] += last[2][0]
+            elif last is not None:
+                yield moved(*last)
+            last = tuple(x[-1:].copy() for x in own)
+            if len(opens) > 1:
+                yield moved(*(x[:-1] for x in own))
+        if last is not None:
+            yield moved(*last)
+
+    dealt = neighbours(docs, classes).repartition("word").sortWithinPartitions("word")
+    found = dealt.mapInArrow(run, "word long, class byte").toArrow()
     hashes, own = (found.column(c).to_numpy() for c in ("word", "class"))
     order = np.argsort(hashes)
     return Classes(classes.items, classes.of_item, hashes[order], own[order])
