@@ -22,12 +22,16 @@ PARTS = (1024, 32, 1)
 #: Distinct words whose labels a task remembers before it starts anew.
 REMEMBERED = 500_000
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 
 
 def has_letter(text: Column) -> Column:
     """Whether a text has a letter as ``predict`` needs one; null for a null text."""
-    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+    return text.rlike(r"\p{L}")
+
+
+def _lettered(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMBER.finditer(text))
 
 
 def _first(rows: DataFrame, most: int, name: str, *order: Column | str) -> DataFrame:
@@ -81,7 +85,7 @@ def predict(docs: DataFrame, model: Labeller | None, key: str = "doc_id", text:
         sums = np.zeros((0, len(model.classes) if model else 0), np.float32)
         for batch in slices(batches, "text"):
             texts = batch.column("text").to_pylist()
-            usable = [bool(model and t and _LETTER.search(t)) for t in texts]
+            usable = [bool(model and t and _lettered(t)) for t in texts]
             words = [t.encode().split() if u else [] for t, u in zip(texts, usable)]
             languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
             if any(usable):

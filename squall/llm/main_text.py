@@ -76,7 +76,7 @@ def _kind(tag: str, attributes: str, within: str, in_main: bool, around_main: bo
     if around_main or tag in WHOLE_TAGS:
         return f"around {tag}" if tag in ASIDE_TAGS else tag
     names = {n for m in _NAMES.findall(attributes) for n in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-    if tag in ASIDE_TAGS or names & ASIDE_NAMES or (tag == "header" and not in_main):
+    if tag in ASIDE_TAGS or names & ASIDE_NAMES or tag == ("form" if in_main else "header"):
         return f"aside {tag}"
     return tag
 
@@ -154,21 +154,26 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     found = list(blocks(page))
     best = total = 0.0
     region, start = (0, 0), 0
-    for i, (words, kind, _) in enumerate(found):
-        total += weight(words, kind, weights)
+    for i, (words, kind, in_main) in enumerate(found):
+        total += weight(words, kind, weights, in_main)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
-    return " ".join(w for w, kind, _ in found[slice(*region)] if w and weight(w, kind, weights) > 0)
+    return " ".join(w for w, kind, in_main in found[slice(*region)] if w and weight(w, kind, weights, in_main) > 0)
 
 
-def weight(words: str, kind: str, weights: dict[str, float]) -> float:
+def weight(words: str, kind: str, weights: dict[str, float], in_main: bool = False) -> float:
+    """What a block or tag adds to a region's sum.
+
+    In a named article a tag costs next to nothing and a word counts fully, so elements that
+    labelled pages show elsewhere only, such as lists, stay in it, and short cells too.
+    """
     if not words:
-        return weights.get(f"<{kind}>", -0.5)
+        return max(weights.get(f"<{kind}>", -0.5), -0.01 if in_main else -math.inf)
     if kind.startswith("aside"):
         return -0.5  # however long, it must not cut off what follows it
-    return weights.get(kind, 1.0) * (words.count(" ") + 1)
+    return max(weights.get(kind, 1.0), 1.0 if in_main else -math.inf) * (words.count(" ") + 1)
 
 
 def extract(pages: DataFrame, weights: dict[str, float], key: str = "page_id", text: str = "html", also: tuple[str, ...] = ()) -> DataFrame:

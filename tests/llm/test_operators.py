@@ -106,7 +106,7 @@ def test_languages_are_told_apart(spark):
     parts = {"aa": ["the", "ing", "wh", "sh"], "bb": ["eux", "ñ", "que", "é"]}  # made-up languages
     say = lambda lang: " ".join("".join(pick.choices(parts[lang], k=2)) for _ in range(12))
     rows = [(i, say(lang), lang) for i in range(60) for lang in parts]
-    docs = spark.createDataFrame([*rows, (-1, None, "aa"), (-2, "12 ...", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (-1, None, "aa"), (-2, "12 ... ½ ② ²", None)], "doc_id long, text string, lang string")
     found = {(r["doc_id"], r["lang"]): r["lang_pred"] for r in language.predict(docs, language.train(docs), also={"lang": docs["lang"]}).collect()}
     assert found.pop((-1, "aa")) == found.pop((-2, None)) == "und"
     assert all(lang == predicted for (_, lang), predicted in found.items())
@@ -169,6 +169,16 @@ def test_names_of_whole_pages_hide_no_text(page):
     assert main_text.main_text(page, {}) == "All of it."
 
 
+def test_all_kinds_of_elements_of_an_article_stay():
+    # Weights as if labelled pages had lists, tables and plain divisions outside articles only.
+    weights = {"div": -5.0, "li": -5.0, "td": -5.0, **{f"<{c}{t}>": -8.4 for c in ("", "/") for t in ("ul", "li", "table", "tr", "td", "div")}}
+    page = (
+        "<body><div>Top</div><article><p>One</p><div>two</div><ul><li>three<li>four</ul><table><tr><td>five</td></tr></table><blockquote>six</blockquote>"
+        "<form><label>Your mail</label><button>Send</button></form><h3>seven</h3>eight</article><div>End</div></body>"
+    )
+    assert main_text.main_text(page, weights) == "One two three four five six seven eight"
+
+
 def test_licence_notices_are_named(spark):
     rows = [(1, "Some words.\nReleased under the MIT license"), (2, "the mit license is not released here under any name"), (3, None), (4, "")]
     found = licences.notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
