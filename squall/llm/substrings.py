@@ -211,12 +211,13 @@ def without_repeats(
     kept whole. Repeated rows repeat each other's text. Documents are
     told apart by hashes of key and text, so null or repeated keys do no harm.
     """
+    others = tuple(c for c in also if c != text)  # the text goes along anyway
     rows = docs.select(
         F.col(key).alias("id"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
+        F.col(text).alias("text"),
         F.xxhash64(key, text).alias("key"),
         F.hash(text, key).alias("check"),
-        *(F.col(c).alias(f"also_{c}") for c in also),
+        *(F.col(c).alias(f"also_{c}") for c in others),
     )
     dealt = seeds(rows, length).repartition("anchor").sortWithinPartitions("anchor")
     runs = (
@@ -229,7 +230,7 @@ def without_repeats(
         for batch in slices(batches, "text"):
             counts, removed, kept = [], [], []
             for t, found in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
-                words = t.encode().split()
+                words = (t or "").encode().split()
                 cover = np.zeros(len(words) + 1, np.int32)
                 for x in found or ():
                     cover[x["start"]] += 1
@@ -239,11 +240,17 @@ def without_repeats(
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if removed[-1] else words))
             yield pa.record_batch(
-                [*batch.columns[2:], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                [*batch.schema.names[2:], "n_words", "n_removed", "kept"],
+                [
+                    *([batch.column("text")] if text in also else []), *batch.columns[2:],
+                    pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()),
+                ],
+                [*names, "n_words", "n_removed", "kept"],
             )
 
-    joined = rows.join(runs, ["key", "check"], "left").select("text", "runs", "id", *(f"also_{c}" for c in also))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields[2:])
+    joined = rows.join(runs, ["key", "check"], "left").select("text", "runs", "id", *(f"also_{c}" for c in others))
+    fields = [(f.name, f.dataType.simpleString()) for f in joined.schema.fields[2:]]
+    fields = [*([(f"also_{text}", "string")] if text in also else []), *fields]
+    names = [name for name, _ in fields]
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields)
     cleaned = joined.mapInArrow(run, f"{schema}, n_words long, n_removed long, kept string")
     return cleaned.select(F.col("id").alias(key), *(F.col(f"also_{c}").alias(c) for c in also), "n_words", "n_removed", "kept")
