@@ -919,6 +919,54 @@ from means group by 1, 2
 """
 
 
+_LEG_DEPARTURES = _DEPARTURES.replace(CARRIER_FLIGHTS_SQL, """
+select * from flights where OP_UNIQUE_CARRIER = 'WN' and CANCELLED = 0 and TAIL_NUM is not null
+""")
+
+DEPARTURE_WEATHER_SQL = _DECODED + "," + _DEPARTURES.strip()[len("with "):] + """,
+zones as (select regexp_replace(icao, '^K', '') as ORIGIN, arg_min(time_zone, icao) as time_zone from airport_targets group by 1),
+z as (select t.*, zones.time_zone, timezone('UTC', timezone(zones.time_zone, t.departure)) as later
+      from t join zones using (ORIGIN) where t.departure is not null),
+u as (select *, case when timezone(time_zone, timezone('UTC', later - interval 1 hour)) = departure
+                     then later - interval 1 hour else later end as departure_utc from z),
+reports as (
+  select regexp_replace(airport_code, '^K', '') as code, try_strptime(DATE, '%Y-%m-%dT%H:%M:%S') as report_time, """ + ", ".join(
+    f"avg({m}) as {m}" for m in _MEASURES
+) + """
+  from decoded
+  where regexp_full_match(DATE, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}') and try_strptime(DATE, '%Y-%m-%dT%H:%M:%S') is not null
+  group by 1, 2
+)
+select u.ORIGIN, u.departure, u.departure_utc, r.report_time, epoch(u.departure_utc - r.report_time) / 60 as report_age_minutes,
+       """ + ", ".join(f"r.{m}" for m in _MEASURES) + """, u.ARR_DELAY, u.CANCELLED, u.DIVERTED
+from u asof left join reports r on u.ORIGIN = r.code and u.departure_utc >= r.report_time
+"""
+
+KNOCK_ON_DELAYS_SQL = "with recursive " + _LEG_DEPARTURES.strip()[len("with "):] + """,
+legs as (
+  select TAIL_NUM, departure, OP_CARRIER_FL_NUM, ORIGIN, DEST, max(ARR_DELAY) as delay,
+         row_number() over (partition by TAIL_NUM, cast(departure as date)
+                            order by departure, OP_CARRIER_FL_NUM, ORIGIN, DEST) as place
+  from t where departure is not null group by 1, 2, 3, 4, 5
+),
+late as (select *, cast(departure as date) as day from legs where delay >= 15),
+inherits as (
+  select l.*, b.place is not null as inherited
+  from late l left join late b
+    on b.TAIL_NUM = l.TAIL_NUM and b.day = l.day and b.place = l.place - 1 and b.DEST = l.ORIGIN
+),
+chain as (
+  select *, ORIGIN as source from inherits where not inherited
+  union all
+  select i.*, c.source from inherits i join chain c
+    on i.inherited and i.TAIL_NUM = c.TAIL_NUM and i.day = c.day and i.place = c.place + 1
+)
+select source as source_airport, ORIGIN as airport_code, count(*) as late_legs,
+       count(*) filter (inherited) as inherited_legs, sum(delay) as delay_minutes
+from chain group by 1, 2
+"""
+
+
 _NUMERIC_FEATURES = _TRAINING_COLUMNS[2:-4]
 
 FEATURE_NAMES_SQL = _index_query(
@@ -991,4 +1039,6 @@ def more_reference_sql() -> dict[str, str]:
         "airport_station_coverage": AIRPORT_STATION_COVERAGE_SQL,
         "disruption_index_train_fit": DISRUPTION_INDEX_TRAIN_FIT_SQL,
         "timezone_aligned_join": TIMEZONE_ALIGNED_JOIN_SQL,
+        "departure_weather": DEPARTURE_WEATHER_SQL,
+        "knock_on_delays": KNOCK_ON_DELAYS_SQL,
     }
