@@ -967,6 +967,25 @@ from chain group by 1, 2
 """
 
 
+BACKUP_WEATHER_STATIONS_SQL = _FIRST_AVAILABLE + f""",
+ids as (select USAF || {_PADDED_WBAN} as id, ICAO, radians(LAT) as lat, radians(LON) as lon from station_history),
+own as (select distinct ICAO as icao, id from ids where ICAO in (select icao from airport_targets)),
+places as (select distinct id, lat, lon from ids where lat is not null and lon is not null),
+years as (select unnest([2022, 2023, 2024]) as year),
+near as (
+  select a.icao, y.year, c.id, round(min(2 * 6371 * asin(sqrt(least(1,
+           pow(sin((c.lat - p.lat) / 2), 2) + cos(c.lat) * cos(p.lat) * pow(sin((c.lon - p.lon) / 2), 2))))), 3) as km
+  from own a join places p on p.id = a.id cross join years y
+  join places c on (a.icao, c.id) not in (select (icao, id) from own)
+  join archive_listing l on l.path = y.year || '/' || c.id || '.csv'
+  group by 1, 2, 3
+),
+best as (select icao, year, min((km, id)) as b from near group by 1, 2)
+select t.icao, y.year, exists (select 1 from ranked f where f.icao = t.icao and f.year = y.year) as own_available,
+       b[2] as station_id, y.year || '/' || b[2] || '.csv' as source_path, b[1] as distance_km
+from airport_targets t cross join years y left join best on best.icao = t.icao and best.year = y.year
+"""
+
 _NUMERIC_FEATURES = _TRAINING_COLUMNS[2:-4]
 
 FEATURE_NAMES_SQL = _index_query(
@@ -1039,6 +1058,7 @@ def more_reference_sql() -> dict[str, str]:
         "airport_station_coverage": AIRPORT_STATION_COVERAGE_SQL,
         "disruption_index_train_fit": DISRUPTION_INDEX_TRAIN_FIT_SQL,
         "timezone_aligned_join": TIMEZONE_ALIGNED_JOIN_SQL,
+        "backup_weather_stations": BACKUP_WEATHER_STATIONS_SQL,
         "departure_weather": DEPARTURE_WEATHER_SQL,
         "knock_on_delays": KNOCK_ON_DELAYS_SQL,
     }

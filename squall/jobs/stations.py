@@ -72,3 +72,9 @@ def airport_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each target airport keeps the same station from one study year to the next."""
     return stations.continuity(_first(Tables(spark, data_dir)))
+
+
+def backup_weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other station with a weather file, to stand in where an airport's own is absent or thin."""
+    t = Tables(spark, data_dir)
+    return stations.backups(t.station_history, t.airport_targets, t.archive_listing)

@@ -7,6 +7,8 @@ workspace, so calling it again only processes new files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,37 +19,52 @@ from squall.streaming.hourly import file_stream, latest, means_from_sums, run_to
 from squall.workspace import Workspace, hadoop_path
 
 KEYS = ("airport_code", "timestamp")
+#: Sums are kept for each file of the input, so that those of a replaced file stop counting.
+KEPT = (*KEYS, "input_file")
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table as a file stream, whether it is one Parquet file or a folder of them."""
+    """The input table as a file stream, whether it is one Parquet file or a folder of them; ``input_file`` is each row's file."""
     path = table_path(data_dir, name)
     p, fs = hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return file_stream(spark, path, SCHEMAS[name])
-    return file_stream(spark, data_dir.rstrip("/"), SCHEMAS[name], name_glob=f"{name}.parquet")
+        stream = file_stream(spark, path, SCHEMAS[name])
+    else:
+        stream = file_stream(spark, data_dir.rstrip("/"), SCHEMAS[name], name_glob=f"{name}.parquet")
+    return stream.select("*", F.col("_metadata.file_path").alias("input_file"))
+
+
+def _maintained(spark: SparkSession, data_dir: str, name: str, sums: DataFrame, folder: str) -> DataFrame:
+    """Streams the input's new files into ``sums``, and adds up those of the files that the input still has."""
+    base = Workspace(spark, data_dir).path("streams", folder)
+    run_to_end(sums, f"{base}/table", f"{base}/checkpoint", KEPT)
+    present = spark.read.parquet(table_path(data_dir, name)).select(F.col("_metadata.file_path").alias("input_file")).distinct()
+    own = latest(spark, f"{base}/table", KEPT).join(present, "input_file", "left_semi")
+    return own.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in own.columns if c not in KEPT))
 
 
-def flight_outcome_sums(stream: DataFrame, targets: DataFrame) -> DataFrame:
-    departures = flights.departure_times(flights.carrier_flights(stream, targets))
+def flight_outcome_sums(stream: DataFrame, targets: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    also = tuple(k for k in keys if k not in KEYS)
+    departures = flights.departure_times(flights.carrier_flights(stream, targets, also=also), also=also)
     renamed = departures.select(
         F.col("ORIGIN").alias("airport_code"),
         F.col("departure_hour").alias("timestamp"),
         "ARR_DELAY",
         "CANCELLED",
         "DIVERTED",
+        *also,
     )
-    return sums_and_counts(renamed, KEYS, ["ARR_DELAY", "CANCELLED", "DIVERTED"])
+    return sums_and_counts(renamed, keys, ["ARR_DELAY", "CANCELLED", "DIVERTED"])
 
 
 def flight_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly study-carrier outcomes per airport, maintained from a stream of flight records."""
-    ws = Workspace(spark, data_dir)
-    base = ws.path("streams", "flight_outcomes")
-    t = Tables(spark, data_dir)
-    sums = flight_outcome_sums(_table_stream(spark, data_dir, "flights"), t.airport_targets)
-    run_to_end(sums, f"{base}/table", f"{base}/checkpoint", KEYS)
-    table = latest(spark, f"{base}/table", KEYS)
+    """Hourly study-carrier outcomes per airport, maintained from a stream of flight records.
+
+    When an archive is landed again, its earlier rows stop counting.
+    """
+    stream = _table_stream(spark, data_dir, "flights")
+    sums = flight_outcome_sums(stream, Tables(spark, data_dir).airport_targets, KEPT)
+    table = _maintained(spark, data_dir, "flights", sums, "flight_outcomes_by_file")
     means = means_from_sums(table, KEYS, ["ARR_DELAY", "CANCELLED", "DIVERTED"])
     return means.select(
         *KEYS,
@@ -57,18 +74,18 @@ def flight_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_measure_sums(stream: DataFrame, files: DataFrame) -> DataFrame:
+def weather_measure_sums(stream: DataFrame, files: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Running sums per airport-hour of decoded lines from accepted files (stream-static join)."""
     lines = weather.accepted_lines(files, stream)
-    hours = weather.with_hour(weather.decode(lines))
-    return sums_and_counts(hours, KEYS, config.MEASURES)
+    hours = weather.with_hour(weather.decode(lines, also=tuple(k for k in keys if k not in KEYS)))
+    return sums_and_counts(hours, keys, config.MEASURES)
 
 
 def weather_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfilled hourly weather means per airport, maintained from a stream of report lines."""
-    ws = Workspace(spark, data_dir)
-    base = ws.path("streams", "weather_hourly")
-    t = Tables(spark, data_dir)
-    sums = weather_measure_sums(_table_stream(spark, data_dir, "weather_reports"), t.weather_files)
-    run_to_end(sums, f"{base}/table", f"{base}/checkpoint", KEYS)
-    return means_from_sums(latest(spark, f"{base}/table", KEYS), KEYS, config.MEASURES)
+    """Unfilled hourly weather means per airport, maintained from a stream of report lines.
+
+    When a file is landed again, its earlier lines stop counting.
+    """
+    stream = _table_stream(spark, data_dir, "weather_reports")
+    sums = weather_measure_sums(stream, Tables(spark, data_dir).weather_files, KEPT)
+    return means_from_sums(_maintained(spark, data_dir, "weather_reports", sums, "weather_hourly_by_file"), KEYS, config.MEASURES)

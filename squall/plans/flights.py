@@ -40,8 +40,8 @@ def with_departure(flights: DataFrame) -> DataFrame:
     )
 
 
-def departure_times(carrier: DataFrame) -> DataFrame:
-    """Flights with a valid scheduled departure and its hour; others are left out."""
+def departure_times(carrier: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Flights with a valid scheduled departure and its hour (and the columns ``also``); others are left out."""
     return (
         with_departure(carrier)
         .where(F.col("departure").isNotNull())
@@ -52,6 +52,7 @@ def departure_times(carrier: DataFrame) -> DataFrame:
             "ARR_DELAY",
             "CANCELLED",
             "DIVERTED",
+            *also,
         )
     )
 

@@ -28,10 +28,14 @@ def logged(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def cells(line: Column) -> Column:
-    """The cells of a comma-separated line, without the double quotes that may enclose them."""
+    """The cells of a comma-separated line, without the double quotes that may enclose them.
+
+    Within quotes a doubled quote stands for one.
+    """
     # With a comma before each cell, empty ones are found at both ends of the line too.
-    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',("[^"]*"|[^,"]*)'), F.lit(1))
-    return F.transform(found, lambda c: F.btrim(c, F.lit('"')))
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',("(?:[^"]|"")*"|[^,"]*)'), F.lit(1))
+    inner = lambda c: F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda c: F.when(c.startswith('"'), inner(c)).otherwise(c))
 
 
 def fetch_status(fetches: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ plan is computed in one job however many stations and years there are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,3 +160,59 @@ def continuity(first: DataFrame) -> DataFrame:
         "changed",
         F.coalesce(F.col("station_id") != F.col("previous_station_id"), F.lit(False)),
     )
+
+
+EARTH_KM = 6371.0
+
+
+def distances_km(stations: np.ndarray, airports: np.ndarray) -> np.ndarray:
+    """Great-circle distances between rows of latitude and longitude in degrees, one row for each station."""
+    (lat, lon), (to_lat, to_lon) = (np.radians(x.astype(float)).T for x in (stations, airports))
+    half = np.sin((lat[:, None] - to_lat) / 2) ** 2 + np.cos(lat)[:, None] * np.cos(to_lat) * np.sin((lon[:, None] - to_lon) / 2) ** 2
+    return 2 * EARTH_KM * np.arcsin(np.sqrt(np.minimum(half, 1)))
+
+
+def backups(
+    history: DataFrame, targets: DataFrame, listing: DataFrame, years: Sequence[int] = config.STUDY_YEARS
+) -> DataFrame:
+    """Per target airport and year, the nearest station with a weather file that isn't its own.
+
+    Each task measures its stations against all target airports, of which there is at most one for
+    each airport of the world, and sends on the nearest one for each. An airport whose stations have no
+    position, or a year without other files, has nulls. Distances are rounded to metres; ties go to
+    the smaller station id.
+    """
+    catalog = station_catalog(history, targets).select("icao", "station_id").distinct()
+    placed = history.where("LAT IS NOT NULL AND LON IS NOT NULL").select(station_id("USAF", "WBAN").alias("station_id"), "LAT", "LON").distinct()
+    offered = placed.withColumn("year", _years(years)).withColumn("path", source_path("year", "station_id")).join(listing.select("path"), "path", "left_semi")
+    airports = catalog.join(placed, "station_id").select("icao", "LAT", "LON").distinct().toPandas().sort_values("icao", ignore_index=True)
+    own = catalog.groupBy("station_id").agg(F.collect_set("icao").alias("icaos")).toPandas().set_index("station_id")["icaos"].to_dict()
+    names, first = np.unique(airports["icao"].to_numpy(str), return_index=True)
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for year, some in batch.sort_values("station_id").groupby("year") if len(names) else ():
+                far = np.minimum.reduceat(distances_km(some[["LAT", "LON"]].to_numpy(), airports[["LAT", "LON"]].to_numpy()), first, axis=1)
+                far = far.round(3)
+                for i, station in enumerate(some["station_id"]):
+                    far[i, np.isin(names, list(own.get(station, ())))] = np.inf
+                best = far.argmin(0)
+                found = pd.DataFrame({"icao": names, "year": year, "distance_km": far.min(0), "station_id": some["station_id"].to_numpy()[best]})
+                yield found[np.isfinite(found["distance_km"])]
+
+    found = (
+        offered.select("station_id", "LAT", "LON", "year")
+        .mapInPandas(nearest, "icao string, year int, distance_km double, station_id string")
+        .groupBy("icao", "year")
+        .agg(F.min(F.struct("distance_km", "station_id")).alias("best"))
+    )
+    first_choice = first_available(station_years(station_catalog(history, targets), years), listing).select("icao", "year", F.lit(True).alias("own"))
+    return (
+        targets.select("icao", _years(years).alias("year"))
+        .join(found, ["icao", "year"], "left")
+        .join(first_choice, ["icao", "year"], "left")
+        .select(
+            "icao", "year", F.coalesce("own", F.lit(False)).alias("own_available"), F.col("best.station_id").alias("station_id"),
+            F.when(F.col("best").isNotNull(), source_path("year", "best.station_id")).alias("source_path"), F.col("best.distance_km").alias("distance_km"),
+        )
+    )

@@ -100,14 +100,15 @@ def report_airports(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "airport_code", "DATE", *PACKED_COLUMNS)
 
 
-def decode(lines: DataFrame, marker_as_missing: bool = False) -> DataFrame:
-    """Ten numeric measures per line; DATE stays text."""
+def decode(lines: DataFrame, marker_as_missing: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+    """Ten numeric measures per line (and the columns ``also``); DATE stays text."""
     measures = decoded_measures(marker_as_missing)
     return lines.select(
         "file_name",
         "airport_code",
         "DATE",
         *[measures[m].alias(m) for m in config.MEASURES],
+        *also,
     )
 
 

@@ -169,10 +169,12 @@ def _flight_rows(columns: Sequence[str]):
                         members = [m for m in archive.namelist() if m.lower().endswith(".csv")]
                         if not members:
                             raise ValueError("archive holds no CSV file")
-                        frame = pd.concat([_read_text_csv(archive.read(m), wanted) for m in members], ignore_index=True)
-                    missing = [c for c in config.FLIGHT_COLUMNS if c in wanted and c not in frame.columns]
-                    if missing:
-                        raise ValueError("missing columns: " + ",".join(missing))
+                        frames = {m: _read_text_csv(archive.read(m), wanted) for m in members}
+                    needed = [c for c in config.FLIGHT_COLUMNS if c in wanted]
+                    for member, part in frames.items():
+                        if missing := [c for c in needed if c not in part.columns]:
+                            raise ValueError(f"missing columns in {member}: " + ",".join(missing))
+                    frame = pd.concat(frames.values(), ignore_index=True)
                 except Exception as exc:  # unreadable archive: reported, not fatal
                     yield pd.DataFrame(
                         [[name, mtime, f"{type(exc).__name__}: {exc}"] + [None] * len(FLIGHT_CELLS)],
@@ -200,7 +202,7 @@ def parse_flight_archives(
     only: list[str] | None = None,
 ) -> DataFrame:
     """Rows of all CSVs inside each archive, only ``columns`` read; an archive that
-    cannot be opened or lacks a needed column gives one row with ``error`` set.
+    cannot be opened, or any CSV of which lacks a needed column, gives one row with ``error`` set.
     ``only`` names the archives to read; without it, all of the folder are."""
     files = _binary_files(spark, folder, glob, only)
     parsed = files.select("path", "modificationTime", "content").mapInPandas(
@@ -293,11 +295,21 @@ def replace_files(rows: DataFrame, path: str) -> None:
     )
 
 
+def clear_files(rows: DataFrame, path: str, names: list[str]) -> None:
+    """Leave the source files ``names`` without rows in a table that ``replace_files`` stored."""
+    escape = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    none = rows.drop("file_name").limit(0)
+    for name in names:
+        folder = f"{path}/file_name={escape(name)}"
+        if path_exists(rows.sparkSession, folder):
+            none.write.mode("overwrite").parquet(folder)
+
+
 def land_weather_files(spark: SparkSession, folder: str, data_dir: str, glob: str = "*.csv") -> None:
     """Add raw weather CSVs to the weather_files and weather_reports tables of ``data_dir``.
 
     Files landed before are skipped unless their modification time has changed; then
-    their lines are replaced. Reports keep their line number as ``line_no``. The
+    their lines are replaced, by none if they have no more. Reports keep their line number as ``line_no``. The
     file table is written last, so what a stopped run left undone is landed by the next.
     """
     files = table_path(data_dir, "weather_files")
@@ -307,7 +319,10 @@ def land_weather_files(spark: SparkSession, folder: str, data_dir: str, glob: st
     )
     lines = parsed.where(F.col("line_no").isNotNull())
     cells = [F.col(c) for c, _ in schema_fields("weather_reports")]
-    replace_files(lines.select(*cells, "line_no"), table_path(data_dir, "weather_reports"))
+    reports = table_path(data_dir, "weather_reports")
+    replace_files(lines.select(*cells, "line_no"), reports)
+    emptied = parsed.where("line_no IS NULL AND header IS NOT NULL AND n_lines = 0").select("file_name").collect()
+    clear_files(lines.select(*cells, "line_no"), reports, [r.file_name for r in emptied])
     replace_files(weather_files_table(parsed), files)
 
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import zipfile
 
+from squall.jobs.streams import flight_outcomes_stream, weather_hourly_stream
 from squall.jobs.weather import late_weather_reports
+from squall.plans.landing import cells
+from pyspark.sql import functions as F
+
 from squall.sources import files
 from squall.sources.tables import read_table
 
@@ -82,3 +86,57 @@ def test_csv_output_keeps_blank_text_and_nulls_apart(spark, scratch):
     files.write_csv(spark.createDataFrame(rows, schema), path)
     back = files.read_written_csv(spark, path, schema).collect()
     assert {tuple(r) for r in back} == set(rows)
+
+
+def _weather_file(folder: str, name: str, temperatures: list[int], when: int) -> None:
+    """A made-up weather file with a report for each hour."""
+    lines = ["STATION,DATE,TMP,WND,VIS"]
+    lines += [f"7256500300,2022-01-01T{h:02}:00:00,\"+{t:04},1\",\"270,1,N,0046,1\",\"016093,1,9,9\"" for h, t in enumerate(temperatures)]
+    path = os.path.join(folder, name)
+    with open(path, "w") as out:
+        out.write("\n".join(lines))
+    os.utime(path, (when, when))
+
+
+def test_a_file_fetched_again_replaces_its_lines_also_by_none(spark, scratch):
+    raw, data = os.path.join(scratch, "raw"), os.path.join(scratch, "data")
+    os.makedirs(raw)
+    temperatures = lambda: [(r.airport_code, r.temp_c) for r in weather_hourly_stream(spark, data).orderBy("airport_code", "timestamp").collect()]
+    _weather_file(raw, "KDEN_2022.csv", [10, 20], 1_700_000_000)
+    _weather_file(raw, "KATL_2022.csv", [30], 1_700_000_000)
+    files.land_weather_files(spark, raw, data)
+    assert temperatures() == [("KATL", 3.0), ("KDEN", 1.0), ("KDEN", 2.0)]
+    _weather_file(raw, "KDEN_2022.csv", [50], 1_700_000_100)
+    files.land_weather_files(spark, raw, data)
+    assert temperatures() == [("KATL", 3.0), ("KDEN", 5.0)]
+    _weather_file(raw, "KDEN_2022.csv", [], 1_700_000_200)
+    files.land_weather_files(spark, raw, data)
+    assert [r.file_name for r in read_table(spark, data, "weather_reports").collect()] == ["KATL_2022.csv"]
+    assert temperatures() == [("KATL", 3.0)]
+
+
+def test_a_replaced_archive_counts_once_in_the_stream(spark, scratch):
+    raw, data = os.path.join(scratch, "raw"), os.path.join(scratch, "data")
+    os.makedirs(raw)
+    spark.sql("SELECT 'KDEN' AS icao, 'America/Denver' AS time_zone, now() AS added_at").write.parquet(f"{data}/airport_targets.parquet")
+    for delay, when in ((10, 1_700_000_000), (30, 1_700_000_100)):  # made-up flight, corrected later
+        _archive(raw, 1, [f"2022-01-01,WN,DEN,930,{delay},0,0"], when)
+        files.land_flight_archives(spark, raw, data)
+        assert [r.avg_arr_delay for r in flight_outcomes_stream(spark, data).collect()] == [delay]
+
+
+def test_an_archive_with_one_incomplete_file_is_left_out_whole(spark, scratch):
+    raw, data = os.path.join(scratch, "raw"), os.path.join(scratch, "data")
+    os.makedirs(raw)
+    _archive(raw, 1, ["2022-01-01,WN,DEN,930,5,0,0"], 1_700_000_000)
+    with zipfile.ZipFile(os.path.join(raw, "T_ONTIME_REPORTING_2022_1.zip"), "a") as archive:
+        archive.writestr("more.csv", "FL_DATE,OP_UNIQUE_CARRIER,ORIGIN\n2022-01-02,WN,DEN")
+    errors = [r.error for r in files.land_flight_archives(spark, raw, data).collect()]
+    assert len(errors) == 1 and "more.csv: CRS_DEP_TIME,ARR_DELAY,CANCELLED,DIVERTED" in errors[0]
+    assert not _parts(f"{data}/flights.parquet")
+
+
+def test_quoted_cells_may_hold_quotes_and_commas(spark):
+    line = '1,"he said ""a,b"" ok",5,,"",x'
+    found = spark.createDataFrame([(line,)], "line string").select(cells(F.col("line"))).first()[0]
+    assert found == ["1", 'he said "a,b" ok', "5", "", "", "x"]

@@ -73,6 +73,7 @@ JOBS = {
     "fill_carry_audit": weather.fill_carry_audit,
     "flight_archive_landing": landing.flight_archive_landing,
     "station_continuity_audit": stations.station_continuity_audit,
+    "backup_weather_stations": stations.backup_weather_stations,
     "departure_weather": delays.departure_weather,
     "knock_on_delays": delays.knock_on_delays,
 }
