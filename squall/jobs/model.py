@@ -10,6 +10,7 @@ earlier models as they were.
 from __future__ import annotations
 
 import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from squall import __version__, config
 from squall.jobs.training import TRAINING_INPUTS, prepare, training_rows
 from squall.operators.metrics import regression_metrics
-from squall.plans import features, model, reports, scenarios
+from squall.plans import features, model, ranges, reports, scenarios
 from squall.plans.targets import keep_target_iata
 from squall.sources.files import write_csv
 from squall.sources.tables import Tables, table_path
@@ -185,6 +186,24 @@ def weather_variance_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("r2_loss", F.lit(rows[0][-1]).cast("double") - F.col("r2"))
 
 
+def predicted_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out prediction with a range that should hold the true disruption nine times in ten.
+
+    The earlier half of the held-out hours sets the margins, the later half checks them. Margins and
+    the share of checking rows inside their range are stored beside the model, for scoring new
+    hours and scenarios.
+    """
+    run = trained_model(spark, data_dir)
+    rows = ranges.calibration_split(
+        run.predictions().select("airport_code", "timestamp", F.col("label").alias("actual"), F.col("Raw_Prediction").alias("predicted"))
+    )
+    margins = ranges.error_margins(rows.where("is_calibration"), "actual", "predicted")
+    found = run.workspace.write(ranges.with_ranges(rows, margins, "actual", "predicted"), run.folder, "ranges")
+    covered = found.where("NOT is_calibration").agg(F.avg(F.col("covered").cast("double"))).first()[0]
+    run.workspace.write_text(json.dumps({"margins": margins, "covered_share": covered}), run.folder, "range_margins")
+    return found.select("airport_code", "timestamp", "is_calibration", "actual", "predicted", "low", "high", "covered")
+
+
 def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the model trained on the time-ordered split, per airport and overall."""
     run = trained_model(spark, data_dir, order="time")

@@ -986,6 +986,20 @@ select t.icao, y.year, exists (select 1 from ranked f where f.icao = t.icao and
 from airport_targets t cross join years y left join best on best.icao = t.icao and best.year = y.year
 """
 
+STORM_SPELLS_SQL = _DECODED + """,
+stormy as (
+  select *, try_strptime(DATE, '%Y-%m-%dT%H:%M:%S') as reported from decoded
+  where regexp_full_match(DATE, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+    and (is_thunder = 1 or is_snow = 1 or wind_speed_ms > 15)
+),
+gaps as (select *, coalesce(reported - lag(reported) over w >= interval 6 hour, true) as begins
+         from stormy where reported is not null window w as (partition by airport_code order by reported)),
+numbered as (select *, sum(begins::int) over (partition by airport_code order by reported rows unbounded preceding) as spell from gaps)
+select airport_code, min(reported) as started, max(reported) as ended, count(*) as reports, max(wind_speed_ms) as max_wind_ms,
+       min(visibility_m) as min_visibility_m, bool_or(is_thunder = 1) as had_thunder, bool_or(is_snow = 1) as had_snow
+from numbered group by airport_code, spell
+"""
+
 _NUMERIC_FEATURES = _TRAINING_COLUMNS[2:-4]
 
 FEATURE_NAMES_SQL = _index_query(
@@ -1059,6 +1073,7 @@ def more_reference_sql() -> dict[str, str]:
         "disruption_index_train_fit": DISRUPTION_INDEX_TRAIN_FIT_SQL,
         "timezone_aligned_join": TIMEZONE_ALIGNED_JOIN_SQL,
         "backup_weather_stations": BACKUP_WEATHER_STATIONS_SQL,
+        "storm_spells": STORM_SPELLS_SQL,
         "departure_weather": DEPARTURE_WEATHER_SQL,
         "knock_on_delays": KNOCK_ON_DELAYS_SQL,
     }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import config
-from squall.plans import flights, weather
+from squall.plans import flights, storms, weather
 from squall.sources.tables import SCHEMAS, Tables, table_path
 from squall.streaming.hourly import file_stream, latest, means_from_sums, run_to_end, sums_and_counts
 from squall.workspace import Workspace, hadoop_path
@@ -34,12 +34,16 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream.select("*", F.col("_metadata.file_path").alias("input_file"))
 
 
-def _maintained(spark: SparkSession, data_dir: str, name: str, sums: DataFrame, folder: str) -> DataFrame:
-    """Streams the input's new files into ``sums``, and adds up those of the files that the input still has."""
+def _kept(spark: SparkSession, data_dir: str, name: str, aggregated: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Streams the input's new files into ``aggregated`` and returns its rows for the files that the input still has."""
     base = Workspace(spark, data_dir).path("streams", folder)
-    run_to_end(sums, f"{base}/table", f"{base}/checkpoint", KEPT)
+    run_to_end(aggregated, f"{base}/table", f"{base}/checkpoint", keys)
     present = spark.read.parquet(table_path(data_dir, name)).select(F.col("_metadata.file_path").alias("input_file")).distinct()
-    own = latest(spark, f"{base}/table", KEPT).join(present, "input_file", "left_semi")
+    return latest(spark, f"{base}/table", keys).join(present, "input_file", "left_semi")
+
+
+def _maintained(spark: SparkSession, data_dir: str, name: str, sums: DataFrame, folder: str) -> DataFrame:
+    own = _kept(spark, data_dir, name, sums, folder, KEPT)
     return own.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in own.columns if c not in KEPT))
 
 
@@ -89,3 +93,22 @@ def weather_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _table_stream(spark, data_dir, "weather_reports")
     sums = weather_measure_sums(stream, Tables(spark, data_dir).weather_files, KEPT)
     return means_from_sums(_maintained(spark, data_dir, "weather_reports", sums, "weather_hourly_by_file"), KEYS, config.MEASURES)
+
+
+def storm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm spells per airport, maintained from a stream of report lines.
+
+    The stream keeps the stormy times of each file, so a late line joins the spells on both sides of
+    it, and a file landed again replaces its own.
+    """
+    stream = _table_stream(spark, data_dir, "weather_reports")
+    lines = weather.accepted_lines(Tables(spark, data_dir).weather_files, stream)
+    times = storms.stormy_times(lines, also=("input_file",))
+    kept = _kept(spark, data_dir, "weather_reports", times, "stormy_times", ("airport_code", "report_time", "input_file"))
+    return storms.spells(
+        kept.groupBy("airport_code", "report_time").agg(
+            F.sum("reports").alias("reports"),
+            *(F.max(c).alias(c) for c in ("max_wind_ms", "had_thunder", "had_snow")),
+            F.min("min_visibility_m").alias("min_visibility_m"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import zipfile
 
-from squall.jobs.streams import flight_outcomes_stream, weather_hourly_stream
+from squall.jobs.streams import flight_outcomes_stream, storm_spells, weather_hourly_stream
 from squall.jobs.weather import late_weather_reports
 from squall.plans.landing import cells
 from pyspark.sql import functions as F
@@ -140,3 +140,19 @@ def test_quoted_cells_may_hold_quotes_and_commas(spark):
     line = '1,"he said ""a,b"" ok",5,,"",x'
     found = spark.createDataFrame([(line,)], "line string").select(cells(F.col("line"))).first()[0]
     assert found == ["1", 'he said "a,b" ok', "5", "", "", "x"]
+
+
+def test_a_late_file_joins_two_storm_spells(spark, scratch):
+    raw, data = os.path.join(scratch, "raw"), os.path.join(scratch, "data")
+    os.makedirs(raw)
+
+    def spells_after(name: str, hours: list[int]) -> list[tuple]:
+        # Made-up reports with a wind of 20 m/s.
+        lines = [f'2022-01-01T{h:02}:00:00,"+0010,1","270,1,N,0200,1","009000,1,9,9"' for h in hours]
+        with open(os.path.join(raw, name), "w") as out:
+            out.write("\n".join(["DATE,TMP,WND,VIS", *lines]))
+        files.land_weather_files(spark, raw, data)
+        return [(r.started.hour, r.ended.hour, r.reports) for r in storm_spells(spark, data).orderBy("started").collect()]
+
+    assert spells_after("KDEN_2022.csv", [2, 4, 10, 15]) == [(2, 4, 2), (10, 15, 2)]
+    assert spells_after("KDEN_late.csv", [7, 7]) == [(2, 15, 6)]

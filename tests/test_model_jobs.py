@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import shutil
 
@@ -56,6 +57,20 @@ def test_jobs_agree_with_the_stored_predictions(spark, sf001, few_trees):
     assert grid.groupBy("airport_code").count().select("count").distinct().count() == 1
 
 
+def test_ranges_follow_from_the_earlier_half_and_hold_most_of_the_later(spark, sf001, few_trees):
+    rows = jobs.predicted_score_ranges(spark, sf001).toPandas().sort_values(["timestamp", "airport_code"])
+    m = len(rows) // 2
+    assert rows["is_calibration"].tolist() == [True] * m + [False] * (len(rows) - m)
+    errors = sorted((rows["actual"] - rows["predicted"])[:m])
+    low, high = errors[max(1, (m + 1) // 20) - 1], errors[min(m, -(-19 * (m + 1) // 20)) - 1]
+    assert rows["low"].tolist() == pytest.approx((rows["predicted"] + low).tolist())
+    assert rows["high"].tolist() == pytest.approx((rows["predicted"] + high).tolist())
+    assert (rows["covered"] == ((rows["low"] <= rows["actual"]) & (rows["actual"] <= rows["high"]))).all()
+    assert 0.75 < rows["covered"][m:].mean() <= 1
+    run = jobs.trained_model(spark, sf001)
+    assert json.loads(run.workspace.read_text(run.folder, "range_margins"))["margins"] == pytest.approx([low, high])
+
+
 def test_known_and_unknown_hours_cover_the_weather_once(spark, sf001, few_trees):
     keys = ["airport_code", "timestamp"]
     unlabelled = jobs.score_unlabelled_hours(spark, sf001)

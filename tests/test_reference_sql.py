@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from squall.jobs import delays, flights, landing, model, reports, stations, training, weather
+from squall.jobs import delays, flights, landing, model, reports, stations, streams, training, weather
 from squall.jobs.reference_sql import reference_sql
 
 from .compare import assert_same
@@ -74,6 +74,7 @@ JOBS = {
     "flight_archive_landing": landing.flight_archive_landing,
     "station_continuity_audit": stations.station_continuity_audit,
     "backup_weather_stations": stations.backup_weather_stations,
+    "storm_spells": streams.storm_spells,
     "departure_weather": delays.departure_weather,
     "knock_on_delays": delays.knock_on_delays,
 }
