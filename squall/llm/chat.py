@@ -49,44 +49,36 @@ def branch_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best ``branches`` root-to-leaf paths of each tree, with ``branch`` (its rank).
 
     ``messages`` has ``tree``, ``place`` (unique in its tree and above its parent's), ``parent``
-    (a place; a root has none), ``role``, ``text`` and ``score``. A message that is the only
-    reply to the one just before it continues that one's run, so however long a conversation
-    is, only its branchings count as levels. Self-joins then lengthen all paths by one run a
-    round until every one has reached a leaf. Paths rank by total score, null counting as
-    0, then by the later last run. A message whose parent isn't there belongs to no path.
+    (a place; a root has none), ``role``, ``text`` and ``score``. Self-joins double the distance that
+    every message sees upwards, so that a path of n messages takes about log2(n) of them, and add
+    up scores on the way. The best leaves then gather all messages above them by the same
+    distances, longest first. Paths rank by total score, null counting as 0, then by the later
+    leaf. A message whose parent isn't there belongs to no path. Without messages, there are no paths.
     """
-    in_tree = Window.partitionBy("tree").orderBy("place")
-    siblings = Window.partitionBy("tree", "parent")
-    goes_on = (F.col("parent") == F.lag("place").over(in_tree)) & (F.count("*").over(siblings) == 1)
-    begun = messages.withColumn("start", F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("place")))
-    inside = begun.withColumn("run", F.max("start").over(in_tree)).drop("start")
-    heads = inside.where("place = run").select("tree", "run", "parent")
-    runs = inside.groupBy("tree", "run").agg(F.sum(F.coalesce("score", F.lit(0.0))).alias("score"))
-    runs = runs.alias("r").join(heads.alias("h"), F.expr("r.tree <=> h.tree AND r.run = h.run")).select("r.*", "h.parent")
-    above = runs.where("parent IS NOT NULL").alias("c").join(
-        inside.select("tree", "place", F.col("run").alias("up")).alias("p"),
-        F.expr("c.tree <=> p.tree AND c.parent = p.place"),
-    )
-    replies = stored(above.select("c.tree", "c.run", "c.score", "p.up"))
-    roots = runs.where("parent IS NULL").select("tree", F.array("run").alias("path"), "run", "score")
-    if replies.isEmpty():
-        paths = roots
-    else:
-        front, paths = stored(roots), None
-        while not front.isEmpty():
-            last = F.expr("f.tree <=> n.tree AND f.run = n.up")
-            leaves = front.alias("f").join(replies.alias("n"), last, "left_anti")
-            paths = leaves if paths is None else paths.unionByName(leaves)
-            front = stored(
-                front.alias("f").join(replies.alias("n"), last).select(
-                    "f.tree", F.array_append("f.path", F.col("n.run")).alias("path"), "n.run", (F.col("f.score") + F.col("n.score")).alias("score")
+    up = F.col("parent").cast("long").alias("up")
+    hops = [stored(messages.select("tree", F.col("place").cast("long").alias("place"), up, F.coalesce("score", F.lit(0.0)).alias("score"), F.lit(True).alias("whole")))]
+    replied = hops[0].select("tree", F.col("up").alias("place")).where("place IS NOT NULL").distinct()
+    while not hops[-1].where("up IS NOT NULL").isEmpty():
+        further = hops[-1].alias("m").join(hops[-1].alias("above"), F.expr("m.tree <=> above.tree AND m.up = above.place"), "left")
+        hops.append(
+            stored(
+                further.select(
+                    "m.tree",
+                    "m.place",
+                    "above.up",
+                    (F.col("m.score") + F.coalesce("above.score", F.lit(0.0))).alias("score"),
+                    (F.col("m.whole") & (F.col("m.up").isNull() | F.coalesce("above.whole", F.lit(False)))).alias("whole"),
                 )
             )
-    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("run")))
-    chosen = paths.withColumn("branch", rank).where(F.col("branch") <= branches)
-    steps = chosen.select("tree", "branch", F.explode("path").alias("run"))
-    return inside.alias("m").join(steps.alias("s"), F.expr("m.tree <=> s.tree AND m.run = s.run")).select(
-        "m.tree", "s.branch", "m.place", "m.role", "m.text"
+        )
+    leaves = hops[-1].where("whole").alias("m").join(replied.alias("r"), F.expr("m.tree <=> r.tree AND m.place = r.place"), "left_anti")
+    rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("place")))
+    paths = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", "place")
+    for hop in reversed(hops[:-1]):
+        seen = paths.alias("p").join(hop.alias("h"), F.expr("p.tree <=> h.tree AND p.place = h.place"))
+        paths = seen.select("p.tree", "p.branch", F.explode(F.array_compact(F.array("p.place", "h.up"))).alias("place"))
+    return messages.alias("m").join(paths.alias("p"), F.expr("m.tree <=> p.tree AND m.place = p.place")).select(
+        "m.tree", "p.branch", "m.place", "m.role", "m.text"
     )
 
 

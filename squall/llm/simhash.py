@@ -17,6 +17,8 @@ from squall.llm.components import components
 HASH_SEED = 42
 #: Shingle hashes whose bits are counted at once.
 BLOCK = 50_000
+#: Fingerprints that may share a segment's value before they are linked by whole fingerprints.
+CROWD = 64
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -47,30 +49,45 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", t
     return rows.mapInArrow(run, f"key {kind}, fingerprint long").withColumnRenamed("key", key)
 
 
-def links(distinct: DataFrame, segments: int = 4) -> DataFrame:
-    """Links ``a``, ``b`` that join all distinct fingerprints at two bits or fewer.
+def _segments(rows: DataFrame, balls: bool) -> DataFrame:
+    """Each ``fingerprint`` under the ``value`` of either 32-bit ``segment``; with ``balls``, also under all one bit away."""
+    low, high = F.col("fingerprint").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned("fingerprint", 32)
+    halves = rows.select("fingerprint", F.posexplode(F.array(low, high)).alias("segment", "value"))
+    if not balls:
+        return halves
+    flips = F.explode(F.lit([0, *(1 << bit for bit in range(32))]).cast("array<bigint>")).alias("flip")
+    return halves.select("*", flips).select("fingerprint", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+
+
+def _links_of_crowd(rows: DataFrame) -> DataFrame:
+    """Links among fingerprints of which very many share a segment.
 
-    The index takes each fingerprint under every value within one bit of it, segment by
-    segment. Two fingerprints that differ in one or two bits, in the same segment or in two,
-    then share an entry: each side covers one of the bits. An entry holds 65 fingerprints at
-    most, however many near copies there are, so its members are linked in a chain
-    and no group is ever expanded into all its pairs. Every link's whole distance is verified.
+    Each is entered whole and with every single bit flipped. Two that differ in one or two bits
+    share an entry, which holds 65 at most; its members are linked in a chain.
     """
-    width = 64 // segments
-    balls = [
-        F.transform(
-            F.sequence(F.lit(s * width), F.lit((s + 1) * width - 1)),
-            lambda bit: F.col("fingerprint").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)),
-        )
-        for s in range(segments)
-    ]
-    entries = distinct.select("fingerprint", F.explode(F.concat(F.array("fingerprint"), *balls)).alias("entry"))
+    flips = F.explode(F.lit([0, *(1 << bit for bit in range(63)), -(1 << 63)]).cast("array<bigint>")).alias("flip")
+    entries = rows.select("fingerprint", flips).withColumn("entry", F.col("fingerprint").bitwiseXOR(F.col("flip")))
     before = F.lag("fingerprint").over(Window.partitionBy("entry").orderBy("fingerprint"))
-    return (
-        entries.select(F.col("fingerprint").alias("a"), before.alias("b"))
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)
-        .distinct()
-    )
+    return entries.select(F.col("fingerprint").alias("a"), before.alias("b"))
+
+
+def links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Links ``a``, ``b`` that join all distinct fingerprints at two bits or fewer.
+
+    Of two such fingerprints, one of the two segments differs in one bit at most. So each
+    looks up all values within one bit of its own in the table of that segment, and the whole
+    distance to every match is verified. A value that more than ``crowd`` fingerprints share, as
+    large groups of near copies do, is left out of the tables, so that no group expands into all
+    its pairs. Such a value's fingerprints are still linked to others by looking those up, and
+    among themselves by whole fingerprints.
+    """
+    tables = _segments(distinct, balls=False)
+    crowded = stored(tables.groupBy("segment", "value").count().where(F.col("count") > crowd).select("segment", "value"))
+    table = tables.join(crowded, ["segment", "value"], "left_anti").withColumnRenamed("fingerprint", "b")
+    matches = _segments(distinct, balls=True).withColumnRenamed("fingerprint", "a").join(table, ["segment", "value"]).select("a", "b")
+    crowds = tables.join(crowded, ["segment", "value"], "left_semi").select("fingerprint").distinct()
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2
+    return matches.unionByName(_links_of_crowd(crowds)).where(near & (F.col("a") != F.col("b")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
