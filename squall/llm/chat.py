@@ -11,6 +11,8 @@ here is DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,31 +54,29 @@ def branch_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     (a place; a root has none), ``role``, ``text`` and ``score``. Self-joins double the distance that
     every message sees upwards, so that a path of n messages takes about log2(n) of them, and add
     up scores on the way. The best leaves then gather all messages above them by the same
-    distances, longest first. Paths rank by total score, null counting as 0, then by the later
+    distances, longest first. Messages that see their root take no further part, so a long
+    conversation costs the short ones nothing. Paths rank by total score, null counting as 0, then by the later
     leaf. A message whose parent isn't there belongs to no path. Without messages, there are no paths.
     """
     up = F.col("parent").cast("long").alias("up")
     hops = [stored(messages.select("tree", F.col("place").cast("long").alias("place"), up, F.coalesce("score", F.lit(0.0)).alias("score"), F.lit(True).alias("whole")))]
     replied = hops[0].select("tree", F.col("up").alias("place")).where("place IS NOT NULL").distinct()
-    while not hops[-1].where("up IS NOT NULL").isEmpty():
-        further = hops[-1].alias("m").join(hops[-1].alias("above"), F.expr("m.tree <=> above.tree AND m.up = above.place"), "left")
-        hops.append(
-            stored(
-                further.select(
-                    "m.tree",
-                    "m.place",
-                    "above.up",
-                    (F.col("m.score") + F.coalesce("above.score", F.lit(0.0))).alias("score"),
-                    (F.col("m.whole") & (F.col("m.up").isNull() | F.coalesce("above.whole", F.lit(False)))).alias("whole"),
-                )
-            )
-        )
-    leaves = hops[-1].where("whole").alias("m").join(replied.alias("r"), F.expr("m.tree <=> r.tree AND m.place = r.place"), "left_anti")
+    done = [hops[0].where("up IS NULL")]
+    while not (going := hops[-1].where("up IS NOT NULL")).isEmpty():
+        known = reduce(DataFrame.unionByName, done, going)
+        further = going.alias("m").join(known.alias("above"), F.expr("m.tree <=> above.tree AND m.up = above.place"), "left")
+        score = F.col("m.score") + F.coalesce("above.score", F.lit(0.0))
+        hops.append(stored(further.select("m.tree", "m.place", "above.up", score.alias("score"), F.coalesce("above.whole", F.lit(False)).alias("whole"))))
+        done.append(hops[-1].where("up IS NULL"))
+    ends = reduce(DataFrame.unionByName, done).where("whole")
+    leaves = ends.alias("m").join(replied.alias("r"), F.expr("m.tree <=> r.tree AND m.place = r.place"), "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("place")))
-    paths = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", "place")
+    found = [stored(leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", "place"))]
     for hop in reversed(hops[:-1]):
-        seen = paths.alias("p").join(hop.alias("h"), F.expr("p.tree <=> h.tree AND p.place = h.place"))
-        paths = seen.select("p.tree", "p.branch", F.explode(F.array_compact(F.array("p.place", "h.up"))).alias("place"))
+        below = reduce(DataFrame.unionByName, found).alias("p")
+        above = below.join(hop.where("up IS NOT NULL").alias("h"), F.expr("p.tree <=> h.tree AND p.place = h.place"))
+        found.append(stored(above.select("p.tree", "p.branch", F.col("h.up").alias("place"))))
+    paths = reduce(DataFrame.unionByName, found)
     return messages.alias("m").join(paths.alias("p"), F.expr("m.tree <=> p.tree AND m.place = p.place")).select(
         "m.tree", "p.branch", "m.place", "m.role", "m.text"
     )
