@@ -14,15 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors that centres are fitted on, vectors a list should hold, and lists at most.
 FITTED, PER_LIST, MOST_LISTS = 20_000, 400, 4096
-#: Share of lists that a query probes, and how many at least.
-PROBED_SHARE, PROBED_LEAST = 0.65, 12
-#: Vectors of a list that are searched together; longer lists are split.
-CHUNK = 10_000
+#: Share of true neighbours that the probed lists should hold, the queries it is measured on, and lists probed at least.
+RECALL, MEASURED, PROBED_LEAST = 0.96, 500, 12
+#: Vectors of a list, and queries of a list, that meet in one group; longer lists are split.
+CHUNK, ASKED = 10_000, 10_000
 #: Dimensions read between two tests, and how many deviations beyond the best a vector is dropped at.
 STEP, CERTAINTY = 16, 2.1
 
@@ -33,14 +33,20 @@ def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Lists:
-    """Centres, the rotation, and which lists a query at a centre's place would probe."""
+    """Centres, the rotation, and how many lists a query probes."""
 
     centres: np.ndarray
     rotation: np.ndarray
+    probed: int
 
 
-def fit(sample: np.ndarray, total: int, rounds: int = 8, seed: int = 3) -> Lists:
-    """Centres by k-means on a sample of ``total`` vectors."""
+def fit(sample: np.ndarray, total: int, k: int = 10, rounds: int = 8, seed: int = 3) -> Lists:
+    """Centres by k-means on a sample of ``total`` vectors, and the probes that find the ``k`` nearest.
+
+    Vectors of the sample are searched for in full; as many lists are probed as hold ``RECALL`` of
+    what that finds. Clustered vectors need few lists, shapeless ones most. Neighbours
+    in a sample lie farther away than in the whole table, so this errs towards more lists.
+    """
     random = np.random.default_rng(seed)
     distinct = np.unique(sample, axis=0)
     wanted = int(np.clip(total // PER_LIST, 1, min(MOST_LISTS, len(distinct))))
@@ -52,7 +58,15 @@ def fit(sample: np.ndarray, total: int, rounds: int = 8, seed: int = 3) -> Lists
         sizes = np.bincount(near, minlength=wanted)
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
     rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0]
-    return Lists(centres, rotation)
+    picked = random.choice(len(distinct), min(MEASURED, len(distinct)), replace=False)
+    apart = _distances(distinct[picked], distinct)
+    apart[np.arange(len(picked)), picked] = np.inf
+    nearest_found = apart.argsort(1)[:, : min(k, len(distinct) - 1)]
+    lists = _distances(distinct, centres).argmin(1)
+    places = _distances(distinct[picked], centres).argsort(1).argsort(1)
+    needed = np.take_along_axis(places, lists[nearest_found], 1) + 1
+    probed = int(np.quantile(needed, RECALL, method="higher")) if needed.size else 1
+    return Lists(centres, rotation, max(PROBED_LEAST, probed))
 
 
 def scan(vectors: np.ndarray, blocks: np.ndarray, keys: np.ndarray, query: np.ndarray, turned: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +98,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
 
     Both tables hold ``key`` and ``vector``. A vector with the query's own key is no candidate.
     Rows with a null key, and vectors that are null, zero, hold nulls or non-finite numbers, or have
-    another length than most, take no part. Equal distances go to the smaller key. A list that
-    many equal vectors fill is split into chunks, each searched by itself.
+    another length than most, take no part. Equal distances go to the smaller key. Repeated rows of a vector are
+    candidates each; equal queries are answered once, and a key with several vectors gets a ranking for each. An empty table gives no rows. A list that many
+    vectors fill or many queries probe is split, and every part of the one meets every part of the other.
     """
     spark = vectors.sparkSession
 
@@ -99,8 +114,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (t.where(F.size("vector") == sizes["size"]) for t in (rows, asked))
+    asked = asked.distinct().withColumn("mark", F.xxhash64("vector"))
     sample = rows.orderBy(F.xxhash64("key"), "key").limit(FITTED).toPandas()["vector"]
-    lists = fit(np.stack(sample.to_numpy()), sizes["count"])
+    lists = fit(np.stack(sample.to_numpy()), sizes["count"], k)
     shared = spark.sparkContext.broadcast(lists)
 
     def matrix(column: pa.Array) -> np.ndarray:
@@ -116,8 +132,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     counts = np.zeros(len(lists.centres), np.int64)
     for r in dealt.groupBy("list").count().collect():
         counts[r["list"]] = r["count"]
-    chunks = np.maximum(1, -(-counts // CHUNK))
-    probed = max(PROBED_LEAST, int(len(counts) * PROBED_SHARE))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,18 +140,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
             order = _distances(matrix(batch.column("vector")), shared.value.centres).argsort(1)
             # Past the probed lists a query goes on until it has seen several times k vectors.
             seen = counts[order].cumsum(1) - counts[order]
-            take = (np.arange(order.shape[1]) < probed) | (seen <= 4 * k)
+            take = (np.arange(order.shape[1]) < shared.value.probed) | (seen <= 4 * k)
             query, place = np.nonzero(take & (counts[order] > 0))
-            which = order[query, place]
-            query, which = np.repeat(query, chunks[which]), np.repeat(which, chunks[which])
-            first = np.flatnonzero(np.diff(which, prepend=-1) | np.diff(query, prepend=-1))
-            chunk = np.arange(len(which)) - np.repeat(first, np.diff(first, append=len(which)))
             picked = batch.take(pa.array(query))
-            yield pa.record_batch([*picked.columns, pa.array(which, pa.int32()), pa.array(chunk, pa.int32())], ["key", "vector", "list", "chunk"])
+            yield pa.record_batch([*picked.columns, pa.array(order[query, place], pa.int32())], ["key", "vector", "mark", "list"])
+
+    wanted = asked.mapInArrow(probe, "key long, vector array<double>, mark long, list int")
+    asking = np.zeros(len(counts), np.int64)
+    for r in wanted.groupBy("list").count().collect():
+        asking[r["list"]] = r["count"]
 
-    parts = F.element_at(F.lit(chunks.tolist()), F.col("list") + 1)
-    stored = dealt.withColumn("chunk", F.pmod(F.xxhash64("key", "vector"), parts).cast("int"))
-    asking = asked.mapInArrow(probe, "key long, vector array<double>, list int, chunk int")
+    def parts(sizes: np.ndarray, most: int) -> Column:
+        return F.element_at(F.lit(np.maximum(1, -(-sizes // most)).tolist()), F.col("list") + 1)
+
+    def split(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
+        """Each row in one part of its own kind, and beside every part of the other."""
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("key", "vector"), own_parts).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), (other_parts - 1).cast("int"))))
+
+    chunks, turns = parts(counts, CHUNK), parts(asking, ASKED)
+    there = split(dealt, "chunk", chunks, "turn", turns).groupBy("list", "chunk", "turn")
+    wanted = split(wanted, "turn", turns, "chunk", chunks).groupBy("list", "chunk", "turn")
 
     def search(there: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []
@@ -146,14 +169,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
             keys = there.column("key").to_numpy()
             blocks = np.ascontiguousarray((values @ shared.value.rotation).T)
             turned = questions @ shared.value.rotation
-            for own, query, t in zip(wanted.column("key").to_pylist(), questions, turned):
+            for own, mark, query, t in zip(wanted.column("key").to_pylist(), wanted.column("mark").to_pylist(), questions, turned):
                 ids, distances = scan(values, blocks, keys, query, t, own, k)
-                found.append((np.full(len(ids), own), ids, distances))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
-    found = stored.groupBy("list", "chunk").cogroup(asking.groupBy("list", "chunk")).applyInArrow(
-        search, "query_id long, vec_id long, score double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+                found.append((np.full(len(ids), own), np.full(len(ids), mark), ids, distances))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in (np.int64, np.int64, np.int64, float)]
+        return pa.table(columns, ["query_id", "mark", "vec_id", "score"])
+
+    found = there.cogroup(wanted).applyInArrow(search, "query_id long, mark long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id", "mark").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
