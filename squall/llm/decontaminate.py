@@ -54,8 +54,8 @@ def parts_of(text: str) -> tuple[list[bytes], int]:
 class Index:
     """Posting lists of terms, commonest first, in blocks of ``BLOCK`` pieces.
 
-    ``lists`` points to a term's blocks, ``blocks`` names them, ``highest`` has their largest
-    impact and ``postings`` points to their ``pieces`` and ``impacts``.
+    ``lists`` points to a term's blocks, ``blocks`` names them, ``keys`` finds one by term and block,
+    ``highest`` has their largest impact and ``postings`` points to their ``pieces`` and ``impacts``.
     """
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
@@ -79,6 +79,8 @@ class Index:
         self.postings = np.append(opens, len(term))
         self.blocks = self.pieces[opens] // BLOCK
         self.highest = np.maximum.reduceat(self.impacts, opens) if len(opens) else self.impacts
+        self.width = int(self.blocks.max(initial=0)) + 1
+        self.keys = term[opens] * self.width + self.blocks
         self.lists = np.searchsorted(term[opens], np.arange(len(shares) + 1))
         self.tops = np.maximum.reduceat(self.highest, self.lists[:-1]) if len(opens) else self.highest
 
@@ -115,8 +117,7 @@ class Index:
         unread = np.bincount(own, np.where(read, 0, self.tops[term]))
         read &= (sums[ends - 1] - before >= THRESHOLD - 1e-9)[own]
         size = np.where(read, self.lists[term + 1] - self.lists[term], 0)
-        total = int(self.blocks.max()) + 1
-        cost = np.cumsum(np.bincount(own, size) + total)
+        cost = np.cumsum(np.bincount(own, size) + self.width)
         first = 0
         while first < len(opens):
             last = max(first + 1, int(np.searchsorted(cost, (cost[first - 1] if first else 0) + AT_ONCE, side="right")))
@@ -124,8 +125,8 @@ class Index:
             some = some[size[some] > 0]
             n = size[some]
             at = np.repeat(self.lists[term[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            bounds = np.bincount(np.repeat(own[some] - first, n) * total + self.blocks[at], self.highest[at], (last - first) * total)
-            bounds = bounds.reshape(-1, total)
+            bounds = np.bincount(np.repeat(own[some] - first, n) * self.width + self.blocks[at], self.highest[at], (last - first) * self.width)
+            bounds = bounds.reshape(-1, self.width)
             for p, block in zip(*(x.tolist() for x in np.nonzero((bounds > 0) & (bounds + unread[first:last, None] >= THRESHOLD - 1e-9)))):
                 yield int(passage[opens[first + p]]), term[opens[first + p] : ends[first + p]], block
             first = last
@@ -136,9 +137,9 @@ class Index:
         Lists are kept in the order of the piece they stand at. The pivot is the first piece at which
         the maxima of the lists up to it reach the threshold; none before it can.
         """
-        at = np.array([a + np.searchsorted(self.blocks[a:b], block) for a, b in zip(self.lists[terms], self.lists[terms + 1])])
-        at = at[(at < self.lists[terms + 1])]
-        at = at[self.blocks[at] == block]
+        keys = terms * self.width + block
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = at[self.keys[at] == keys]
         if self.highest[at].sum() < THRESHOLD - 1e-9:
             return
         cursors = [[int(self.pieces[a]), a, b, h] for a, b, h in zip(self.postings[at].tolist(), self.postings[at + 1].tolist(), self.highest[at].tolist())]
