@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from squall import __version__, config
 from squall.jobs.training import TRAINING_INPUTS, prepare, training_rows
 from squall.operators.metrics import regression_metrics
-from squall.plans import features, model, ranges, reports, scenarios
+from squall.plans import features, model, ranges, reports, scenarios, similar
 from squall.plans.targets import keep_target_iata
 from squall.sources.files import write_csv
 from squall.sources.tables import Tables, table_path
@@ -68,10 +68,11 @@ def model_version(
     params: model.TreeParams | None = None,
     interactions: bool = False,
     feature_set: str = "all",
+    fraction: float = config.TRAIN_FRACTION,
 ) -> tuple[str, str]:
     """Folder and fingerprint of the model for these inputs and settings, trained or not."""
     inputs = [table_path(data_dir, name) for name in TRAINING_INPUTS]
-    settings = f"{order}|{asdict(params or model.TreeParams())}|{interactions}|{feature_set}"
+    settings = f"{order}|{asdict(params or model.TreeParams())}|{interactions}|{feature_set}|{fraction}"
     fingerprint = f"{__version__}|{files_signature(spark, inputs)}|{settings}"
     return f"model_{order}/{hashlib.sha1(fingerprint.encode()).hexdigest()[:16]}", fingerprint
 
@@ -83,6 +84,7 @@ def trained_model(
     params: model.TreeParams | None = None,
     interactions: bool = False,
     feature_set: str = "all",
+    fraction: float = config.TRAIN_FRACTION,
 ) -> ModelRun:
     """The model of the disruption index for the given split order, trained if needed.
 
@@ -90,11 +92,12 @@ def trained_model(
     label range, fingerprint), the split rows, the test predictions and metrics.
     The spec is written last, so a stopped run never leaves a usable half-model.
     ``interactions`` adds the three weather interaction features to the inputs;
-    ``feature_set`` restricts the inputs to one of ``features.FEATURE_SETS``.
+    ``feature_set`` restricts the inputs to one of ``features.FEATURE_SETS``;
+    the first ``fraction`` of the rows in split order train.
     """
     params = params or model.TreeParams()
     ws = Workspace(spark, data_dir)
-    folder, fp = model_version(spark, data_dir, order, params, interactions, feature_set)
+    folder, fp = model_version(spark, data_dir, order, params, interactions, feature_set, fraction)
     text = ws.read_text(folder, "spec")
     if text is not None:
         trees = _load_trees(spark, ws.path(folder, "trees"), fp)
@@ -107,7 +110,7 @@ def trained_model(
     if feature_set == "weather":
         cats = []
 
-    split_rows = ws.write(features.split(table, order), folder, "split_rows")
+    split_rows = ws.write(features.split(table, order, fraction), folder, "split_rows")
     train_rows = split_rows.where("is_train")
     lo, hi = model.label_range(train_rows, config.LABEL)
     trees = model.train(train_rows, feats, config.LABEL, params, cats)
@@ -281,6 +284,15 @@ def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_features(Tables(spark, data_dir).scenarios)
 
 
+def similar_past_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every what-if scenario the ten past hours at its airport with the most similar weather,
+    and how disrupted they really were."""
+    outcomes = ["avg_arr_delay", "percent_cancelled", config.LABEL]
+    past = training_rows(spark, data_dir)[0].select(*features.KEYS, *similar.COMPARED, *outcomes)
+    found = similar.nearest_hours(scenario_features(spark, data_dir), past)
+    return found.select("scenario_id", "rank", "airport_code", "timestamp", "distance", *outcomes)
+
+
 def model_residuals_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport among the held-out rows: count, mean residual (label minus prediction),
     RMSE and R2 of the trained model, to show where weather explains least."""

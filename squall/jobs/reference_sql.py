@@ -1053,6 +1053,21 @@ from f group by 1
 """
 
 
+_COMPARED = ("temp_c", "wind_speed_ms", "visibility_m", "precip_depth_mm", "is_fog", "is_rain", "is_snow", "is_thunder")
+
+SIMILAR_PAST_HOURS_SQL = _index_query(
+    "," + _TRAINING + f""", what_if as ({SCENARIO_FEATURES_SQL}),
+spread as (select {", ".join(f"stddev_pop({m}) as {m}, min({m}) < max({m}) as {m}_varies" for m in _COMPARED)} from tt),
+pairs as (
+    select s.scenario_id, h.airport_code, h.timestamp, h.avg_arr_delay, h.percent_cancelled, h."Disruption_Index",
+           round(sqrt({" + ".join(f"case when s.{m} is null or not d.{m}_varies then 0 else pow((s.{m} - h.{m}) / d.{m}, 2) end" for m in _COMPARED)}), 6) as distance
+    from what_if s join tt h on s.airport_code = h.airport_code, spread d
+), ranked as (select *, row_number() over (partition by scenario_id order by distance, timestamp) as rank from pairs)
+select scenario_id, rank, airport_code, timestamp, distance, avg_arr_delay, percent_cancelled, "Disruption_Index"
+from ranked where rank <= 10"""
+)
+
+
 def more_reference_sql() -> dict[str, str]:
     return {
         "flight_archive_landing": FLIGHT_ARCHIVE_LANDING_SQL,
@@ -1076,4 +1091,5 @@ def more_reference_sql() -> dict[str, str]:
         "storm_spells": STORM_SPELLS_SQL,
         "departure_weather": DEPARTURE_WEATHER_SQL,
         "knock_on_delays": KNOCK_ON_DELAYS_SQL,
+        "similar_past_hours": SIMILAR_PAST_HOURS_SQL,
     }

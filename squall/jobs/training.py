@@ -35,12 +35,16 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    """Hourly weather, the disruption index and their join, from the raw tables."""
+    """Hourly weather, the disruption index and their join, which is stored once per version of its inputs."""
     t = Tables(spark, data_dir)
     hourly = hourly_from_tables(t)
     outcomes = staged_outcomes(spark, data_dir)
     index, axis = disruption.index_table(outcomes)
-    joined = features.join_outcomes(features.weather_features(hourly), index)
+    joined = Workspace(spark, data_dir).stage(
+        lambda: features.join_outcomes(features.weather_features(hourly), index),
+        "weather_outcomes",
+        [table_path(data_dir, name) for name in TRAINING_INPUTS],
+    )
     return Prepared(t, hourly, outcomes, index, axis, joined)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from squall import config
 from squall.jobs import model as jobs
-from squall.jobs import runner
+from squall.jobs import refresh, runner
 from squall.jobs.weather import hourly_from_tables
 from squall.plans import features, model, reports
 from squall.plans.targets import keep_target_iata
@@ -82,6 +82,20 @@ def test_known_and_unknown_hours_cover_the_weather_once(spark, sf001, few_trees)
     assert covered.exceptAll(at_targets).isEmpty() and at_targets.exceptAll(covered).isEmpty()
 
 
+def test_only_a_better_model_replaces_the_one_in_service(spark, sf001, few_trees):
+    rows = {r.model: r for r in refresh.refresh_disruption_model(spark, sf001).collect()}
+    n = jobs.training_rows(spark, sf001)[0].count()
+    assert (rows["current"].n_train, rows["new"].n_train) == (n * 6 // 10, n * 8 // 10)
+    assert rows["current"].n_test == rows["new"].n_test == n - n * 8 // 10
+    assert rows["new"].in_service == (rows["new"].rmse < rows["current"].rmse) != rows["current"].in_service
+    new = jobs.trained_model(spark, sf001, order="time")
+    state = refresh.in_service(new.workspace)
+    assert state["won"] == new.folder and (state["folder"] == new.folder) == rows["new"].in_service
+    assert state["features"] == new.spec.features
+    assert {r.model: r for r in refresh.refresh_disruption_model(spark, sf001).collect()} == rows
+    assert refresh.in_service(new.workspace) == state
+
+
 def test_feature_sets_split_the_features(spark, sf001, few_trees):
     rows = {r.feature_set: r for r in jobs.weather_variance_share(spark, sf001).collect()}
     assert rows["context"].n_features + rows["weather"].n_features == rows["all"].n_features

@@ -77,6 +77,7 @@ JOBS = {
     "storm_spells": streams.storm_spells,
     "departure_weather": delays.departure_weather,
     "knock_on_delays": delays.knock_on_delays,
+    "similar_past_hours": model.similar_past_hours,
 }
 
 
