@@ -7,6 +7,7 @@ import random
 import pytest
 
 from squall.llm import chat, simhash
+from squall.llm.common import stored
 from squall.llm.components import components
 
 
@@ -58,3 +59,16 @@ def test_paths_equal_a_plain_walk_from_every_leaf(spark):
 
 def test_no_messages_give_no_conversations(spark):
     assert chat.formatted(chat.branch_paths(spark.createDataFrame([], MESSAGE))).count() == 0
+
+
+def test_each_stored_contraction_of_links_is_one_join(spark, monkeypatch):
+    joins = []
+
+    def counted(rows):
+        joins.append(rows._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return stored(rows)
+
+    monkeypatch.setattr("squall.llm.components.stored", counted)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    assert {(r["node"], r["component"]) for r in components(chain).collect()} == {(i, 0) for i in range(21)}
+    assert max(joins) == 1
