@@ -55,9 +55,9 @@ def fetched_lines(fetches: DataFrame) -> DataFrame:
 
     The header is line 0. It is kept, so that a file without data lines also replaces earlier ones.
     """
-    numbered = fetches.select(
-        "file_name", "fetch_id", cells(F.get("lines", F.lit(0))).alias("header"), F.posexplode("lines").alias("line_no", "line")
-    ).where("line IS NOT NULL")
+    # The header is taken first: beside the explosion, every line would carry all lines of its file.
+    headed = fetches.select("file_name", "fetch_id", cells(F.get("lines", F.lit(0))).alias("header"), "lines")
+    numbered = headed.select("file_name", "fetch_id", "header", F.posexplode("lines").alias("line_no", "line")).where("line IS NOT NULL")
     split = numbered.withColumn("cells", cells(F.col("line")))
 
     def cell(name: str) -> Column:

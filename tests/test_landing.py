@@ -7,7 +7,7 @@ import zipfile
 
 from squall.jobs.streams import flight_outcomes_stream, storm_spells, weather_hourly_stream
 from squall.jobs.weather import late_weather_reports
-from squall.plans.landing import cells
+from squall.plans.landing import cells, fetched_lines
 from pyspark.sql import functions as F
 
 from squall.sources import files
@@ -156,3 +156,11 @@ def test_a_late_file_joins_two_storm_spells(spark, scratch):
 
     assert spells_after("KDEN_2022.csv", [2, 4, 10, 15]) == [(2, 4, 2), (10, 15, 2)]
     assert spells_after("KDEN_late.csv", [7, 7]) == [(2, 15, 6)]
+
+
+def test_lines_of_a_long_file_do_not_carry_the_whole_file(spark):
+    # A made-up fetch of 20,000 lines; if each carried all others, they would take some 20 GB.
+    lines = "concat(array('DATE,TMP,WND,VIS'), transform(sequence(1, 20000), i -> concat(i, ',\"+0010,1\",\"270,1,N,0046,1\",016093')))"
+    fetches = spark.range(1).selectExpr("id AS fetch_id", "'KDEN_2022.csv' AS file_name", f"{lines} AS lines")
+    rows = fetched_lines(fetches).where("line_no > 0")
+    assert rows.selectExpr("count(*)", "sum(int(DATE))", "max(WND)").first() == (20_000, 200_010_000, "270,1,N,0046,1")
