@@ -51,3 +51,14 @@ def test_training_partitions_follow_row_count():
 def test_training_input_is_resized(spark):
     rows = spark.range(0, 1000).select(F.col("id").cast("double").alias("x")).repartition(50)
     assert model.sized_for_training(rows).rdd.getNumPartitions() == 1
+
+
+def test_training_rows_are_dealt_evenly_to_all_cores(spark):
+    assert model.training_partitions(130_000, cores=12) == 12
+    assert model.training_partitions(2_000_000, cores=12) == 20
+    cores = spark.sparkContext.defaultParallelism
+    n = cores * model.LEAST_ROWS
+    # Made-up rows of which one partition holds nearly all.
+    rows = spark.range(0, n, 1, 1).unionByName(spark.range(0, cores, 1, cores))
+    sizes = [r["count"] for r in model.sized_for_training(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == cores and max(sizes) < 1.1 * min(sizes)
