@@ -57,6 +57,18 @@ def test_jobs_agree_with_the_stored_predictions(spark, sf001, few_trees):
     assert grid.groupBy("airport_code").count().select("count").distinct().count() == 1
 
 
+def test_jobs_work_alike_on_trees_from_histograms(spark, sf001, monkeypatch):
+    params = functools.partial(model.TreeParams, trees=3, depth=2)
+    monkeypatch.setattr(model, "TreeParams", params)
+    monkeypatch.setattr(model, "OWN_TRAINER_ROWS", 0)
+    checked = jobs.model_reload_check(spark, sf001)
+    assert checked.count() > 0 and checked.where("NOT same").count() == 0
+    sets = {r.feature_set: r for r in jobs.weather_variance_share(spark, sf001).collect()}
+    assert set(sets) == set(features.FEATURE_SETS) and all(r.rmse > 0 for r in sets.values())
+    names = {r.feature for r in jobs.feature_importance(spark, sf001).collect()}
+    assert len(names) == sets["all"].n_features
+
+
 def test_ranges_follow_from_the_earlier_half_and_hold_most_of_the_later(spark, sf001, few_trees):
     rows = jobs.predicted_score_ranges(spark, sf001).toPandas().sort_values(["timestamp", "airport_code"])
     m = len(rows) // 2
