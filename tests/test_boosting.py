@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +56,12 @@ def test_a_pass_gathers_one_sum_per_category(rows):
 def test_rows_without_a_label_are_refused(rows):
     with pytest.raises(Exception, match="no label"):
         boosting._blocks(rows.select("x", "airport_code", F.lit(None).cast("double")), [np.zeros(1)], [], 5).count()
+
+
+def test_workers_dont_search_their_imports_after_every_pass(rows):
+    blocks = boosting._blocks(rows.select("x", "airport_code", "label"), [np.zeros(1)], AIRPORTS, 5)
+    tree = boosting.Tree()
+    tree.add(1, 0)
+    boosting._sums(blocks, tree, [0], 5, 1, len(AIRPORTS))
+    workers = rows.sparkSession.sparkContext.parallelize(range(16), 16)
+    assert max(workers.map(lambda _: gc.get_freeze_count()).collect()) > 1000
