@@ -13,10 +13,10 @@ counts as a word of its own and also stands before the first word.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ CLASSES = 40
 CLUSTERED_WORDS, CLUSTERED_ENDINGS, ENDING = 600, 300, 3
 #: Rounds in which all other words are exchanged at most.
 ROUNDS = 2
+#: Words whose neighbours are sent on at once.
+SENT_WORDS = 50_000
 #: Most frequent words whose figures every task holds.
 HELD_WORDS = 100_000
 #: Added to every count, with one more word for all that training never saw.
@@ -85,40 +87,64 @@ class Classes:
     hashes: np.ndarray
     own: np.ndarray
 
-    def __len__(self) -> int:
-        return CLASSES
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        found = self.of_item[self.items.of(words)]
-        if len(self.hashes) and words:
-            hashes = _hashes(words)
+    def find(self, hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The classes of words known by hash and item; fastest if the hashes are sorted."""
+        found = self.of_item[items]
+        if len(self.hashes) and len(hashes):
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             found = np.where(self.hashes[at] == hashes, self.own[at], found)
         return found
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return self.find(_hashes(words), self.items.of(words))
+
 
-def bigrams_of(docs: DataFrame, items: Items | Classes) -> np.ndarray:
-    """How often one item or class follows another, over all texts."""
-    size = len(items)
+def numbered(docs: DataFrame, items: Items) -> DataFrame:
+    """The texts as numbers, stored, so that clustering can go over them again without splitting them into words.
+
+    A row is a slice of texts: the sorted ``hashes`` of its distinct words, their ``items``, and the
+    ``places`` of all its tokens among them. Its last token is an end.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = shared.value, int(shared.value.of([END.encode()])[0])
-        known: dict[bytes, int] = {}
+        for batch in slices(batches, "text", 8 << 20):
+            known: defaultdict[bytes, int] = defaultdict()
+            known.default_factory = known.__len__
+            tokens = chain.from_iterable((*text.lower().split(), b"") for text in byte_texts(batch.column("text")))
+            places = np.fromiter(map(known.__getitem__, tokens), np.int32)
+            words = list(known)
+            hashes = _hashes(words)
+            order = np.argsort(hashes)
+            moved = np.empty(len(order), np.int32)
+            moved[order] = np.arange(len(order))
+            columns = hashes[order], shared.value.of(words)[order].astype(np.int16), moved[places]
+            yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in columns], ["hashes", "items", "places"])
+
+    return stored(docs.select("text").mapInArrow(run, "hashes binary, items binary, places binary"), compression="zstd")
+
+
+def _numbers(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for row in zip(*batch.columns):
+        yield tuple(np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.int64, np.int16, np.int32)))
+
+
+def bigrams_of(texts: DataFrame, classes: Classes | None = None, size: int = CLASSES) -> np.ndarray:
+    """How often one class (or one of ``size`` items) follows another, over all ``numbered`` texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
-        for batch in slices(batches, "text"):
-            words = [w for text in byte_texts(batch.column("text")) for w in (*text.lower().split(), b"")]
-            if len(known) > 5 * HELD_WORDS:
-                known.clear()
-            new = list(set(words) - known.keys())
-            known.update(zip(new, own.of(new).tolist()))
-            after = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            total += np.bincount(np.concatenate(([end], after[:-1])) * size + after, minlength=size * size)
+        for hashes, items, places in chain.from_iterable(map(_numbers, batches)):
+            of = items if shared.value is None else shared.value.find(hashes, items)
+            after = of.astype(np.int64)[places]
+            # The last token is an end, which also stands before the first.
+            total += np.bincount(np.roll(after, 1) * size + after, minlength=size * size)
         pairs = np.flatnonzero(total)
         if len(pairs):
             yield pa.record_batch([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
-    summed = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    summed = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size * size)
     out[summed["pair"].to_numpy(np.int64)] = summed["n"]
     return out.reshape(size, size)
@@ -170,38 +196,37 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = 8) -> np
     return of
 
 
-def neighbours(docs: DataFrame, classes: Classes) -> DataFrame:
-    """``word`` (a hash), ``class`` and ``cells`` of all but the starting words: what stands beside them in a slice of texts.
+def neighbours(texts: DataFrame, classes: Classes) -> DataFrame:
+    """``word`` (a hash), ``class`` and ``beside`` of all but the starting words, for each slice of ``numbered`` texts.
 
-    A cell is a count times ``2 * CLASSES``, plus the class after the word or ``CLASSES`` and
+    ``beside`` has two bytes for each time the word occurs: the class after it, and ``CLASSES`` plus
     the class before it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in slices(batches, "text", 3 << 20):
-            words = [w for text in byte_texts(batch.column("text")) for w in (*text.lower().split(), b"")]
-            distinct = list(set(words))
-            places = dict(zip(distinct, range(len(distinct))))
-            at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-            of = own.of(distinct)[at]
+        for hashes, items, places in chain.from_iterable(map(_numbers, batches)):
+            own = shared.value.find(hashes, items).astype(np.uint8)
+            of = own[places]
+            moving = np.flatnonzero(((items == 0) | (items > len(shared.value.items.words)))[places])
+            word = places[moving].astype(np.min_scalar_type(len(hashes) << 8)) << 8
             # The last token is an end, which also stands before the first.
-            sides = np.concatenate((at * 2 * CLASSES + np.roll(of, -1), (at * 2 + 1) * CLASSES + np.roll(of, 1)))
-            moving = np.array([w not in own.items.words for w in distinct])
-            found, n = np.unique(sides[np.tile(moving[at], 2)], return_counts=True)
-            word, side = np.divmod(found, 2 * CLASSES)
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            if len(starts):
-                offsets = np.append(starts, len(word)).astype(np.int32) * 8
-                cells = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(n * 2 * CLASSES + side)])
-                some = [distinct[i] for i in word[starts].tolist()]
-                yield pa.record_batch([pa.array(_hashes(some)), pa.array(own.of(some).astype(np.int32)), cells], ["word", "class", "cells"])
-
-    return docs.select("text").mapInArrow(run, "word long, class int, cells binary")
-
-
-def exchanged(docs: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
+            sides = np.concatenate((word | np.roll(of, -1)[moving], word | (np.roll(of, 1)[moving] + CLASSES)))
+            sides.sort()
+            word = sides >> 8
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1])) if len(word) else moving
+            for i in range(0, len(starts), SENT_WORDS):
+                first = np.append(starts, len(word))[i : i + SENT_WORDS + 1]
+                beside = sides[first[0] : first[-1]].astype(np.uint8)
+                offsets = (first - first[0]).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(beside)])
+                some = word[first[:-1]]
+                yield pa.record_batch([pa.array(hashes[some]), pa.array(own[some].astype(np.int8)), packed], ["word", "class", "beside"])
+
+    return texts.mapInArrow(run, "word long, class byte, beside binary")
+
+
+def exchanged(texts: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
     """The classes after each word but the starting ones moved to where its neighbours are likeliest.
 
     ``pairs`` counts the bigrams of ``classes``. A word is weighed against them as they are, so all
@@ -209,14 +234,17 @@ def exchanged(docs: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
     """
 
     log = lambda x: np.log(np.maximum(x, 0) + ADDED)
-    both = log(np.concatenate((pairs, pairs.T), 1)).T
+    around = np.concatenate((pairs, pairs.T), 1)
+    both = log(around).T
     sums = np.stack((pairs.sum(1), pairs.sum(0)), 1)
 
     def moved(words: np.ndarray, old: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
         total = seen[:, :CLASSES].sum(1)
         gain = seen @ both - np.outer(total, log(sums).sum(1))
-        beside = np.concatenate((pairs, pairs.T), 1)[old]
-        gain[np.arange(len(old)), old] = (seen * log(beside - seen)).sum(1) - total * log(sums[old] - total[:, None]).sum(1)
+        word, side = np.nonzero(seen)
+        n = seen[word, side]
+        stays = np.bincount(word, n * log(around[old[word], side] - n), len(old))
+        gain[np.arange(len(old)), old] = stays - total * log(sums[old] - total[:, None]).sum(1)
         return pa.record_batch([pa.array(words), pa.array(gain.argmax(1).astype(np.int8))], ["word", "class"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,11 +253,11 @@ def exchanged(docs: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words, packed = batch.column("word").to_numpy(), batch.column("cells")
+            words, beside = batch.column("word").to_numpy(), batch.column("beside")
             opens = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            owner = np.repeat(np.repeat(np.arange(len(opens)), np.diff(opens, append=len(words))), pc.binary_length(packed).to_numpy() // 8)
-            n, side = np.divmod(np.frombuffer(b"".join(packed.to_pylist()), np.int64), 2 * CLASSES)
-            seen = np.bincount(owner * 2 * CLASSES + side, n, len(opens) * 2 * CLASSES).reshape(len(opens), -1)
+            owner = np.repeat(np.repeat(np.arange(len(opens)), np.diff(opens, append=len(words))), pc.binary_length(beside))
+            side = np.frombuffer(b"".join(beside.to_pylist()), np.uint8)
+            seen = np.bincount(owner * 2 * CLASSES + side, minlength=len(opens) * 2 * CLASSES).reshape(len(opens), -1).astype(float)
             own = words[opens], batch.column("class").to_numpy()[opens], seen
             if last is not None and last[0][0] == words[0]:
                 seen[0] += last[2][0]
@@ -241,7 +269,7 @@ def exchanged(docs: DataFrame, classes: Classes, pairs: np.ndarray) -> Classes:
         if last is not None:
             yield moved(*last)
 
-    dealt = neighbours(docs, classes).repartition("word").sortWithinPartitions("word")
+    dealt = neighbours(texts, classes).repartition("word").sortWithinPartitions("word")
     found = dealt.mapInArrow(run, "word long, class byte").toArrow()
     hashes, own = (found.column(c).to_numpy() for c in ("word", "class"))
     order = np.argsort(hashes)
@@ -283,14 +311,15 @@ def train(docs: DataFrame, text: str = "text") -> ClassModel:
     items = Items(
         {w: i for i, w in enumerate(frequent, 1)}, {e: i for i, e in enumerate(endings, 1 + len(frequent))}
     )
-    bigrams = bigrams_of(rows, items)
+    texts = numbered(rows, items)
+    bigrams = bigrams_of(texts, size=len(items))
     class_of = exchange(bigrams)
     member = np.eye(CLASSES)[class_of]
     pairs = member.T @ bigrams @ member
     classes = Classes(items, class_of, np.zeros(0, np.int64), np.zeros(0, np.int8))
     for _ in range(ROUNDS if distinct > len(frequent) else 0):
-        moved = exchanged(rows, classes, pairs)
-        after = bigrams_of(rows, moved)
+        moved = exchanged(texts, classes, pairs)
+        after = bigrams_of(texts, moved)
         if likelihood(after) <= likelihood(pairs):
             break
         classes, pairs = moved, after

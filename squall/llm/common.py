@@ -16,13 +16,14 @@ from squall.workspace import workspace_root
 SPACES = b" \t\n\x0b\x0c\r"
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     """``df`` written to a new folder of the cluster's shared storage and read back.
 
     Cuts the lineage, so that a lost executor costs a re-read and not a recomputation.
+    Without ``compression``, the session's own codec is used.
     """
     folder = f"{workspace_root(df.sparkSession)}/squall/llm/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

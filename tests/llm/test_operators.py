@@ -101,6 +101,29 @@ def test_rare_words_are_classed_by_their_neighbours(spark):
     assert not one & two
 
 
+def test_clustering_goes_over_texts_as_numbers(spark, docs):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    class_model.train(docs.select("text").mapInArrow(counted, "text string"))
+    assert read.value == 2 * docs.count()  # once to count words, once to number them
+
+
+def test_numbered_texts_hold_every_token_in_order(spark, docs, texts):
+    items = class_model.Items({b"": 1, b"w1": 2}, {b"w2": 3})
+    found = []
+    for row in class_model.numbered(docs, items).collect():
+        hashes, own, places = (np.frombuffer(x, kind) for x, kind in zip(row, (np.int64, np.int16, np.int32)))
+        assert (np.diff(hashes) > 0).all()
+        found += [text.tolist() for text in np.split(hashes[places], np.flatnonzero(own[places] == 1) + 1)[:-1]]
+    expected = [[xxhash.xxh64_intdigest(w) for w in [*(t or "").encode().lower().split(), b""]] for t in texts]
+    assert sorted(found) == sorted(np.array(t, np.uint64).view(np.int64).tolist() for t in expected)
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(3)
     parts = {"aa": ["the", "ing", "wh", "sh"], "bb": ["eux", "ñ", "que", "é"]}  # made-up languages
